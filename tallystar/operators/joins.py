@@ -1,0 +1,20 @@
+"""Dimension joins with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions up to this many rows are broadcast to every task; larger ones go
+# through a shuffle join, where adaptive execution can still split skewed keys.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast hint only behind a row-count check; otherwise unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
