@@ -104,8 +104,9 @@ def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"),
                  F.col(f"d_{c}").alias("distinct_values")) for c in cols]))
     return wide.select(F.col("_rows").alias("row_count"), stacked.alias("s")).select(
-        "s.column_name", F.col("row_count").cast("bigint"), F.col("s.nulls").cast("bigint"),
-        F.col("s.distinct_values").cast("bigint"))
+        F.col("s.column_name").alias("column_name"), F.col("row_count").cast("bigint").alias("row_count"),
+        F.col("s.nulls").cast("bigint").alias("nulls"),
+        F.col("s.distinct_values").cast("bigint").alias("distinct_values"))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

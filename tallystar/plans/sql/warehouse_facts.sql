@@ -29,7 +29,7 @@ WITH dim_client AS (
            CAST(s.tx_ts AS DATE) AS tx_date, s.amount, s.currency,
            CAST(s.amount * CASE WHEN s.currency = 'USD' THEN 90
                                 WHEN s.currency = 'EUR' THEN 100 ELSE 1 END AS DECIMAL(14, 2)) AS amount_rub,
-           s.status, TIMESTAMP '2026-10-11 06:00:00' AS loaded_at,
+           s.status, TIMESTAMP '2026-10-11 06:00:00' AS loaded_at, s.loaded_at AS staged_at,
            (s.client_id IS NOT NULL AND c.client_id IS NULL) AS no_client,
            (s.merchant_id IS NOT NULL AND m.merchant_id IS NULL) AS no_merchant
     FROM staged_first s
@@ -40,4 +40,12 @@ WITH dim_client AS (
     FROM fact_candidates WHERE NOT no_client AND NOT no_merchant
 ), quarantine AS (
     SELECT * FROM fact_candidates WHERE no_client OR no_merchant
+), wide AS (
+    SELECT f.tx_id, CAST(date_trunc('second', f.tx_ts) AS TIMESTAMP) AS tx_ts, f.tx_date,
+           f.client_id, c.city, c.segment, f.merchant_id, m.category, f.amount, f.currency,
+           f.amount_rub, f.status, f.loaded_at,
+           CAST(year(f.tx_date) * 100 + month(f.tx_date) AS INTEGER) AS tx_month
+    FROM facts f
+    JOIN dim_client c ON c.client_id = f.client_id
+    JOIN dim_merchant m ON m.merchant_id = f.merchant_id
 )
