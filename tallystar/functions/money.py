@@ -41,22 +41,22 @@ def to_roubles(amount="amount", currency="currency",
 def round_ratio(numerator, denominator, places: int, to: T.DecimalType) -> Column:
     """numerator / denominator rounded half away from zero to ``places`` digits.
 
-    Both arguments are exact (integers or decimals of scale <= 2).  The
-    quotient is formed in whole units of 10**-places: an approximate floor is
-    corrected with the exact remainder, so the result is exact for any
-    magnitude that fits ``decimal(38, 0)``.  NULL when the denominator is 0
-    or either side is NULL.
+    Both arguments are exact (integers or decimals of scale <= 2).  With
+    a = |numerator| in units of 10**-places and b = |denominator| (both made
+    whole by scaling by 100), the rounded magnitude is floor((2a + b) / 2b).
+    The division runs on decimal(20, 0) by decimal(19, 0), which Spark
+    carries to 18 fractional digits; a quotient that falls short of an
+    integer does so by at least 1 / 2b, far more than that rounding, so the
+    floor is exact for any denominator below 10**18.  Values too large for
+    these types fail loudly under ANSI mode instead of misrounding.  NULL
+    when the denominator is 0 or either side is NULL.
     """
     num, den = _col(numerator), _col(denominator)
-    # Integer numerator and denominator in units of 1/100 so both are whole.
     a = F.abs(num * 100).cast(_INT) * F.lit(10 ** places).cast(_INT)
     b = F.abs(den * 100).cast(_INT)
-    b_safe = F.when(b == 0, F.lit(None).cast(_INT)).otherwise(b)
-    q0 = F.floor(a / b_safe).cast(_INT)
-    r0 = a - q0 * b_safe
-    q1 = q0 - F.when(r0 < 0, 1).otherwise(0) + F.when(r0 >= b_safe, 1).otherwise(0)
-    r1 = r0 + F.when(r0 < 0, b_safe).otherwise(0) - F.when(r0 >= b_safe, b_safe).otherwise(0)
-    rounded = q1 + F.when(r1 * 2 >= b_safe, 1).otherwise(0)
+    top = (a * 2 + b).cast(T.DecimalType(20, 0))
+    bottom = F.when(b == 0, F.lit(None)).otherwise(b * 2).cast(T.DecimalType(19, 0))
+    rounded = F.floor(top / bottom)
     negative = (num < 0) != (den < 0)
     signed = F.when(negative, -rounded).otherwise(rounded)
     return (signed.cast(_INT) / F.lit(10 ** places).cast(_INT)).cast(to)

@@ -38,15 +38,21 @@ def latest_staged(staged: DataFrame) -> DataFrame:
     return first_per_key(staged, ["tx_id"], [F.col("loaded_at").desc_nulls_last()])
 
 
-def as_fact_rows(batch: DataFrame, run_ts: datetime, rates=DEFAULT_RATES) -> DataFrame:
-    """Staged columns plus ``tx_date`` and ``amount_rub``; ``loaded_at`` = run time."""
+def as_fact_rows(batch: DataFrame, run_ts, rates=DEFAULT_RATES, keep=()) -> DataFrame:
+    """Staged columns plus ``tx_date`` and ``amount_rub``; ``loaded_at`` = run time.
+
+    ``run_ts`` is a datetime or a timestamp column (a stream's batch time);
+    ``keep`` names extra columns to carry along.
+    """
+    loaded = run_ts if not isinstance(run_ts, datetime) else schemas.ts_literal(run_ts)
     return batch.select(
         "tx_id", "client_id", "merchant_id", "tx_ts",
         F.to_date("tx_ts").alias("tx_date"),
         "amount", "currency",
         to_roubles("amount", "currency", rates).alias("amount_rub"),
         "status",
-        schemas.ts_literal(run_ts).alias("loaded_at"),
+        loaded.alias("loaded_at"),
+        *keep,
     )
 
 
@@ -81,18 +87,21 @@ class FactBuild:
 
 
 def derive_facts(spark: SparkSession, source_dir: str, run_ts: datetime = settings.RUN_TS,
-                 staged_before: datetime | None = None) -> FactBuild:
+                 staged_before: datetime | None = None, keep_staged_at: bool = False) -> FactBuild:
     """The facts a quarantine load into an empty table would write, as a plan.
 
     ``staged_before`` limits the staged rows to those loaded before a time,
-    which is what an earlier hourly run had seen.
+    which is what an earlier hourly run had seen; ``keep_staged_at`` adds
+    when each payment was first staged.
     """
     staged = landed.staged_payments(spark, source_dir)
     if staged_before is not None:
         staged = staged.where(F.col("loaded_at") < schemas.ts_literal(staged_before))
     dim_client = client_dimension_rows(landed.client_export(spark, source_dir))
     dim_merchant = merchant_dimension_rows(landed.merchant_export(spark, source_dir))
-    flagged = flag_orphans(as_fact_rows(earliest_staged(staged), run_ts), dim_client, dim_merchant)
+    first = earliest_staged(staged).withColumn("staged_at", F.col("loaded_at"))
+    keep = ("staged_at",) if keep_staged_at else ()
+    flagged = flag_orphans(as_fact_rows(first, run_ts, keep=keep), dim_client, dim_merchant)
     facts = flagged.where(F.col("missing").isNull()).drop("missing")
     quarantine = flagged.where(F.col("missing").isNotNull())
     return FactBuild(facts, quarantine, dim_client, dim_merchant)
@@ -113,6 +122,17 @@ class LoadResult:
     watermark: int
 
 
+def by_date_ranges(df: DataFrame) -> DataFrame:
+    """Range-partition on (tx_date, tx_id) before a date-partitioned write.
+
+    Each task then holds a contiguous slice of dates, so a date folder gets a
+    few large files instead of one small file per task, and a busy date is
+    still split over several tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, "tx_date", "tx_id")
+
+
 def _write_split(wh: Warehouse, flagged: DataFrame, quarantine_orphans: bool) -> tuple[int, int]:
     flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -124,9 +144,11 @@ def _write_split(wh: Warehouse, flagged: DataFrame, quarantine_orphans: bool) ->
                                   + "; ".join(str(r.asDict()) for r in found))
             quarantined = 0
         else:
-            quarantined = wh.append("fact_quarantine", orphans) if orphans.take(1) else 0
+            fresh = insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id"])
+            quarantined = wh.append("fact_quarantine", fresh) if orphans.take(1) else 0
         clean = flagged.where(F.col("missing").isNull()).drop("missing")
-        appended = wh.append("fact_transactions", clean, partition_by=("tx_date",))
+        appended = wh.append("fact_transactions", clean, partition_by=("tx_date",),
+                             prepare=by_date_ranges)
         return appended, quarantined
     finally:
         flagged.unpersist()
@@ -234,3 +256,64 @@ def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_load_watermark(wh: Warehouse) -> int:
     return high_water_mark(wh.read("fact_transactions"))
+
+
+# -- merging later versions ------------------------------------------------------
+
+SOURCE_COLUMNS = ("client_id", "merchant_id", "tx_ts", "amount", "currency", "status")
+
+
+def merge_latest(facts: DataFrame, staged: DataFrame, dim_client: DataFrame,
+                 dim_merchant: DataFrame, run_ts: datetime) -> DataFrame:
+    """The fact table after upserting each payment's latest staged version.
+
+    A payment whose latest staged row differs from its fact takes that row
+    (date and roubles recomputed, ``loaded_at`` = ``run_ts``); an unchanged
+    payment keeps its fact; a new clean payment is inserted; a latest row
+    with an orphaned key leaves the payment as it was (or out).
+    """
+    latest = flag_orphans(as_fact_rows(latest_staged(staged), run_ts), dim_client, dim_merchant)
+    cols = [f.name for f in schemas.FACT_TRANSACTIONS.fields]
+    current = facts.select(*[F.col(c).alias(f"_cur_{c}") for c in cols])
+    joined = latest.join(current, F.col("tx_id") == F.col("_cur_tx_id"), "full")
+    same = F.lit(True)
+    for c in SOURCE_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
+    has_fact = F.col("_cur_tx_id").isNotNull()
+    clean_latest = F.col("tx_id").isNotNull() & F.col("missing").isNull()
+    take_latest = clean_latest & ~(has_fact & same)
+    merged = joined.where(take_latest | has_fact).select(*[
+        F.when(take_latest, F.col(c)).otherwise(F.col(f"_cur_{c}")).alias(c) for c in cols])
+    return schemas.conform(merged, schemas.FACT_TRANSACTIONS)
+
+
+def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
+                     dim_merchant: DataFrame, run_ts: datetime):
+    """Upsert the staged versions and publish the result as the next fact version.
+
+    Parquet files are immutable, so the merged table is written copy-on-write
+    as a new version; readers switch to it atomically.  Orphaned latest rows
+    also go to the quarantine.
+    """
+    current = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS) \
+        if wh.current_version("fact_transactions_merged") is not None else wh.read("fact_transactions")
+    merged = merge_latest(current, staged, dim_client, dim_merchant, run_ts)
+    from tallystar.operators.checks import key_check
+
+    return wh.publish("fact_transactions_merged", merged, checks=[key_check(("tx_id",))],
+                      schema=schemas.FACT_TRANSACTIONS)
+
+
+def merge_status_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine load, then a merge of every staged version; merging again changes nothing."""
+    wh = _warehouse_with_dimensions(spark, source_dir, "merge-updates")
+    staged = landed.staged_payments(spark, source_dir)
+    dims = wh.read("dim_client"), wh.read("dim_merchant")
+    load_facts(wh, staged, *dims, settings.RUN_TS)
+    merge_into_facts(wh, staged, *dims, settings.RERUN_TS)
+    first = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS)
+    merge_into_facts(wh, staged, *dims, settings.RERUN_TS)
+    second = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS)
+    if second.exceptAll(first).take(1):
+        raise RuntimeError("merging the same staged rows again changed the fact table")
+    return second

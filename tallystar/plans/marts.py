@@ -8,6 +8,7 @@ version and published only after its key check passes.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,7 +79,12 @@ def daily_rows(facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
         facts = facts.where(F.col("tx_date") >= schemas.date_literal(since))
     joined = enrich(facts.select("tx_date", "client_id", "merchant_id", "status", "amount_rub"),
                     dim_client, dim_merchant)
-    groups = joined.groupBy(F.col("tx_date").alias("report_date"), "city", "category") \
+    return daily_groups(joined, run_ts)
+
+
+def daily_groups(enriched: DataFrame, run_ts: datetime) -> DataFrame:
+    """Daily mart rows from facts already carrying city and category."""
+    groups = enriched.groupBy(F.col("tx_date").alias("report_date"), "city", "category") \
         .agg(*payment_measures())
     return finish_daily(groups, run_ts)
 
@@ -89,22 +95,32 @@ def window_start(as_of: date, days: int) -> date:
 
 def refresh_daily_window(wh: Warehouse, facts: DataFrame, dim_client: DataFrame,
                          dim_merchant: DataFrame, as_of: date, run_ts: datetime,
-                         days: int | None = settings.WINDOW_DAYS, strict: bool = True) -> Published:
+                         days: int | None = settings.WINDOW_DAYS, strict: bool = True,
+                         previous: DataFrame | None = None,
+                         version: int | None = None) -> Published:
     """Replace the mart's rows dated ``as_of - days`` or later, keep older ones.
 
     ``days=None`` rebuilds every date (a backfill).  The new version is the
-    kept old rows plus the recomputed window, published atomically after the
-    key check; the previous version stays current if anything fails.
+    kept old rows (of ``previous``, by default the published mart) plus the
+    recomputed window, published atomically after the key check; the
+    previous version stays current if anything fails.
     """
     since = None if days is None else window_start(as_of, days)
     fresh = daily_rows(facts, dim_client, dim_merchant, run_ts, since)
     if since is None:
-        version = fresh
+        new_version = fresh
     else:
-        kept = wh.read_published("daily_city_category") \
-            .where(F.col("report_date") < schemas.date_literal(since))
-        version = kept.unionByName(fresh)
-    return wh.publish("daily_city_category", version, checks=[key_check(DAILY_KEY)], strict=strict)
+        base = previous if previous is not None else wh.read_published("daily_city_category")
+        kept = base.where(F.col("report_date") < schemas.date_literal(since))
+        new_version = kept.unionByName(fresh)
+    return wh.publish("daily_city_category", new_version, checks=[key_check(DAILY_KEY)],
+                      strict=strict, version=version)
+
+
+def latest_daily_rows(wh: Warehouse) -> DataFrame | None:
+    """Rows of the newest written daily-mart version, published or held back."""
+    written = wh.latest_written("daily_city_category")
+    return None if written is None else wh.read_path(written[1], schemas.DAILY_CITY_CATEGORY)
 
 
 def client_rows(facts: DataFrame, dim_client: DataFrame, run_ts: datetime) -> DataFrame:
@@ -142,7 +158,8 @@ def refresh_client_stats(wh: Warehouse, facts: DataFrame, dim_client: DataFrame,
 
 
 def _version_of(wh: Warehouse, result: Published) -> DataFrame:
-    return wh.read_version(result.table, result.version)
+    """The rows a refresh wrote, whether or not its checks let it be published."""
+    return wh.read_path(result.path, wh.schema_of(result.table))
 
 
 def daily_city_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,16 +210,125 @@ def refresh_daily_twice(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_run_root(spark, "daily-twice"))
     first_as_of, first_run = date(2026, 10, 5), datetime(2026, 10, 6, 6, 0)
     early = derive_facts(spark, source_dir, first_run, staged_before=datetime(2026, 10, 6))
-    refresh_daily_window(wh, early.facts, early.dim_client, early.dim_merchant,
-                         first_as_of, first_run, strict=False)
-    first = wh.current_version("daily_city_category")
+    first = refresh_daily_window(wh, early.facts, early.dim_client, early.dim_merchant,
+                                 first_as_of, first_run, strict=False)
     late = derive_facts(spark, source_dir)
     result = refresh_daily_window(wh, late.facts, late.dim_client, late.dim_merchant,
-                                  settings.AS_OF, settings.RUN_TS, strict=False)
-    del first
+                                  settings.AS_OF, settings.RUN_TS, strict=False,
+                                  previous=_version_of(wh, first))
     return _version_of(wh, result)
 
 
+def backfill_versions(facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
+                      first_day: date, last_day: date, days: int = settings.WINDOW_DAYS,
+                      run_hour: int = 6) -> DataFrame:
+    """Every daily run's mart version at once, with a ``run`` column.
+
+    Run D (first_day <= D <= last_day) sees facts first staged before D + 1
+    day and rewrites dates from D - days on, so in version D a date d holds
+    what run R = min(D, d + days) computed, and is present once some run has
+    reached it (R >= first_day).  Facts are pre-aggregated to one row per
+    (date, city, category, staging day) -- a size set by the calendar, not by
+    the payment count -- and each such row is expanded to the versions that
+    include it.
+    """
+    enriched = enrich(facts.select("tx_date", "client_id", "merchant_id", "status", "amount_rub",
+                                   "staged_at"), dim_client, dim_merchant)
+    success_rub = F.when(is_success(), F.col("amount_rub"))
+    partial = enriched.groupBy("tx_date", "city", "category",
+                               F.to_date("staged_at").alias("staged_day")).agg(
+        F.count(F.lit(1)).alias("tx_total"),
+        F.count_if(is_success()).alias("tx_success"),
+        F.count_if(is_declined()).alias("tx_declined"),
+        F.sum(success_rub).alias("_success_sum"),
+        F.count(success_rub).alias("_success_n"))
+    first, last = schemas.date_literal(first_day), schemas.date_literal(last_day)
+    reach = F.date_add("tx_date", days)
+    usable = partial.where((F.col("staged_day") <= reach) & (reach >= first)
+                           & (F.col("staged_day") <= last))
+    one_day = F.make_dt_interval(F.lit(1))
+    expanded = usable.select(
+        "*", F.explode(F.sequence(F.greatest(first, F.col("staged_day")), last, one_day)).alias("run"))
+    versions = expanded.groupBy("run", F.col("tx_date").alias("report_date"), "city", "category").agg(
+        F.sum("tx_total").alias("tx_total"), F.sum("tx_success").alias("tx_success"),
+        F.sum("tx_declined").alias("tx_declined"), F.sum("_success_sum").alias("_success_sum"),
+        F.sum("_success_n").alias("_success_n"))
+    writer_run = F.least(F.col("run"), F.date_add("report_date", days))
+    updated = F.make_timestamp_ntz(F.year(F.date_add(writer_run, 1)), F.month(F.date_add(writer_run, 1)),
+                                   F.dayofmonth(F.date_add(writer_run, 1)), F.lit(run_hour),
+                                   F.lit(0), F.lit(0))
+    return _finish_versions(versions, updated)
+
+
+def _finish_versions(versions: DataFrame, updated) -> DataFrame:
+    return versions.select(
+        "run", "report_date", "city", "category",
+        F.col("tx_total").cast("bigint").alias("tx_total"),
+        F.col("tx_success").cast("bigint").alias("tx_success"),
+        F.col("tx_declined").cast("bigint").alias("tx_declined"),
+        F.coalesce(F.col("_success_sum"), F.lit(0)).cast(schemas.MONEY_16).alias("sum_rub"),
+        exact_mean("_success_sum", "_success_n").alias("avg_check_rub"),
+        percent("tx_declined", "tx_total").alias("declined_share"),
+        updated.alias("updated_at"))
+
+
+def backfill_daily(wh: Warehouse, facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
+                   first_day: date, last_day: date, days: int = settings.WINDOW_DAYS,
+                   run_hour: int = 6) -> int:
+    """Replay the windowed refresh once per day, as after an outage.
+
+    ``facts`` must carry ``staged_at`` (when each payment was first staged).
+    All runs not yet written are computed in one job (:func:`backfill_versions`)
+    and written as one folder per run; then, in run order, each version whose
+    key check passes is published by its marker file.  A stopped backfill
+    resumes from the first run without a written version.  Returns the number
+    of the last run written.
+    """
+    table = "daily_city_category"
+    done = wh.latest_written(table)
+    resume_from = first_day + timedelta(days=done[0]) if done else first_day
+    if resume_from > last_day:
+        return done[0]
+    versions = backfill_versions(facts, dim_client, dim_merchant, first_day, last_day, days,
+                                 run_hour).where(F.col("run") >= schemas.date_literal(resume_from))
+    batch = f"backfill-{uuid.uuid4().hex[:8]}"
+    n = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    versions.repartitionByRange(n, "run").write.mode("errorifexists").partitionBy("run") \
+        .parquet(f"{wh.path(table)}/{batch}")
+    written = wh.spark.read.parquet(f"{wh.path(table)}/{batch}")
+    bad_runs = {r["run"] for r in written.where(
+        F.col("report_date").isNull() | F.col("city").isNull() | F.col("category").isNull())
+        .select("run").distinct().collect()}
+    duplicate_runs = {r["run"] for r in written.groupBy("run", *DAILY_KEY).count()
+                      .where(F.col("count") > 1).select("run").distinct().collect()}
+    index = (resume_from - first_day).days
+    day = resume_from
+    while day <= last_day:
+        index += 1
+        folder = f"{batch}/run={day.isoformat()}"
+        wh.fs.write_text(f"{wh.path(table)}/_written/{index:06d}", folder)
+        if day not in bad_runs and day not in duplicate_runs:
+            wh.fs.write_text(f"{wh.path(table)}/_published/{index:06d}", folder)
+        day += timedelta(days=1)
+    return index
+
+
+def backfill_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily windowed refreshes for every day of the period, from an empty mart.
+
+    Returns the mart after the last run; a second call resumes and finds
+    nothing left to do.
+    """
+    build = derive_facts(spark, source_dir, keep_staged_at=True)
+    wh = Warehouse(spark, new_run_root(spark, "daily-backfill"))
+    last = backfill_daily(wh, build.facts, build.dim_client, build.dim_merchant,
+                          settings.PERIOD_START, settings.AS_OF)
+    if backfill_daily(wh, build.facts, build.dim_client, build.dim_merchant,
+                      settings.PERIOD_START, settings.AS_OF) != last:
+        raise RuntimeError("a resumed backfill wrote runs again")
+    return latest_daily_rows(wh)
+
+
 def check_mart_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of the fully rebuilt daily mart whose date, city or category is NULL."""
     rows = daily_full_rows(spark, source_dir)

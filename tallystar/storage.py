@@ -9,6 +9,7 @@ write or a failed check leaves the previous version readable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -114,7 +115,12 @@ class Warehouse:
 
     # -- append tables ----------------------------------------------------
     def has_data(self, table: str) -> bool:
-        return self.fs.exists(f"{self.path(table)}/_SUCCESS")
+        """True once any write to the table has committed."""
+        path = self.path(table)
+        if self.fs.exists(f"{path}/_SUCCESS"):
+            return True
+        return any(self.fs.exists(f"{path}/{n}/_SUCCESS")
+                   for n in self.fs.list_names(path) if "=" in n)
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """An append table, or an empty frame of its schema if never written."""
@@ -150,17 +156,35 @@ class Warehouse:
     def _versions_dir(self, table: str) -> str:
         return f"{self.path(table)}/_published"
 
+    def _written_dir(self, table: str) -> str:
+        return f"{self.path(table)}/_written"
+
+    def latest_written(self, table: str) -> tuple[int, str] | None:
+        """Newest completely written version (published or held back) and its folder."""
+        names = [n for n in self.fs.list_names(self._written_dir(table)) if n.isdigit()]
+        if not names:
+            return None
+        version = max(int(n) for n in names)
+        folder = self.fs.read_text(f"{self._written_dir(table)}/{version:06d}")
+        return version, f"{self.path(table)}/{folder.strip()}"
+
     def current_version(self, table: str) -> int | None:
         names = [n for n in self.fs.list_names(self._versions_dir(table)) if n.isdigit()]
         return max(int(n) for n in names) if names else None
 
     def version_path(self, table: str, version: int) -> str:
-        return f"{self.path(table)}/version-{version:06d}"
+        """Folder of a published version (recorded in its marker file)."""
+        name = self.fs.read_text(f"{self._versions_dir(table)}/{version:06d}")
+        if not name:
+            raise KeyError(f"{table} has no published version {version}")
+        return f"{self.path(table)}/{name.strip()}"
+
+    def read_path(self, path: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def read_version(self, table: str, version: int, schema: T.StructType | None = None) -> DataFrame:
         schema = schema or self.schema_of(table)
-        return self.spark.read.schema(schema).parquet(self.version_path(table, version)) \
-            .select(*schema.fieldNames())
+        return self.read_path(self.version_path(table, version), schema)
 
     def read_published(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The newest published version, or an empty frame when none exists."""
@@ -185,15 +209,16 @@ class Warehouse:
         """
         schema = schema or self.schema_of(table)
         if version is None:
-            current = self.current_version(table)
-            existing = [int(n.split("-")[1]) for n in self.fs.list_names(self.path(table))
-                        if n.startswith("version-")]
-            version = max([current or 0, *existing]) + 1
-        target = self.version_path(table, version)
+            version = (self.current_version(table) or 0) + 1
+        # A fresh folder per attempt: a retried or failed write never meets
+        # an earlier attempt's files, and nothing is overwritten.
+        folder = f"version-{version:06d}-{uuid.uuid4().hex[:8]}"
+        target = f"{self.path(table)}/{folder}"
         df = schemas.conform(df, schema) if schema is not None else df
         obs = Observation(f"publish_{table}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         rows = int(obs.get["rows"])
+        self.fs.write_text(f"{self._written_dir(table)}/{version:06d}", folder)
         written = self.spark.read.schema(schema).parquet(target)
         failures = []
         for check in checks:
@@ -204,6 +229,9 @@ class Warehouse:
                 raise CheckFailed(f"{table} version {version} not published: "
                                   + "; ".join(str(f) for f in failures))
             return Published(table, version, target, rows, False, tuple(failures))
-        self.fs.touch(f"{self._versions_dir(table)}/{version:06d}")
+        marker = f"{self._versions_dir(table)}/{version:06d}"
+        if self.fs.exists(marker):
+            raise CheckFailed(f"{table} version {version} was already published")
+        self.fs.write_text(marker, folder)
         written.createOrReplaceTempView(table)
         return Published(table, version, target, rows)
