@@ -111,9 +111,11 @@ def fact_client_version(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_client_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clients whose exports disagree on (city, segment), with first and latest city."""
     export = landed.client_export(spark, source_dir).where(F.col("client_id").isNotNull())
+    # Rows tied on exported_at are told apart by city, so the pick is repeatable.
+    order = F.struct("exported_at", F.coalesce(F.col("city"), F.lit("")))
     per = export.groupBy("client_id").agg(
         F.count_distinct(F.struct("city", "segment")).alias("n_variants"),
-        F.min_by("city", "exported_at").alias("first_city"),
-        F.max_by("city", "exported_at").alias("latest_city"))
+        F.min_by("city", order).alias("first_city"),
+        F.max_by("city", order).alias("latest_city"))
     return per.where(F.col("n_variants") > 1).select(
         "client_id", F.col("n_variants").cast("bigint"), "first_city", "latest_city")

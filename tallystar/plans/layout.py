@@ -25,7 +25,7 @@ def create_tables(wh: Warehouse, database_prefix: str = "") -> list[tuple]:
     for layer, tables in schemas.LAYERS.items():
         database = f"{database_prefix}{layer}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{wh.root}/{layer}'")
-        existing = {t.name for t in spark.catalog.listTables(database)}
+        existing = {t.name for t in spark.catalog.listTables(database) if not t.isTemporary}
         for name, (schema, _key, partitions) in tables.items():
             location = wh.path(name)
             created = name not in existing
