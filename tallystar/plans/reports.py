@@ -185,22 +185,43 @@ def approx_distinct_clients_daily(spark: SparkSession, source_dir: str,
         F.approx_count_distinct("client_id", rsd=relative_sd).cast("bigint").alias("approx_clients"))
 
 
-def approx_amount_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000,
+                            small_group: int = 200) -> DataFrame:
     """Median, 90th and 99th percentile of successful rouble amounts per category.
 
-    ``percentile_approx`` keeps a mergeable quantile summary per group; its
-    rank error is at most n / accuracy and each answer is an observed value.
+    Large categories use ``percentile_approx`` (a mergeable quantile summary
+    per group; rank error under one place plus n / accuracy).  Categories with
+    fewer than ``small_group`` amounts, where that error could exceed 1% of
+    n, take the value at the nearest rank exactly; their windows hold fewer
+    than ``small_group`` rows each.  Every answer is an observed value.
     """
     build = derive_facts(spark, source_dir)
     rows = build.facts.where(is_success() & F.col("amount_rub").isNotNull()) \
         .select("merchant_id", "amount_rub") \
-        .join(maybe_broadcast(build.dim_merchant.select("merchant_id", "category")), "merchant_id")
-    q = F.percentile_approx("amount_rub", [0.5, 0.9, 0.99], accuracy)
-    return rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "category", "n",
-        F.col("_q")[0].cast(schemas.MONEY_14).alias("p50"),
-        F.col("_q")[1].cast(schemas.MONEY_14).alias("p90"),
-        F.col("_q")[2].cast(schemas.MONEY_14).alias("p99"))
+        .join(maybe_broadcast(build.dim_merchant.select("merchant_id", "category")), "merchant_id") \
+        .select("category", "amount_rub")
+    counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    sized = rows.join(maybe_broadcast(counts.withColumnRenamed("category", "_cat")),
+                      F.col("category").eqNullSafe(F.col("_cat"))).drop("_cat")
+    levels = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+
+    q = F.percentile_approx("amount_rub", [lv for _, lv in levels], accuracy)
+    large = sized.where(F.col("n") >= small_group).groupBy("category") \
+        .agg(F.first("n").alias("n"), q.alias("_q")) \
+        .select("category", "n", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(levels)])
+
+    w = Window.partitionBy("category").orderBy("amount_rub")
+    ranked = sized.where(F.col("n") < small_group).withColumn("_r", F.row_number().over(w))
+
+    def nearest(level: float):
+        target = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * level + 0.5)))
+        return F.max(F.when(F.col("_r") == target, F.col("amount_rub")))
+
+    small = ranked.groupBy("category").agg(F.first("n").alias("n"),
+                                           *[nearest(lv).alias(name) for name, lv in levels])
+    both = large.unionByName(small)
+    return both.select("category", F.col("n").cast("bigint"),
+                       *[F.col(name).cast(schemas.MONEY_14).alias(name) for name, _ in levels])
 
 
 def approx_heavy_merchants(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:

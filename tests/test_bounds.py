@@ -41,7 +41,9 @@ def test_quantiles_within_rank_error(spark, medium_dir):
         assert r.n == n
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
-            assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n
+            # 1% of n, or the nearest rank where no integer rank is that close
+            allowed = max(0.01 * n, 0.5)
+            assert ranks and min(abs(k - q * n) for k in ranks) <= allowed
 
 
 def test_heavy_merchants_bounds(spark, medium_dir, fact_rows):
