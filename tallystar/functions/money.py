@@ -51,6 +51,8 @@ def round_ratio(numerator, denominator, places: int, to: T.DecimalType) -> Colum
     these types fail loudly under ANSI mode instead of misrounding.  NULL
     when the denominator is 0 or either side is NULL.
     """
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return F.expr(_ratio_sql(f"`{numerator}`", f"`{denominator}`", places, to))
     num, den = _col(numerator), _col(denominator)
     a = F.abs(num * 100).cast(_INT) * F.lit(10 ** places).cast(_INT)
     b = F.abs(den * 100).cast(_INT)
@@ -62,6 +64,22 @@ def round_ratio(numerator, denominator, places: int, to: T.DecimalType) -> Colum
     return (signed.cast(_INT) / F.lit(10 ** places).cast(_INT)).cast(to)
 
 
+def _ratio_sql(num: str, den: str, places: int, to: T.DecimalType) -> str:
+    """:func:`round_ratio` as one SQL expression over two column references.
+
+    The same steps and types as the column form; built as text so that a
+    query plan gets it in one call instead of one call per operator.
+    """
+    scale = f"CAST({10 ** places} AS DECIMAL(38,0))"
+    a = f"(CAST(abs({num} * 100) AS DECIMAL(38,0)) * {scale})"
+    b = f"CAST(abs({den} * 100) AS DECIMAL(38,0))"
+    top = f"CAST({a} * 2 + {b} AS DECIMAL(20,0))"
+    bottom = f"CAST(CASE WHEN {b} = 0 THEN NULL ELSE {b} * 2 END AS DECIMAL(19,0))"
+    rounded = f"floor({top} / {bottom})"
+    signed = f"CASE WHEN ({num} < 0) <> ({den} < 0) THEN -{rounded} ELSE {rounded} END"
+    return f"CAST(CAST({signed} AS DECIMAL(38,0)) / {scale} AS {to.simpleString()})"
+
+
 def exact_mean(total, count, to: T.DecimalType = T.DecimalType(14, 2)) -> Column:
     """Mean of money values from their exact sum and count; NULL when count is 0."""
     return round_ratio(total, count, 2, to)
@@ -69,6 +87,8 @@ def exact_mean(total, count, to: T.DecimalType = T.DecimalType(14, 2)) -> Column
 
 def percent(part, whole, to: T.DecimalType = T.DecimalType(5, 2)) -> Column:
     """100 * part / whole rounded to 2 places; NULL when whole is 0 or NULL."""
+    if isinstance(part, str) and isinstance(whole, str):
+        return F.expr(_ratio_sql(f"(CAST(`{part}` AS DECIMAL(38,0)) * 100)", f"`{whole}`", 2, to))
     return round_ratio(_col(part).cast(_INT) * 100, whole, 2, to)
 
 

@@ -1,4 +1,9 @@
-"""Dimension joins with a checked broadcast."""
+"""Broadcast behind an explicit row-count check.
+
+The warehouse jobs leave join strategy to Spark, whose broadcast decision is
+itself size-checked (planner estimate, then the measured size under adaptive
+execution).  This helper is for callers who want a hint with a proven bound.
+"""
 
 from __future__ import annotations
 

@@ -19,16 +19,27 @@ def above_watermark(df: DataFrame, watermark: int, key: str = "tx_id") -> DataFr
     return df.where(F.col(key) > F.lit(watermark))
 
 
-def insert_if_absent(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+def insert_if_absent(batch: DataFrame, target: DataFrame, keys: Sequence[str],
+                     range_key: str | None = None) -> DataFrame:
     """Rows of ``batch`` whose key is not yet in ``target`` (first write wins).
 
     The target is reduced to the batch's keys with a semi join first, so a
     small batch only probes the large target instead of carrying all of it
-    through the anti join.
+    through the anti join.  With ``range_key`` (an orderable key column) the
+    probe is also limited to the batch's [min, max] of that column; the
+    bounds reach the Parquet scan, whose min/max statistics then skip the
+    files and row groups of older loads.
     """
     keys = list(keys)
+    probe = target.select(*keys)
+    if range_key is not None:
+        low, high = batch.agg(F.min(range_key), F.max(range_key)).first()
+        if low is None:
+            probe = probe.where(F.lit(False))
+        else:
+            probe = probe.where(F.col(range_key).between(F.lit(low), F.lit(high)))
     batch_keys = batch.select(*keys).distinct()
-    present = target.select(*keys).join(batch_keys, keys, "left_semi")
+    present = probe.join(batch_keys, keys, "left_semi")
     return batch.join(present, keys, "left_anti")
 
 

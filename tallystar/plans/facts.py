@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tallystar import schemas
 from tallystar.functions.money import DEFAULT_RATES, to_roubles
 from tallystar.operators.dedup import first_per_key
-from tallystar.operators.joins import maybe_broadcast
 from tallystar.operators.keyed import above_watermark, high_water_mark, insert_if_absent
 from tallystar.plans import settings
 from tallystar.plans.dimensions import client_dimension_rows, merchant_dimension_rows
@@ -59,13 +58,13 @@ def as_fact_rows(batch: DataFrame, run_ts, rates=DEFAULT_RATES, keep=()) -> Data
 def flag_orphans(batch: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame) -> DataFrame:
     """Add ``missing``: 'client', 'merchant', 'both' or NULL for a clean row.
 
-    The client dimension grows with the data, so it joins by shuffle (or by
-    adaptive broadcast when small); the merchant directory is bounded and is
-    broadcast behind a row-count check.
+    No join hints: Spark broadcasts a dimension only when its size check
+    (the planner's estimate, then adaptive execution's measured shuffle
+    size) puts it under the broadcast threshold, and otherwise shuffles,
+    splitting a hot client's partition when it is skewed.
     """
     clients = dim_client.select("client_id", F.lit(True).alias("_client_known"))
-    merchants = maybe_broadcast(
-        dim_merchant.select("merchant_id", F.lit(True).alias("_merchant_known")))
+    merchants = dim_merchant.select("merchant_id", F.lit(True).alias("_merchant_known"))
     joined = batch.join(clients, "client_id", "left").join(merchants, "merchant_id", "left")
     no_client = F.col("client_id").isNotNull() & F.col("_client_known").isNull()
     no_merchant = F.col("merchant_id").isNotNull() & F.col("_merchant_known").isNull()
@@ -144,7 +143,7 @@ def _write_split(wh: Warehouse, flagged: DataFrame, quarantine_orphans: bool) ->
                                   + "; ".join(str(r.asDict()) for r in found))
             quarantined = 0
         else:
-            fresh = insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id"])
+            fresh = insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id"], range_key="tx_id")
             quarantined = wh.append("fact_quarantine", fresh) if orphans.take(1) else 0
         clean = flagged.where(F.col("missing").isNull()).drop("missing")
         appended = wh.append("fact_transactions", clean, partition_by=("tx_date",),
@@ -169,7 +168,7 @@ def load_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_merc
     watermark = high_water_mark(target) if use_watermark else 0
     batch = earliest_staged(above_watermark(staged, watermark) if use_watermark else staged)
     if not use_watermark:
-        batch = insert_if_absent(batch, target, ["tx_id"])
+        batch = insert_if_absent(batch, target, ["tx_id"], range_key="tx_id")
     batch = as_fact_rows(batch, run_ts, rates)
     flagged = flag_orphans(batch, dim_client, dim_merchant)
     appended, quarantined = _write_split(wh, flagged, quarantine_orphans)

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 
 from tallystar import schemas
 from tallystar.functions.calendar import iso_weekday
-from tallystar.operators.joins import maybe_broadcast
 from tallystar.plans import settings
 from tallystar.plans.facts import derive_facts
 from tallystar.plans.marts import client_rows, daily_full_rows
@@ -42,7 +41,7 @@ def decline_features(rows: DataFrame, merchant_stats: DataFrame) -> DataFrame:
     code = F.upper(F.trim(F.col("currency")))
     amount = F.coalesce(F.col("amount_rub").cast("double"), F.lit(0.0))
     hour = F.coalesce(F.hour("tx_ts"), F.lit(12))
-    return rows.join(maybe_broadcast(merchant_stats), "merchant_id", "left").select(
+    return rows.join(merchant_stats, "merchant_id", "left").select(
         "*",
         F.when(code.isin("USD", "EUR"), 1.0).otherwise(0.0).alias("f_foreign"),
         F.when(code == "RUB", 1.0).otherwise(0.0).alias("f_rub"),

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from tallystar import schemas
 from tallystar.functions.money import exact_mean, percent
 from tallystar.operators.checks import key_check
-from tallystar.operators.joins import maybe_broadcast
 from tallystar.plans import settings
 from tallystar.plans.facts import derive_facts
 from tallystar.session import new_run_root
@@ -68,7 +67,7 @@ def enrich(facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
            client_cols=("city",), merchant_cols=("category",)) -> DataFrame:
     """Inner-join facts to both dimensions (NULL or unknown keys drop out)."""
     clients = dim_client.select("client_id", *client_cols)
-    merchants = maybe_broadcast(dim_merchant.select("merchant_id", *merchant_cols))
+    merchants = dim_merchant.select("merchant_id", *merchant_cols)
     return facts.join(clients, "client_id").join(merchants, "merchant_id")
 
 
@@ -137,14 +136,14 @@ def client_rows(facts: DataFrame, dim_client: DataFrame, run_ts: datetime) -> Da
         F.max("tx_ts").alias("last_tx_ts"),
     )
     joined = dim_client.select("client_id", "full_name", "city", "segment") \
-        .join(per_client, "client_id", "left")
-    tx_count = F.coalesce(F.col("tx_count"), F.lit(0)).cast("bigint")
+        .join(per_client, "client_id", "left") \
+        .withColumn("tx_count", F.coalesce(F.col("tx_count"), F.lit(0)).cast("bigint")) \
+        .withColumn("tx_declined", F.coalesce(F.col("tx_declined"), F.lit(0)))
     return joined.select(
-        "client_id", "full_name", "city", "segment",
-        tx_count.alias("tx_count"),
+        "client_id", "full_name", "city", "segment", "tx_count",
         F.coalesce(F.col("_success_sum"), F.lit(0)).cast(schemas.MONEY_16).alias("total_rub"),
         exact_mean("_success_sum", "_success_n").alias("avg_check_rub"),
-        percent(F.coalesce(F.col("tx_declined"), F.lit(0)), tx_count).alias("declined_share"),
+        percent("tx_declined", "tx_count").alias("declined_share"),
         "last_tx_ts",
         schemas.ts_literal(run_ts).alias("updated_at"),
     )

@@ -122,32 +122,52 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _totals(parts: dict[str, DataFrame]) -> dict:
+    """Several one-value aggregates computed in one job (a union of tiny rows).
+
+    The parts share the fact derivation, so Spark reuses its shuffle output
+    instead of recomputing it per value.
+    """
+    frames = [df.select(F.lit(name).alias("name"), F.col("v").cast("string").alias("v"))
+              for name, df in parts.items()]
+    union = frames[0]
+    for frame in frames[1:]:
+        union = union.unionByName(frame)
+    return {r["name"]: r["v"] for r in union.collect()}
+
+
 def reconcile_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact row count against the serving table's row count after the export."""
     from tallystar.plans.serving import wide_rows
 
     build = derive_facts(spark, source_dir)
-    fact_rows = build.facts.count()
-    wide = wide_rows(build.facts, build.dim_client, build.dim_merchant, settings.RUN_TS).count()
-    return comparison(spark, {"fact_rows": fact_rows, "wide_rows": wide},
+    wide = wide_rows(build.facts, build.dim_client, build.dim_merchant, settings.RUN_TS)
+    got = _totals({"fact_rows": build.facts.agg(F.count(F.lit(1)).alias("v")),
+                   "wide_rows": wide.agg(F.count(F.lit(1)).alias("v"))})
+    return comparison(spark, {k: int(got[k]) for k in ("fact_rows", "wide_rows")},
                       "fact_rows bigint, wide_rows bigint")
 
 
 def reconcile_sums(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful totals of facts, the windowed daily mart and the client mart."""
+    from decimal import Decimal
+
     from tallystar.plans.marts import client_rows, daily_rows, window_start
 
     build = derive_facts(spark, source_dir)
-    success = build.facts.where(F.col("status") == "success")
     money = schemas.MONEY_38
-    fact_total = success.agg(F.coalesce(F.sum("amount_rub"), F.lit(0)).cast(money)).first()[0]
+
+    def total(df, column):
+        return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast(money).alias("v"))
+
+    success = build.facts.where(F.col("status") == "success")
     daily = daily_rows(build.facts, build.dim_client, build.dim_merchant, settings.RUN_TS,
                        window_start(settings.AS_OF, settings.WINDOW_DAYS))
-    daily_total = daily.agg(F.coalesce(F.sum("sum_rub"), F.lit(0)).cast(money)).first()[0]
     clients = client_rows(build.facts, build.dim_client, settings.RUN_TS)
-    client_total = clients.agg(F.coalesce(F.sum("total_rub"), F.lit(0)).cast(money)).first()[0]
-    return comparison(spark, {"fact_total": fact_total, "daily_total": daily_total,
-                              "client_total": client_total},
+    got = _totals({"fact_total": total(success, "amount_rub"),
+                   "daily_total": total(daily, "sum_rub"),
+                   "client_total": total(clients, "total_rub")})
+    return comparison(spark, {k: Decimal(got[k]) for k in ("fact_total", "daily_total", "client_total")},
                       "fact_total decimal(38,2), daily_total decimal(38,2), client_total decimal(38,2)")
 
 

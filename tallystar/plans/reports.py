@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from tallystar import schemas
 from tallystar.functions.calendar import iso_weekday, micros_between, month_key
 from tallystar.functions.money import percent
-from tallystar.operators.joins import maybe_broadcast
 from tallystar.plans import settings
 from tallystar.plans.facts import derive_facts
 from tallystar.plans.marts import daily_full_rows, is_declined, is_success
@@ -106,7 +105,7 @@ def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
         .groupBy("cohort_month", "tx_month").agg(
             F.count(F.lit(1)).alias("active_clients"),
             F.sum("_rub").cast(schemas.MONEY_38).alias("success_rub"))
-    sized = active.join(maybe_broadcast(sizes.withColumnRenamed("cohort_month", "_cm")),
+    sized = active.join(sizes.withColumnRenamed("cohort_month", "_cm"),
                         F.col("cohort_month").eqNullSafe(F.col("_cm")))
     return sized.select("cohort_month", "tx_month", F.col("cohort_size").cast("bigint"),
                         F.col("active_clients").cast("bigint"), "success_rub")
@@ -198,10 +197,10 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str, accuracy: int
     build = derive_facts(spark, source_dir)
     rows = build.facts.where(is_success() & F.col("amount_rub").isNotNull()) \
         .select("merchant_id", "amount_rub") \
-        .join(maybe_broadcast(build.dim_merchant.select("merchant_id", "category")), "merchant_id") \
+        .join(build.dim_merchant.select("merchant_id", "category"), "merchant_id") \
         .select("category", "amount_rub")
     counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    sized = rows.join(maybe_broadcast(counts.withColumnRenamed("category", "_cat")),
+    sized = rows.join(counts.withColumnRenamed("category", "_cat"),
                       F.col("category").eqNullSafe(F.col("_cat"))).drop("_cat")
     levels = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
 

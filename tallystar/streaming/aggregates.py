@@ -32,7 +32,7 @@ def staging_stream(wh: Warehouse, max_files: int | None = None) -> DataFrame:
 def enrich_stream(staged: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame) -> DataFrame:
     """Stream-static inner joins to both dimensions, plus the rouble amount."""
     joined = staged.join(dim_client.select("client_id", "city", "segment"), "client_id") \
-        .join(F.broadcast(dim_merchant.select("merchant_id", "category")), "merchant_id")
+        .join(dim_merchant.select("merchant_id", "category"), "merchant_id")
     return joined.select("tx_id", "tx_ts", "client_id", "city", "segment", "merchant_id",
                          "category", to_roubles("amount", "currency").alias("amount_rub"), "status")
 
@@ -134,7 +134,7 @@ def stream_hourly_category_spend(spark: SparkSession, source_dir: str,
     """
     wh = staged_from_topic(spark, source_dir)
     _, dim_merchant = _dimensions(spark, source_dir)
-    staged = staging_stream(wh).join(F.broadcast(dim_merchant.select("merchant_id", "category")),
+    staged = staging_stream(wh).join(dim_merchant.select("merchant_id", "category"),
                                      "merchant_id")
     # Watermarks need a zoned timestamp; the session runs in UTC, so the
     # wall-clock value is unchanged and is cast back below.
