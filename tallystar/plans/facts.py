@@ -143,8 +143,8 @@ def _write_split(wh: Warehouse, flagged: DataFrame, quarantine_orphans: bool) ->
                                   + "; ".join(str(r.asDict()) for r in found))
             quarantined = 0
         else:
-            fresh = insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id"], range_key="tx_id")
-            quarantined = wh.append("fact_quarantine", fresh) if orphans.take(1) else 0
+            fresh = insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id"])
+            quarantined = wh.append("fact_quarantine", fresh)
         clean = flagged.where(F.col("missing").isNull()).drop("missing")
         appended = wh.append("fact_transactions", clean, partition_by=("tx_date",),
                              prepare=by_date_ranges)
