@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallystar import schemas
 from tallystar.functions.money import DEFAULT_RATES, to_roubles
 from tallystar.operators.dedup import first_per_key
-from tallystar.operators.keyed import above_watermark, high_water_mark, insert_if_absent
+from tallystar.operators.keyed import above_watermark, insert_if_absent
 from tallystar.plans import settings
 from tallystar.plans.dimensions import client_dimension_rows, merchant_dimension_rows
 from tallystar.session import new_run_root
@@ -165,7 +165,7 @@ def load_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_merc
     load when ``quarantine_orphans`` is false.
     """
     target = wh.read("fact_transactions")
-    watermark = high_water_mark(target) if use_watermark else 0
+    watermark = wh.watermark("fact_transactions") if use_watermark else 0
     batch = earliest_staged(above_watermark(staged, watermark) if use_watermark else staged)
     if not use_watermark:
         batch = insert_if_absent(batch, target, ["tx_id"], range_key="tx_id")
@@ -202,7 +202,7 @@ def load_fact(spark: SparkSession, source_dir: str) -> DataFrame:
                             settings.RUN_TS, quarantine_orphans=False)
         return result.batch
     except CheckFailed:
-        watermark = high_water_mark(wh.read("fact_transactions"))
+        watermark = wh.watermark("fact_transactions")
         return as_fact_rows(earliest_staged(above_watermark(staged, watermark)), settings.RUN_TS)
 
 
@@ -254,7 +254,7 @@ def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_load_watermark(wh: Warehouse) -> int:
-    return high_water_mark(wh.read("fact_transactions"))
+    return wh.watermark("fact_transactions")
 
 
 # -- merging later versions ------------------------------------------------------

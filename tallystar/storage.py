@@ -135,6 +135,32 @@ class Warehouse:
         df = reader.parquet(self.path(table))
         return df.select(*(schema.fieldNames() if schema is not None else df.columns))
 
+    def watermark(self, table: str, key: str = "tx_id") -> int:
+        """Largest ``key`` in an append table, 0 when empty, read from file footers.
+
+        The maximum is pushed down to the Parquet reader, which answers it
+        from row-group statistics, so an hourly run reads footers instead of
+        the whole key column.  The two settings this needs are switched on
+        for this read only and restored afterwards.
+        """
+        if not self.has_data(table):
+            return 0
+        conf = self.spark.conf
+        wanted = {"spark.sql.parquet.aggregatePushdown": "true",
+                  "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,orc,text"}
+        saved = {k: conf.get(k, None) for k in wanted}
+        try:
+            for k, v in wanted.items():
+                conf.set(k, v)
+            value = self.spark.read.parquet(self.path(table)).agg(F.max(key)).first()[0]
+        finally:
+            for k, v in saved.items():
+                if v is None:
+                    conf.unset(k)
+                else:
+                    conf.set(k, v)
+        return int(value or 0)
+
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
                prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
         """Append ``df`` and return the number of rows written.

@@ -13,7 +13,7 @@ from tallystar.plans import facts, marts, serving, settings
 from tallystar.session import new_run_root
 from tallystar.storage import CheckFailed, Warehouse
 
-from tests.fixtures import CLIENTS, MERCHANTS, PAYMENTS, write_inputs
+from tests.fixtures import CLIENTS, PAYMENTS, write_inputs
 
 
 def _warehouse(spark, folder):
