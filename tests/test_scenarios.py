@@ -108,3 +108,30 @@ def test_merchant_directory_is_broadcast(spark):
     plan = facts.derive_facts(spark, folder).facts._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_null_merchant_breaks_export_and_sum_reconciliation(spark):
+    from tallystar.plans import quality
+
+    extra = (11, 1, None, D("5.00"), "RUB", "success", datetime(2026, 10, 9, 8), datetime(2026, 10, 9, 9))
+    folder = write_inputs(spark, payments=PAYMENTS + [extra])
+    export = quality.reconcile_export(spark, folder).first()
+    assert (export.fact_rows, export.wide_rows, export.ok) == (11, 10, False)
+    sums = quality.reconcile_sums(spark, folder).first()
+    assert (sums.fact_total, sums.client_total, sums.daily_total) == (D("3120.91"), D("3120.91"), D("2115.01"))
+    assert sums.ok is False
+
+
+def test_value_too_large_for_staging_type_appends_nothing(spark, tmp_path):
+    from tallystar.plans.staging import stage_files
+
+    landed = str(tmp_path / "too_large.parquet")
+    # made up for the test: one amount that needs more digits than decimal(12,2)
+    spark.createDataFrame(
+        [(1, 1, 1, D("10000000000.00"), "RUB", "success", datetime(2026, 10, 1), datetime(2026, 10, 1))],
+        "tx_id long, client_id long, merchant_id long, amount decimal(14,2), currency string, "
+        "status string, tx_ts timestamp_ntz, loaded_at timestamp_ntz").write.parquet(landed)
+    wh = Warehouse(spark, new_run_root(spark, "test-overflow"))
+    with pytest.raises(Exception):
+        stage_files(wh, [landed])
+    assert wh.read("transactions_raw").count() == 0
