@@ -9,10 +9,11 @@ recomputing over every export ever read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar import schemas
+from tallystar.operators.ids import global_positions
 from tallystar.plans.facts import derive_facts
 from tallystar.session import new_run_root
 from tallystar.sources import landed
@@ -26,18 +27,34 @@ def versions_from_rows(rows: DataFrame) -> DataFrame:
 
     A row starts a version when it is the client's first or any attribute
     differs from the previous row's (NULL equal to NULL, text exact).
+
+    Rows are numbered along (client, exported_at, attributes) by range
+    partitioning, and each row meets its predecessor through an equi-join on
+    position - 1 (unique keys), so one client with a large share of the rows
+    is spread over many tasks instead of filling one window partition.  The
+    next version's start is found the same way among the starts.
     """
-    order = [F.col("exported_at").asc_nulls_last()] + [F.col(a).asc_nulls_first() for a in ATTRIBUTES]
-    w = Window.partitionBy("client_id").orderBy(*order)
+    order = [F.asc_nulls_first("client_id"), F.col("exported_at").asc_nulls_last()] + \
+        [F.col(a).asc_nulls_first() for a in ATTRIBUTES]
     attrs = F.struct(*[F.col(a) for a in ATTRIBUTES])
-    starts = rows.where(F.col("client_id").isNotNull()) \
-        .withColumn("_prev", F.lag(attrs).over(w)) \
-        .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(attrs))
-    w2 = Window.partitionBy("client_id").orderBy(F.col("exported_at").asc_nulls_last())
-    out = starts.select(
-        "client_id", *ATTRIBUTES, F.col("exported_at").alias("valid_from"),
-        F.lead("exported_at").over(w2).alias("valid_to"))
-    return out.withColumn("is_current", F.col("valid_to").isNull())
+    numbered = global_positions(rows.where(F.col("client_id").isNotNull())
+                                .select("client_id", *ATTRIBUTES, "exported_at"), order)
+    previous = numbered.select((F.col("_pos") + 1).alias("_pos"),
+                               F.col("client_id").alias("_prev_client"), attrs.alias("_prev"))
+    starts = numbered.join(previous, "_pos", "left").where(
+        F.col("_prev_client").isNull() | (F.col("_prev_client") != F.col("client_id"))
+        | ~F.col("_prev").eqNullSafe(attrs)) \
+        .select("client_id", *ATTRIBUTES, F.col("exported_at").alias("valid_from"))
+    starts_numbered = global_positions(
+        starts, [F.asc_nulls_first("client_id"), F.col("valid_from").asc_nulls_last()]
+        + [F.col(a).asc_nulls_first() for a in ATTRIBUTES])
+    following = starts_numbered.select((F.col("_pos") - 1).alias("_pos"),
+                                       F.col("client_id").alias("_next_client"),
+                                       F.col("valid_from").alias("_next_from"))
+    linked = starts_numbered.join(following, "_pos", "left")
+    valid_to = F.when(F.col("_next_client") == F.col("client_id"), F.col("_next_from"))
+    return linked.select("client_id", *ATTRIBUTES, "valid_from", valid_to.alias("valid_to")) \
+        .withColumn("is_current", F.col("valid_to").isNull())
 
 
 def apply_export(wh: Warehouse, export: DataFrame) -> int:
