@@ -9,6 +9,8 @@ is the current value.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,29 +127,49 @@ HOURLY = schemas._schema(
     "window_start timestamp_ntz, category string, tx_success bigint, sum_rub decimal(38,2)")
 
 
+def _hourly_windows(events: DataFrame) -> DataFrame:
+    return events.where(is_success()).groupBy(F.window("event_ts", "1 hour"), "category").agg(
+        F.count(F.lit(1)).alias("tx_success"),
+        F.sum("amount_rub").cast(schemas.MONEY_38).alias("sum_rub"))
+
+
+def _window_rows(windows: DataFrame) -> DataFrame:
+    return windows.select(F.col("window.start").cast(T.TimestampNTZType()).alias("window_start"),
+                          "category", "tx_success", "sum_rub")
+
+
 def stream_hourly_category_spend(spark: SparkSession, source_dir: str,
                                  allowance: str = "2 hours") -> DataFrame:
     """Event-time hourly successful spend per category, late messages allowed for.
 
-    Messages more than ``allowance`` behind the latest event time seen are
-    dropped by the watermark, which also lets the state of closed windows go.
+    The stream runs in append mode: a window is written once, when the
+    watermark (latest event time seen minus ``allowance``) passes its end,
+    and messages behind the watermark are dropped.  Windows still open when
+    the available messages run out are added from one batch aggregate over
+    the staged rows after the last emitted window, so the result is the
+    state after the whole topic.
     """
     wh = staged_from_topic(spark, source_dir)
     _, dim_merchant = _dimensions(spark, source_dir)
-    staged = staging_stream(wh).join(dim_merchant.select("merchant_id", "category"),
-                                     "merchant_id")
-    # Watermarks need a zoned timestamp; the session runs in UTC, so the
-    # wall-clock value is unchanged and is cast back below.
-    events = staged.select(F.col("tx_ts").cast(T.TimestampType()).alias("event_ts"), "category",
-                           "status", to_roubles("amount", "currency").alias("amount_rub"))
-    windows = events.withWatermark("event_ts", allowance) \
-        .where(is_success()) \
-        .groupBy(F.window("event_ts", "1 hour"), "category").agg(
-            F.count(F.lit(1)).alias("tx_success"),
-            F.sum("amount_rub").cast(schemas.MONEY_38).alias("sum_rub"))
-    out = windows.select(F.col("window.start").cast(T.TimestampNTZType()).alias("window_start"),
-                         "category", "tx_success", "sum_rub")
-    run_available(out.writeStream.outputMode("update")
-                  .foreachBatch(_append_changes(wh, "hourly_spend_log", HOURLY)),
+
+    def events_of(staged: DataFrame) -> DataFrame:
+        # Watermarks need a zoned timestamp; the session runs in UTC, so the
+        # wall-clock value is unchanged and is cast back in _window_rows.
+        joined = staged.join(dim_merchant.select("merchant_id", "category"), "merchant_id")
+        return joined.select(F.col("tx_ts").cast(T.TimestampType()).alias("event_ts"), "category",
+                             "status", to_roubles("amount", "currency").alias("amount_rub"))
+
+    closed = _window_rows(_hourly_windows(events_of(staging_stream(wh))
+                                          .withWatermark("event_ts", allowance)))
+    run_available(closed.writeStream.outputMode("append")
+                  .foreachBatch(lambda df, _id: wh.append("hourly_closed", df)),
                   f"{wh.root}/_checkpoints/hourly_category_spend")
-    return latest_changes(wh, "hourly_spend_log", ["window_start", "category"], HOURLY)
+    emitted = wh.read("hourly_closed", HOURLY)
+    # Windows after the last emitted one are still open; windows before it
+    # that were never emitted held only messages behind the watermark.
+    last = emitted.agg(F.max("window_start")).first()[0]
+    staged = wh.read("transactions_raw")
+    if last is not None:
+        staged = staged.where(F.col("tx_ts") >= schemas.ts_literal(last + timedelta(hours=1)))
+    still_open = _window_rows(_hourly_windows(events_of(staged)))
+    return emitted.unionByName(still_open)

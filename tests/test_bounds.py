@@ -61,19 +61,35 @@ def test_heavy_merchants_bounds(spark, medium_dir, fact_rows):
 
 
 def test_hourly_windows_between_on_time_and_all(spark, small_dir):
+    import pandas as pd
+
     from tallystar.plans.sql import reference_sql
     from tests.reference import duck
 
     got = {(r.window_start, r.category): (r.tx_success, r.sum_rub)
            for r in aggregates.stream_hourly_category_spend(spark, small_dir).collect()}
     con = duck(small_dir)
-    full = con.execute(reference_sql("stream_enriched_payments").replace(
-        "SELECT s.tx_id,", "SELECT date_trunc('hour', s.tx_ts) AS w, s.tx_id,")).df()
-    full = full[full.status == "success"]
-    for (w, cat), grp in full.groupby(["w", "category"], dropna=False):
+    sql = reference_sql("stream_messages_to_staging").replace(
+        "SELECT * FROM stream_staged",
+        "SELECT k.tx_id, k.merchant_id, k.status, CAST(k.tx_ts AS TIMESTAMP) AS tx_ts, k.broker_ts, "
+        "k.msg_partition, k.msg_offset, m.category, "
+        "k.amount * CASE WHEN k.currency = 'USD' THEN 90 WHEN k.currency = 'EUR' THEN 100 ELSE 1 END AS rub "
+        "FROM kept k JOIN (SELECT merchant_id, category FROM merchant_export) m USING (merchant_id)")
+    rows = con.execute(sql).df().sort_values(["broker_ts", "msg_partition", "msg_offset"])
+    earlier_max = rows["tx_ts"].cummax().shift(1)
+    rows["on_time"] = earlier_max.isna() | (rows["tx_ts"] >= earlier_max - pd.Timedelta(hours=2))
+    rows = rows[rows.status == "success"]
+    rows["w"] = rows["tx_ts"].dt.floor("h")
+    for (w, cat), grp in rows.groupby(["w", "category"], dropna=False):
         key = (w.to_pydatetime(), None if isinstance(cat, float) else cat)
-        if key in got:
-            assert got[key][0] <= len(grp)
+        on_time = grp[grp.on_time]
+        if key not in got:
+            assert len(on_time) == 0
+            continue
+        count, total = got[key]
+        assert len(on_time) <= count <= len(grp)
+        low, high = sorted((float(on_time.rub.sum()), float(grp.rub.sum())))
+        assert low - 0.005 <= float(total) <= high + 0.005
     assert got
 
 
