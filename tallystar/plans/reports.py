@@ -235,3 +235,24 @@ def approx_heavy_merchants(spark: SparkSession, source_dir: str, share: float =
     total = counts.agg(F.coalesce(F.sum("est_payments"), F.lit(0))).first()[0]
     return counts.where(F.col("est_payments") >= F.lit(share * float(total))) \
         .select("merchant_id", F.col("est_payments").cast("bigint"))
+
+
+def stale_pending_payments(spark: SparkSession, source_dir: str,
+                           as_of: datetime = settings.RUN_TS, older_than_hours: int = 24) -> DataFrame:
+    """Payments still 'pending' in their latest staged version long after they happened.
+
+    One row per tx_id whose latest-loaded staged row has status exactly
+    'pending' and whose tx_ts is more than ``older_than_hours`` before
+    ``as_of``; ``hours_pending`` is the whole hours from tx_ts to as_of.
+    Such payments never got a final status and need chasing.
+    """
+    from tallystar.functions.calendar import seconds_between
+    from tallystar.plans.facts import latest_staged
+    from tallystar.sources import landed
+
+    latest = latest_staged(landed.staged_payments(spark, source_dir))
+    cutoff = schemas.ts_literal(as_of - timedelta(hours=older_than_hours))
+    pending = latest.where((F.col("status") == F.lit("pending")) & (F.col("tx_ts") < cutoff))
+    hours = F.floor(seconds_between(schemas.ts_literal(as_of), F.col("tx_ts")) / 3600).cast("long")
+    return pending.select("tx_id", "client_id", "merchant_id", "amount", "currency", "tx_ts",
+                          F.col("loaded_at").alias("last_loaded_at"), hours.alias("hours_pending"))
