@@ -77,10 +77,13 @@ CLIENT_TOTALS = schemas._schema(
     "client_id bigint, payments bigint, success_rub decimal(38,2), last_tx_ts timestamp_ntz")
 
 
-def stream_client_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Running per-client totals over the payment stream (final state)."""
-    wh = staged_from_topic(spark, source_dir)
-    staged = staging_stream(wh).where(F.col("client_id").isNotNull())
+def run_client_totals(wh: Warehouse, max_files: int | None = None) -> None:
+    """Keep per-client running totals from the staging stream (restartable).
+
+    The aggregation state lives in the state store under the warehouse's
+    checkpoint; each micro-batch appends the clients it changed.
+    """
+    staged = staging_stream(wh, max_files).where(F.col("client_id").isNotNull())
     rub = to_roubles("amount", "currency")
     totals = staged.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("payments"),
@@ -89,14 +92,28 @@ def stream_client_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     run_available(totals.writeStream.outputMode("update")
                   .foreachBatch(_append_changes(wh, "client_totals_log", CLIENT_TOTALS)),
                   f"{wh.root}/_checkpoints/client_totals")
+
+
+def current_client_totals(wh: Warehouse) -> DataFrame:
     return latest_changes(wh, "client_totals_log", ["client_id"], CLIENT_TOTALS)
 
 
-def stream_daily_city_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily city and category mart maintained from the stream."""
+def stream_client_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running per-client totals over the payment stream (final state)."""
     wh = staged_from_topic(spark, source_dir)
-    dim_client, dim_merchant = _dimensions(spark, source_dir)
-    enriched = enrich_stream(staging_stream(wh), dim_client, dim_merchant)
+    run_client_totals(wh)
+    return current_client_totals(wh)
+
+
+def run_daily_mart(wh: Warehouse, dim_client: DataFrame, dim_merchant: DataFrame,
+                   max_files: int | None = None) -> None:
+    """Maintain the daily city and category mart from the staging stream (restartable).
+
+    Partial measures per (date, city, category) live in the state store; each
+    micro-batch appends the groups it changed, finished with exact averages
+    and shares and stamped with the batch's time.
+    """
+    enriched = enrich_stream(staging_stream(wh, max_files), dim_client, dim_merchant)
     success_rub = F.when(is_success(), F.col("amount_rub"))
     groups = enriched.groupBy(F.to_date("tx_ts").alias("report_date"), "city", "category").agg(
         F.count(F.lit(1)).alias("tx_total"),
@@ -119,10 +136,21 @@ def stream_daily_city_category(spark: SparkSession, source_dir: str) -> DataFram
 
     run_available(groups.writeStream.outputMode("update").foreachBatch(write),
                   f"{wh.root}/_checkpoints/daily_city_category")
+
+
+def current_daily_mart(wh: Warehouse) -> DataFrame:
     return latest_changes(wh, "daily_stream_log", ["report_date", "city", "category"],
                           schemas.DAILY_CITY_CATEGORY)
 
 
+def stream_daily_city_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily city and category mart maintained from the stream."""
+    wh = staged_from_topic(spark, source_dir)
+    dim_client, dim_merchant = _dimensions(spark, source_dir)
+    run_daily_mart(wh, dim_client, dim_merchant)
+    return current_daily_mart(wh)
+
+
 HOURLY = schemas._schema(
     "window_start timestamp_ntz, category string, tx_success bigint, sum_rub decimal(38,2)")
 

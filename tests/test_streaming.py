@@ -65,3 +65,21 @@ def test_whole_topic_stream(spark, small_dir):
                                     file_glob="payment_messages.parquet"))
     staged = wh.read("transactions_raw")
     assert staged.count() == staged.select("tx_id").distinct().count() > 0
+
+
+def test_client_totals_resume_from_checkpoint(spark, small_dir):
+    from tallystar.streaming.aggregates import current_client_totals, run_client_totals
+
+    folder = _split_topic(spark, small_dir, 3)
+    wh = Warehouse(spark, new_run_root(spark, "test-totals"))
+    first = spark.read.parquet(f"{folder}/landing/batch-001")
+    stage_message_batch(wh, first)
+    run_client_totals(wh)
+    partial = current_client_totals(wh).count()
+    for i in (2, 3):
+        stage_message_batch(wh, spark.read.parquet(f"{folder}/landing/batch-{i:03d}"))
+    # the second start resumes from the state left by the first
+    run_client_totals(wh)
+    con = duck(small_dir)
+    assert 0 < partial
+    assert rows_of(current_client_totals(wh)) == sql_rows(con, reference_sql("stream_client_totals"))
