@@ -222,6 +222,7 @@ def load_fact_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _two_watermark_runs(spark: SparkSession, source_dir: str, label: str):
+    """An empty fact table loaded by the earlier hourly run, then the closing one."""
     wh = _warehouse_with_dimensions(spark, source_dir, label)
     staged = landed.staged_payments(spark, source_dir)
     dims = wh.read("dim_client"), wh.read("dim_merchant")
@@ -244,11 +245,10 @@ def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
     Returns the rows this run inserted.
     """
     wh, staged, dims, _ = _two_watermark_runs(spark, source_dir, "catch-up")
-    result = load_facts(wh, staged, *dims, settings.RERUN_TS, use_watermark=False)
+    load_facts(wh, staged, *dims, settings.RERUN_TS, use_watermark=False)
     rerun = load_facts(wh, staged, *dims, settings.RERUN_TS, use_watermark=False)
     if rerun.appended != 0:
         raise RuntimeError("a rerun of the catch-up load inserted rows")
-    del result
     return wh.read("fact_transactions").where(
         F.col("loaded_at") == schemas.ts_literal(settings.RERUN_TS))
 

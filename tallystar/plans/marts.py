@@ -26,7 +26,6 @@ from tallystar.storage import Published, Warehouse
 DAILY_KEY = ("report_date", "city", "category")
 
 
-
 def is_success():
     """Status exactly 'success' (case and spaces matter)."""
     return F.col("status") == F.lit("success")
@@ -49,10 +48,11 @@ def payment_measures() -> list[Column]:
     ]
 
 
-def finish_daily(groups: DataFrame, run_ts: datetime | Column) -> DataFrame:
+def finish_daily(groups: DataFrame, run_ts: datetime | Column, keep=()) -> DataFrame:
+    """Mart columns from the partial sums; ``keep`` names extra leading columns."""
     updated = run_ts if isinstance(run_ts, Column) else schemas.ts_literal(run_ts)
     return groups.select(
-        "report_date", "city", "category",
+        *keep, "report_date", "city", "category",
         F.col("tx_total").cast("bigint").alias("tx_total"),
         F.col("tx_success").cast("bigint").alias("tx_success"),
         F.col("tx_declined").cast("bigint").alias("tx_declined"),
@@ -256,19 +256,7 @@ def backfill_versions(facts: DataFrame, dim_client: DataFrame, dim_merchant: Dat
     updated = F.make_timestamp_ntz(F.year(F.date_add(writer_run, 1)), F.month(F.date_add(writer_run, 1)),
                                    F.dayofmonth(F.date_add(writer_run, 1)), F.lit(run_hour),
                                    F.lit(0), F.lit(0))
-    return _finish_versions(versions, updated)
-
-
-def _finish_versions(versions: DataFrame, updated) -> DataFrame:
-    return versions.select(
-        "run", "report_date", "city", "category",
-        F.col("tx_total").cast("bigint").alias("tx_total"),
-        F.col("tx_success").cast("bigint").alias("tx_success"),
-        F.col("tx_declined").cast("bigint").alias("tx_declined"),
-        F.coalesce(F.col("_success_sum"), F.lit(0)).cast(schemas.MONEY_16).alias("sum_rub"),
-        exact_mean("_success_sum", "_success_n").alias("avg_check_rub"),
-        percent("tx_declined", "tx_total").alias("declined_share"),
-        updated.alias("updated_at"))
+    return finish_daily(versions, updated, keep=("run",))
 
 
 def backfill_daily(wh: Warehouse, facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
