@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal as D
 
 import pytest
@@ -135,3 +135,36 @@ def test_value_too_large_for_staging_type_appends_nothing(spark, tmp_path):
     with pytest.raises(Exception):
         stage_files(wh, [landed])
     assert wh.read("transactions_raw").count() == 0
+
+
+def test_double_charge_pairs_against_brute_force(spark):
+    from itertools import combinations
+
+    from tallystar.plans import reports
+
+    t0 = datetime(2026, 10, 9, 12, 0, 0)
+
+    def sec(seconds):
+        return t0 + timedelta(seconds=seconds)
+
+    # made-up payments: three within a minute, one exactly 60 s after another,
+    # one in another currency, one without an amount and one declined
+    extra = [
+        (21, 1, 1, D("10.00"), "RUB", "success", sec(0), sec(100)),
+        (22, 1, 1, D("10.00"), "RUB", "success", sec(20), sec(100)),
+        (23, 1, 1, D("10.00"), "RUB", "success", sec(50.5), sec(100)),
+        (24, 1, 1, D("10.00"), "RUB", "success", sec(110.5), sec(200)),
+        (25, 1, 1, D("10.00"), "USD", "success", sec(10), sec(100)),
+        (26, 1, 1, None, "RUB", "success", sec(5), sec(100)),
+        (27, 1, 1, D("10.00"), "RUB", "declined", sec(7), sec(100)),
+    ]
+    folder = write_inputs(spark, payments=PAYMENTS + extra)
+    got = {(r.first_tx_id, r.second_tx_id, r.gap_seconds)
+           for r in reports.suspected_double_charges(spark, folder).collect()}
+    ok = [p for p in PAYMENTS + extra if p[5] == "success" and None not in (p[1], p[2], p[3], p[4], p[6])]
+    want = set()
+    for a, b in combinations(sorted(ok), 2):
+        if a[1:5] == b[1:5] and abs((b[6] - a[6]).total_seconds()) <= 60:
+            want.add((a[0], b[0], int(abs((b[6] - a[6]).total_seconds()) // 1)))
+    assert got == want
+    assert {(21, 22), (21, 23), (22, 23), (23, 24)} == {(a, b) for a, b, _ in got}
