@@ -3,7 +3,9 @@
 Unlike the hourly id watermark, the stream tracks files: every batch inserts
 the payments not yet in the fact table, so late low ids are loaded too.  A
 replayed batch finds its ids present and inserts nothing; orphans go to the
-quarantine.  ``loaded_at`` is the batch's processing time.
+quarantine.  ``loaded_at`` is the batch's processing time.  Staging files
+arrive in load order, so the first version of a payment the stream sees is
+its earliest-loaded row; within a batch the earliest-loaded row is taken.
 """
 
 from __future__ import annotations

@@ -83,3 +83,35 @@ def test_client_totals_resume_from_checkpoint(spark, small_dir):
     con = duck(small_dir)
     assert 0 < partial
     assert rows_of(current_client_totals(wh)) == sql_rows(con, reference_sql("stream_client_totals"))
+
+
+def test_fact_stream_restart_picks_up_new_files_only(spark, small_dir):
+    from tallystar.plans import facts
+    from tallystar.streaming.facts_stream import stream_staging_to_facts
+
+    folder = tempfile.mkdtemp(prefix="tallystar-staging-")
+    staged = landed.staged_payments(spark, small_dir)
+    # staging files land in load order: slice by loaded_at
+    cuts = ("2026-09-01 00:00:00", "2026-10-01 00:00:00")
+    loaded = F.col("loaded_at")
+    slices = [staged.where(loaded < F.lit(cuts[0]).cast("timestamp_ntz")),
+              staged.where((loaded >= F.lit(cuts[0]).cast("timestamp_ntz"))
+                           & (loaded < F.lit(cuts[1]).cast("timestamp_ntz"))),
+              staged.where(loaded >= F.lit(cuts[1]).cast("timestamp_ntz"))]
+    wh = facts._warehouse_with_dimensions(spark, small_dir, "test-fact-stream")
+    landing = f"{folder}/landing"
+    slices[0].coalesce(1).write.parquet(f"{landing}/part-1")
+
+    def run():
+        stream_staging_to_facts(wh, file_stream(spark, f"{landing}/*", schemas.TRANSACTIONS_RAW,
+                                                max_files_per_trigger=1))
+
+    run()
+    first = wh.read("fact_transactions").count()
+    slices[1].coalesce(1).write.parquet(f"{landing}/part-2")
+    slices[2].coalesce(1).write.parquet(f"{landing}/part-3")
+    run()
+    run()
+    want = facts.load_fact_quarantine(spark, small_dir)
+    assert 0 < first < want.count()
+    assert rows_of(wh.read("fact_transactions"), drop=("loaded_at",)) == rows_of(want, drop=("loaded_at",))
