@@ -20,17 +20,17 @@ def test_streamed_fact_load_equals_batch_load(spark, small_dir):
 
 def test_streamed_daily_mart_equals_batch_mart_of_streamed_rows(spark, small_dir):
     streamed = aggregates.stream_daily_city_category(spark, small_dir)
-    # the same mart built in one batch query over the staged topic
+    # the same mart as one batch query over the staged topic (all but updated_at)
+    daily = reference_sql("daily_city_category_full")
+    body = daily[daily.index("groups AS ("):]
     sql = reference_sql("stream_enriched_payments")
-    con = duck(small_dir)
-    enriched = sql_rows(con, sql)[1]
-    cols, got = rows_of(streamed, drop=("updated_at",))
-    assert len(got) == len({(r[0], r[1], r[2]) for r in got})
-    totals = {}
-    for r in enriched:
-        key = (r[1][:10] if r[1] else None, r[3], r[6])
-        totals[key] = totals.get(key, 0) + 1
-    assert {(r[0], r[1], r[2]): r[3] for r in got} == totals
+    ctes = sql[:sql.rindex("SELECT s.tx_id")].rstrip()
+    facts = ("stream_facts AS (SELECT tx_id, client_id, merchant_id, CAST(tx_ts AS DATE) AS tx_date, "
+             "status, CAST(amount * CASE WHEN currency = 'USD' THEN 90 WHEN currency = 'EUR' THEN 100 "
+             "ELSE 1 END AS DECIMAL(14, 2)) AS amount_rub FROM stream_staged)")
+    query = f"{ctes},\n{facts},\n" + body.replace("FROM facts f", "FROM stream_facts f")
+    got = rows_of(streamed, drop=("updated_at",))
+    assert got[1] and got == sql_rows(duck(small_dir), query, drop=("updated_at",))
 
 
 def test_client_totals_final_state_does_not_depend_on_batches(spark, small_dir):
