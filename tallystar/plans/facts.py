@@ -262,16 +262,16 @@ def fact_load_watermark(wh: Warehouse) -> int:
 SOURCE_COLUMNS = ("client_id", "merchant_id", "tx_ts", "amount", "currency", "status")
 
 
-def merge_latest(facts: DataFrame, staged: DataFrame, dim_client: DataFrame,
-                 dim_merchant: DataFrame, run_ts: datetime) -> DataFrame:
+def merge_latest(facts: DataFrame, latest: DataFrame) -> DataFrame:
     """The fact table after upserting each payment's latest staged version.
 
-    A payment whose latest staged row differs from its fact takes that row
-    (date and roubles recomputed, ``loaded_at`` = ``run_ts``); an unchanged
-    payment keeps its fact; a new clean payment is inserted; a latest row
-    with an orphaned key leaves the payment as it was (or out).
+    ``latest`` holds one fact row per tx_id from its latest staged row, with
+    ``missing`` from :func:`flag_orphans`.  A payment whose latest row
+    differs from its fact takes that row (date and roubles recomputed,
+    ``loaded_at`` = the merge's run time); an unchanged payment keeps its
+    fact; a new clean payment is inserted; a latest row with an orphaned key
+    leaves the payment as it was (or out).
     """
-    latest = flag_orphans(as_fact_rows(latest_staged(staged), run_ts), dim_client, dim_merchant)
     cols = [f.name for f in schemas.FACT_TRANSACTIONS.fields]
     current = facts.select(*[F.col(c).alias(f"_cur_{c}") for c in cols])
     joined = latest.join(current, F.col("tx_id") == F.col("_cur_tx_id"), "full")
@@ -291,16 +291,23 @@ def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
     """Upsert the staged versions and publish the result as the next fact version.
 
     Parquet files are immutable, so the merged table is written copy-on-write
-    as a new version; readers switch to it atomically.  Orphaned latest rows
-    also go to the quarantine.
+    as a new version; readers switch to it atomically.  Latest versions with
+    an orphaned key go to the quarantine (once per tx_id and run time).
     """
-    current = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS) \
-        if wh.current_version("fact_transactions_merged") is not None else wh.read("fact_transactions")
-    merged = merge_latest(current, staged, dim_client, dim_merchant, run_ts)
     from tallystar.operators.checks import key_check
 
-    return wh.publish("fact_transactions_merged", merged, checks=[key_check(("tx_id",))],
-                      schema=schemas.FACT_TRANSACTIONS)
+    current = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS) \
+        if wh.current_version("fact_transactions_merged") is not None else wh.read("fact_transactions")
+    latest = flag_orphans(as_fact_rows(latest_staged(staged), run_ts), dim_client, dim_merchant) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        orphans = latest.where(F.col("missing").isNotNull())
+        wh.append("fact_quarantine",
+                  insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id", "loaded_at"]))
+        return wh.publish("fact_transactions_merged", merge_latest(current, latest),
+                          checks=[key_check(("tx_id",))], schema=schemas.FACT_TRANSACTIONS)
+    finally:
+        latest.unpersist()
 
 
 def merge_status_updates(spark: SparkSession, source_dir: str) -> DataFrame:
