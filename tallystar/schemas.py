@@ -34,7 +34,7 @@ def _type(name: str) -> T.DataType:
     return _SIMPLE[name]
 
 
-def _schema(ddl: str) -> T.StructType:
+def ddl_schema(ddl: str) -> T.StructType:
     """A StructType from ``"name type, ..."`` (usable before a session exists)."""
     fields = []
     depth, start = 0, 0
@@ -53,49 +53,49 @@ def _schema(ddl: str) -> T.StructType:
 
 
 # Landed inputs
-TRANSACTIONS_RAW = _schema(
+TRANSACTIONS_RAW = ddl_schema(
     "tx_id bigint, client_id bigint, merchant_id bigint, amount decimal(12,2), "
     "currency string, status string, tx_ts timestamp_ntz, loaded_at timestamp_ntz")
-CLIENT_EXPORT = _schema(
+CLIENT_EXPORT = ddl_schema(
     "client_id bigint, full_name string, city string, segment string, "
     "registered_at date, exported_at timestamp_ntz")
-MERCHANT_EXPORT = _schema("merchant_id bigint, merchant_name string, category string")
-PAYMENT_MESSAGES = _schema(
+MERCHANT_EXPORT = ddl_schema("merchant_id bigint, merchant_name string, category string")
+PAYMENT_MESSAGES = ddl_schema(
     "topic string, msg_partition int, msg_offset bigint, msg_key string, "
     "payload string, broker_ts timestamp_ntz")
 
 # Star schema
-DIM_CLIENT = _schema(
+DIM_CLIENT = ddl_schema(
     "client_id bigint, full_name string, city string, segment string, registered_at date")
-DIM_MERCHANT = _schema("merchant_id bigint, merchant_name string, category string")
-FACT_TRANSACTIONS = _schema(
+DIM_MERCHANT = ddl_schema("merchant_id bigint, merchant_name string, category string")
+FACT_TRANSACTIONS = ddl_schema(
     "tx_id bigint, client_id bigint, merchant_id bigint, tx_ts timestamp_ntz, tx_date date, "
     "amount decimal(12,2), currency string, amount_rub decimal(14,2), status string, "
     "loaded_at timestamp_ntz")
-FACT_QUARANTINE = _schema(
+FACT_QUARANTINE = ddl_schema(
     "tx_id bigint, client_id bigint, merchant_id bigint, tx_ts timestamp_ntz, tx_date date, "
     "amount decimal(12,2), currency string, amount_rub decimal(14,2), status string, "
     "loaded_at timestamp_ntz, missing string")
 
 # Marts
-DAILY_CITY_CATEGORY = _schema(
+DAILY_CITY_CATEGORY = ddl_schema(
     "report_date date, city string, category string, tx_total bigint, tx_success bigint, "
     "tx_declined bigint, sum_rub decimal(16,2), avg_check_rub decimal(14,2), "
     "declined_share decimal(5,2), updated_at timestamp_ntz")
-CLIENT_STATS = _schema(
+CLIENT_STATS = ddl_schema(
     "client_id bigint, full_name string, city string, segment string, tx_count bigint, "
     "total_rub decimal(16,2), avg_check_rub decimal(14,2), declined_share decimal(5,2), "
     "last_tx_ts timestamp_ntz, updated_at timestamp_ntz")
 
 # Serving layer
-TRANSACTIONS_WIDE = _schema(
+TRANSACTIONS_WIDE = ddl_schema(
     "tx_id bigint, tx_ts timestamp_ntz, tx_date date, client_id bigint, city string, "
     "segment string, merchant_id bigint, category string, amount decimal(12,2), "
     "currency string, amount_rub decimal(14,2), status string, loaded_at timestamp_ntz, "
     "tx_month int")
 
 # Client history (type 2 slowly changing dimension)
-CLIENT_HISTORY = _schema(
+CLIENT_HISTORY = ddl_schema(
     "client_id bigint, full_name string, city string, segment string, registered_at date, "
     "valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean")
 
@@ -124,8 +124,8 @@ SIDE_TABLES: dict[str, T.StructType] = {
     "fact_quarantine": FACT_QUARANTINE,
     "client_history": CLIENT_HISTORY,
     "staging_clean": TRANSACTIONS_RAW,
-    "staging_quarantine": _schema("tx_id bigint, loaded_at timestamp_ntz, rule string"),
-    "message_quarantine": _schema(
+    "staging_quarantine": ddl_schema("tx_id bigint, loaded_at timestamp_ntz, rule string"),
+    "message_quarantine": ddl_schema(
         "topic string, msg_partition int, msg_offset bigint, payload string, "
         "broker_ts timestamp_ntz, reason string"),
 }

@@ -44,7 +44,7 @@ def _dimensions(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
             merchant_dimension_rows(landed.merchant_export(spark, source_dir)))
 
 
-def _append_changes(wh: Warehouse, table: str, schema: T.StructType):
+def _append_changes(wh: Warehouse, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         wh.append(table, batch.withColumn("_batch", F.lit(batch_id).cast("long")))
     return write
@@ -67,13 +67,13 @@ def stream_enriched_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     run_available(enrich_stream(staging_stream(wh), dim_client, dim_merchant)
                   .writeStream.format("parquet").option("path", out).outputMode("append"),
                   f"{wh.root}/_checkpoints/enriched_payments")
-    schema = schemas._schema(
+    schema = schemas.ddl_schema(
         "tx_id bigint, tx_ts timestamp_ntz, client_id bigint, city string, segment string, "
         "merchant_id bigint, category string, amount_rub decimal(14,2), status string")
     return spark.read.schema(schema).parquet(out)
 
 
-CLIENT_TOTALS = schemas._schema(
+CLIENT_TOTALS = schemas.ddl_schema(
     "client_id bigint, payments bigint, success_rub decimal(38,2), last_tx_ts timestamp_ntz")
 
 
@@ -90,7 +90,7 @@ def run_client_totals(wh: Warehouse, max_files: int | None = None) -> None:
         F.coalesce(F.sum(F.when(is_success(), rub)), F.lit(0)).cast(schemas.MONEY_38).alias("success_rub"),
         F.max("tx_ts").alias("last_tx_ts"))
     run_available(totals.writeStream.outputMode("update")
-                  .foreachBatch(_append_changes(wh, "client_totals_log", CLIENT_TOTALS)),
+                  .foreachBatch(_append_changes(wh, "client_totals_log")),
                   f"{wh.root}/_checkpoints/client_totals")
 
 
@@ -151,7 +151,7 @@ def stream_daily_city_category(spark: SparkSession, source_dir: str) -> DataFram
     return current_daily_mart(wh)
 
 
-HOURLY = schemas._schema(
+HOURLY = schemas.ddl_schema(
     "window_start timestamp_ntz, category string, tx_success bigint, sum_rub decimal(38,2)")
 
 

@@ -13,7 +13,7 @@ from tallystar.storage import Warehouse
 from tallystar.streaming.messages import message_stream
 from tallystar.streaming.sources import run_available
 
-PARTITION_LAG = schemas._schema(
+PARTITION_LAG = schemas.ddl_schema(
     "topic string, msg_partition int, messages bigint, first_offset bigint, last_offset bigint, "
     "missing_offsets bigint, late_messages bigint, max_lag_seconds bigint")
 

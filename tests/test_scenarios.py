@@ -69,7 +69,7 @@ def test_first_exported_version_wins(spark):
 def test_failed_check_keeps_previous_version(spark):
     wh = Warehouse(spark, new_run_root(spark, "test-publish"))
     good = spark.createDataFrame([(1, "a")], "client_id long, full_name string")
-    schema = schemas._schema("client_id bigint, full_name string")
+    schema = schemas.ddl_schema("client_id bigint, full_name string")
     wh.publish("people", good, checks=[key_check(["client_id"])], schema=schema)
     bad = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "client_id long, full_name string")
     with pytest.raises(CheckFailed):
