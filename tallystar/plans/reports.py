@@ -117,7 +117,11 @@ def spend_anomaly_days(spark: SparkSession, source_dir: str,
     """City and category days whose spend is ``threshold`` deviations off the prior weeks.
 
     Missing days count as 0: every (city, category) pair gets a dense calendar
-    (one exploded sequence per pair), then a 28-row window gives the baseline.
+    (one exploded sequence per pair), then a ``lookback``-row window gives the
+    baseline.  The window sums whole kopecks and their squares exactly, so the
+    mean and sample deviation are each one correctly rounded division (and
+    square root) of exact integers: the same doubles on any engine and any
+    partitioning, and an exact test of a zero deviation.
     """
     daily = daily_full_rows(spark, source_dir).select("report_date", "city", "category", "sum_rub")
     pairs = daily.select("city", "category").distinct()
@@ -126,24 +130,30 @@ def spend_anomaly_days(spark: SparkSession, source_dir: str,
         "city", "category",
         F.explode(F.sequence(schemas.date_literal(start), schemas.date_literal(last_day)))
         .alias("report_date"))
+    whole = T.DecimalType(38, 0)
     sums = daily.select(F.col("report_date").alias("_d"), F.col("city").alias("_c"),
-                        F.col("category").alias("_g"), F.col("sum_rub").cast("double").alias("_x"))
+                        F.col("category").alias("_g"), (F.col("sum_rub") * 100).cast(whole).alias("_k"))
     dense = calendar.join(sums, (F.col("report_date") == F.col("_d"))
                           & F.col("city").eqNullSafe(F.col("_c"))
                           & F.col("category").eqNullSafe(F.col("_g")), "left") \
-        .select("city", "category", "report_date", F.coalesce("_x", F.lit(0.0)).alias("x"))
+        .select("city", "category", "report_date",
+                F.coalesce("_k", F.lit(0).cast(whole)).alias("k"))
     w = Window.partitionBy("city", "category").orderBy("report_date").rowsBetween(-lookback, -1)
-    scored = dense.select(
-        "city", "category", "report_date", "x",
-        F.avg("x").over(w).alias("baseline_mean"),
-        F.stddev_samp("x").over(w).alias("baseline_std"),
+    moments = dense.select(
+        "city", "category", "report_date", "k",
+        F.sum("k").over(w).alias("s1"),
+        F.sum((F.col("k") * F.col("k")).cast(whole)).over(w).alias("s2"),
         F.count(F.lit(1)).over(w).alias("_n"))
-    z = (F.col("x") - F.col("baseline_mean")) / F.col("baseline_std")
-    return scored.where((F.col("report_date") >= schemas.date_literal(first_day))
-                        & (F.col("_n") == lookback) & (F.col("baseline_std") > 0)) \
-        .select("city", "category", "report_date", F.col("x").alias("sum_rub"),
-                "baseline_mean", "baseline_std", z.alias("z")) \
-        .where(F.abs(F.col("z")) >= threshold)
+    spread = (F.lit(lookback).cast(whole) * F.col("s2") - F.col("s1") * F.col("s1")).cast(whole)
+    mean = F.col("s1").cast("double") / F.lit(lookback * 100.0)
+    std = F.sqrt(spread.cast("double") / F.lit(lookback * (lookback - 1) * 10_000.0))
+    x = F.col("k").cast("double") / F.lit(100.0)
+    scored = moments.where((F.col("report_date") >= schemas.date_literal(first_day))
+                           & (F.col("_n") == lookback) & (spread > 0)) \
+        .select("city", "category", "report_date", x.alias("sum_rub"),
+                mean.alias("baseline_mean"), std.alias("baseline_std"))
+    z = (F.col("sum_rub") - F.col("baseline_mean")) / F.col("baseline_std")
+    return scored.withColumn("z", z).where(F.abs(F.col("z")) >= threshold)
 
 
 def suspected_double_charges(spark: SparkSession, source_dir: str, within_seconds: int = 60) -> DataFrame:
