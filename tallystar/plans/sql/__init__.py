@@ -4,8 +4,9 @@ Each ``<query>.sql`` file is a plain SELECT over the landed input tables
 registered as views under their own names.  Files whose first line is
 ``-- with: warehouse_facts`` build on the common table expressions of
 ``warehouse_facts.sql`` (dimensions and facts derived exactly as the Spark
-jobs do); ``parsed_messages.sql`` likewise parses the broker messages.  Money is averaged and divided in integer kopecks so the SQL
-rounds exactly like the jobs.
+jobs do); ``parsed_messages.sql`` likewise parses the broker messages.
+Money is averaged and divided in integer kopecks so the SQL rounds exactly
+like the jobs.
 """
 
 from __future__ import annotations
