@@ -50,8 +50,9 @@ class FileSystem:
         return True
 
     def write_text(self, uri: str, text: str) -> None:
+        """Create a small text file; fails if it already exists (write-once)."""
         path, fs = self._path(uri)
-        out = fs.create(path, True)
+        out = fs.create(path, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
 
@@ -235,7 +236,8 @@ class Warehouse:
         """
         schema = schema or self.schema_of(table)
         if version is None:
-            version = (self.current_version(table) or 0) + 1
+            written = self.latest_written(table)
+            version = max(self.current_version(table) or 0, written[0] if written else 0) + 1
         # A fresh folder per attempt: a retried or failed write never meets
         # an earlier attempt's files, and nothing is overwritten.
         folder = f"version-{version:06d}-{uuid.uuid4().hex[:8]}"
