@@ -115,3 +115,17 @@ def test_fact_stream_restart_picks_up_new_files_only(spark, small_dir):
     want = facts.load_fact_quarantine(spark, small_dir)
     assert 0 < first < want.count()
     assert rows_of(wh.read("fact_transactions"), drop=("loaded_at",)) == rows_of(want, drop=("loaded_at",))
+
+
+def test_replayed_fact_batch_inserts_nothing(spark, small_dir):
+    from tallystar.plans import facts
+    from tallystar.streaming.facts_stream import load_batch
+
+    wh = facts._warehouse_with_dimensions(spark, small_dir, "test-fact-replay")
+    batch = landed.staged_payments(spark, small_dir)
+    load_batch(wh, batch)
+    loaded = wh.read("fact_transactions").count()
+    quarantined = wh.read("fact_quarantine").count()
+    load_batch(wh, batch)
+    assert loaded > 0
+    assert (wh.read("fact_transactions").count(), wh.read("fact_quarantine").count()) == (loaded, quarantined)
