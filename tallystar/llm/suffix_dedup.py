@@ -249,7 +249,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     spark = docs.sparkSession
     found = _anchor_table(docs, length)
     recurring = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    around = found.join(recurring, "anchor", "left_semi").groupBy("anchor", "around").agg(
+    # As a computed value the anchor is dealt anew for the aggregation, after copies
+    # have been counted within each task; so an anchor that very many texts share
+    # can be split in the join and is small when its texts meet.
+    again = found.join(recurring, "anchor", "left_semi").withColumn("anchor", F.col("anchor").bitwiseXOR(F.lit(0)))
+    around = again.groupBy("anchor", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "size", "first", "count", "after")).alias("ref"))
     path = new_run_root(spark, "anchor-texts")
     around.write.parquet(path)
