@@ -248,10 +248,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     """For each text with repeated strings (`row`, `size`): `spans` of string starts, first and past the last."""
     spark = docs.sparkSession
     found = _anchor_table(docs, length)
-    recurring = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    # As a computed value the anchor is dealt anew for the aggregation, after copies
-    # have been counted within each task; so an anchor that very many texts share
-    # can be split in the join and is small when its texts meet.
+    # Spark splits a hot key only in a join of plain tables, so the recurring anchors
+    # are one.  As a computed value the anchor is dealt anew for the aggregation,
+    # after copies have been counted within each task.
+    path = new_run_root(spark, "recurring-anchors")
+    found.groupBy("anchor").count().where("count > 1").select("anchor").write.parquet(path)
+    recurring = spark.read.parquet(path)
     again = found.join(recurring, "anchor", "left_semi").withColumn("anchor", F.col("anchor").bitwiseXOR(F.lit(0)))
     around = again.groupBy("anchor", "around").agg(
         F.count("*").alias("copies"), F.min(F.struct("row", "size", "first", "count", "after")).alias("ref"))
