@@ -90,11 +90,3 @@ def percent(part, whole, to: T.DecimalType = T.DecimalType(5, 2)) -> Column:
     if isinstance(part, str) and isinstance(whole, str):
         return F.expr(_ratio_sql(f"(CAST(`{part}` AS DECIMAL(38,0)) * 100)", f"`{whole}`", 2, to))
     return round_ratio(_col(part).cast(_INT) * 100, whole, 2, to)
-
-
-def money_sum(c, to: T.DecimalType = T.DecimalType(38, 2), zero_if_none: bool = True) -> Column:
-    """Sum of a money column, NULLs ignored, 0 (not NULL) when nothing is summed."""
-    s = F.sum(_col(c))
-    if zero_if_none:
-        s = F.coalesce(s, F.lit(0))
-    return s.cast(to)

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallystar.storage import CheckFailed
 
@@ -38,13 +37,6 @@ def key_check(keys: Sequence[str]):
     return check
 
 
-def null_key_groups(df: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:
-    """Rows whose key has a NULL part, with their measure (groups are unique)."""
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    return df.where(any_null).select(*keys, measure)
-
 
 def comparison(spark: SparkSession, values: dict, schema: str) -> DataFrame:
     """A one-row report of already computed scalars plus ``ok`` (all equal)."""
@@ -55,12 +47,7 @@ def comparison(spark: SparkSession, values: dict, schema: str) -> DataFrame:
 
 def require(report: DataFrame, what: str) -> None:
     """Raise :class:`CheckFailed` when any report row has ``ok`` false."""
-    bad = report.where(~F.col("ok")).limit(20).collect()
-    if bad:
-        raise CheckFailed(f"{what} failed: " + "; ".join(str(r.asDict()) for r in bad))
-
-
-def scalar(df: DataFrame, expr, dtype: T.DataType | None = None):
-    """One aggregate value of a DataFrame."""
-    col = expr if dtype is None else expr.cast(dtype)
-    return df.agg(col.alias("v")).first()["v"]
+    bad = report.where(~F.col("ok"))
+    found = bad.count()
+    if found:
+        raise CheckFailed(f"{what}: {found} rows fail, such as {bad.first().asDict()}")

@@ -106,10 +106,6 @@ def derive_facts(spark: SparkSession, source_dir: str, run_ts: datetime = settin
     return FactBuild(facts, quarantine, dim_client, dim_merchant)
 
 
-def facts_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The facts of every staged payment (the quarantine load's written rows)."""
-    return derive_facts(spark, source_dir).facts
-
 
 # -- writers -----------------------------------------------------------------
 
@@ -137,10 +133,10 @@ def _write_split(wh: Warehouse, flagged: DataFrame, quarantine_orphans: bool) ->
     try:
         orphans = flagged.where(F.col("missing").isNotNull())
         if not quarantine_orphans:
-            found = orphans.select("tx_id", "client_id", "merchant_id", "missing").limit(20).collect()
+            found, report = wh.store_failures(
+                orphans.select("tx_id", "client_id", "merchant_id", "missing", F.lit(False).alias("ok")), "orphans")
             if found:
-                raise CheckFailed("orphaned foreign keys, nothing written: "
-                                  + "; ".join(str(r.asDict()) for r in found))
+                raise CheckFailed(f"{found} payments with orphaned keys, nothing loaded; see {report}")
             quarantined = 0
         else:
             fresh = insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id"])
@@ -184,10 +180,6 @@ def _warehouse_with_dimensions(spark: SparkSession, source_dir: str, label: str)
     return wh
 
 
-def _read_back(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Fact rows of ``wh`` whose tx_id is in ``rows`` (what a run appended)."""
-    return wh.read("fact_transactions").join(rows.select("tx_id"), "tx_id", "left_semi")
-
 
 def load_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict load into an empty fact table: all rows or, with any orphan, none.
@@ -253,9 +245,6 @@ def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("loaded_at") == schemas.ts_literal(settings.RERUN_TS))
 
 
-def fact_load_watermark(wh: Warehouse) -> int:
-    return wh.watermark("fact_transactions")
-
 
 # -- merging later versions ------------------------------------------------------
 

@@ -7,6 +7,8 @@ its own key check passes, so readers never see a mart that failed.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,12 @@ from tallystar.storage import Warehouse
 CHECKS_SCHEMA = "check_name string, ok boolean, detail string"
 
 
-def run_hourly(wh: Warehouse, source_dir: str) -> list[tuple[str, bool, str]]:
-    """Stage, load dimensions and facts, refresh both marts, export; return verdicts."""
+def run_hourly(wh: Warehouse, source_dir: str, as_of: date = settings.AS_OF,
+               run_ts: datetime = settings.RUN_TS) -> list[tuple[str, bool, str]]:
+    """Stage, load dimensions and facts, refresh both marts, export; return verdicts.
+
+    A scheduler passes the current date and time as ``as_of`` and ``run_ts``.
+    """
     spark = wh.spark
     stage_files(wh, [landed.input_path(source_dir, "transactions_raw")])
     load_client_dimension(wh, landed.client_export(spark, source_dir))
@@ -36,13 +42,12 @@ def run_hourly(wh: Warehouse, source_dir: str) -> list[tuple[str, bool, str]]:
 
     orphans = orphan_report(earliest_staged(staged), dim_client, dim_merchant)
     orphan_count = orphans.count()
-    load_facts(wh, staged, dim_client, dim_merchant, settings.RUN_TS)
+    load_facts(wh, staged, dim_client, dim_merchant, run_ts)
     facts = wh.read("fact_transactions")
 
-    daily = refresh_daily_window(wh, facts, dim_client, dim_merchant, settings.AS_OF,
-                                 settings.RUN_TS, strict=False)
-    clients = refresh_client_stats(wh, facts, dim_client, settings.RUN_TS, strict=False)
-    export_increment(wh, facts, dim_client, dim_merchant, settings.RUN_TS)
+    daily = refresh_daily_window(wh, facts, dim_client, dim_merchant, as_of, run_ts, strict=False)
+    clients = refresh_client_stats(wh, facts, dim_client, run_ts, strict=False)
+    export_increment(wh, facts, dim_client, dim_merchant, run_ts)
 
     daily_rows = wh.read_path(daily.path, schemas.DAILY_CITY_CATEGORY)
     client_rows = wh.read_path(clients.path, schemas.CLIENT_STATS)
@@ -94,7 +99,7 @@ def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     for o in outcomes:
         visible = wh.read_published(o.table).count()
         rows.append((o.table, o.version, o.published, o.rows, visible,
-                     "; ".join(str(f) for f in o.failures[:3])))
+                     f"{o.failures} rows fail the key check" if o.failures else ""))
     return spark.createDataFrame(
         rows, "mart string, version int, published boolean, written_rows bigint, "
               "visible_rows bigint, failures string")

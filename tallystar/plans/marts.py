@@ -105,6 +105,8 @@ def refresh_daily_window(wh: Warehouse, facts: DataFrame, dim_client: DataFrame,
     previous version stays current if anything fails.
     """
     since = None if days is None else window_start(as_of, days)
+    if since is not None and previous is None:
+        since = min(since, _held_back_since(wh, days) or since)
     fresh = daily_rows(facts, dim_client, dim_merchant, run_ts, since)
     if since is None:
         new_version = fresh
@@ -116,6 +118,22 @@ def refresh_daily_window(wh: Warehouse, facts: DataFrame, dim_client: DataFrame,
                       strict=strict, version=version)
 
 
+def _held_back_since(wh: Warehouse, days: int) -> date | None:
+    """The first date to refresh again after versions that were not published, if there are any.
+
+    Those versions' dates are missing from the published mart, or are there as
+    of an earlier run.
+    """
+    written = wh.latest_written("daily_city_category")
+    current = wh.current_version("daily_city_category")
+    if written is None or written[0] == current:
+        return None
+    if current is None:
+        return latest_daily_rows(wh).agg(F.min("report_date")).first()[0]
+    last = wh.read_published("daily_city_category").agg(F.max("report_date")).first()[0]
+    return None if last is None else window_start(last, days)
+
+
 def latest_daily_rows(wh: Warehouse) -> DataFrame | None:
     """Rows of the newest written daily-mart version, published or held back."""
     written = wh.latest_written("daily_city_category")
@@ -259,6 +277,17 @@ def backfill_versions(facts: DataFrame, dim_client: DataFrame, dim_merchant: Dat
     return finish_daily(versions, updated, keep=("run",))
 
 
+def _last_backfilled(wh: Warehouse, first_day: date, last_day: date) -> date | None:
+    """The last day of a period for which a backfill has written a version."""
+    table = "daily_city_category"
+    days = []
+    for name in wh.fs.list_names(f"{wh.path(table)}/_written"):
+        folder = wh.fs.read_text(f"{wh.path(table)}/_written/{name}") or ""
+        if "run=" in folder:
+            days.append(date.fromisoformat(folder.partition("run=")[2].strip()))
+    return max((day for day in days if first_day <= day <= last_day), default=None)
+
+
 def backfill_daily(wh: Warehouse, facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
                    first_day: date, last_day: date, days: int = settings.WINDOW_DAYS,
                    run_hour: int = 6) -> int:
@@ -272,10 +301,11 @@ def backfill_daily(wh: Warehouse, facts: DataFrame, dim_client: DataFrame, dim_m
     of the last run written.
     """
     table = "daily_city_category"
-    done = wh.latest_written(table)
-    resume_from = first_day + timedelta(days=done[0]) if done else first_day
+    version = max(wh.current_version(table) or 0, (wh.latest_written(table) or (0,))[0])
+    done = _last_backfilled(wh, first_day, last_day)
+    resume_from = done + timedelta(days=1) if done else first_day
     if resume_from > last_day:
-        return done[0]
+        return version
     versions = backfill_versions(facts, dim_client, dim_merchant, first_day, last_day, days,
                                  run_hour).where(F.col("run") >= schemas.date_literal(resume_from))
     batch = f"backfill-{uuid.uuid4().hex[:8]}"
@@ -288,7 +318,7 @@ def backfill_daily(wh: Warehouse, facts: DataFrame, dim_client: DataFrame, dim_m
         .select("run").distinct().collect()}
     duplicate_runs = {r["run"] for r in written.groupBy("run", *DAILY_KEY).count()
                       .where(F.col("count") > 1).select("run").distinct().collect()}
-    index = (resume_from - first_day).days
+    index = version
     day = resume_from
     while day <= last_day:
         index += 1
@@ -303,16 +333,12 @@ def backfill_daily(wh: Warehouse, facts: DataFrame, dim_client: DataFrame, dim_m
 def backfill_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily windowed refreshes for every day of the period, from an empty mart.
 
-    Returns the mart after the last run; a second call resumes and finds
-    nothing left to do.
+    Returns the mart after the last run.
     """
     build = derive_facts(spark, source_dir, keep_staged_at=True)
     wh = Warehouse(spark, new_run_root(spark, "daily-backfill"))
-    last = backfill_daily(wh, build.facts, build.dim_client, build.dim_merchant,
-                          settings.PERIOD_START, settings.AS_OF)
-    if backfill_daily(wh, build.facts, build.dim_client, build.dim_merchant,
-                      settings.PERIOD_START, settings.AS_OF) != last:
-        raise RuntimeError("a resumed backfill wrote runs again")
+    backfill_daily(wh, build.facts, build.dim_client, build.dim_merchant,
+                   settings.PERIOD_START, settings.AS_OF)
     return latest_daily_rows(wh)
 
 

@@ -60,12 +60,6 @@ def orphan_report(batch: DataFrame, dim_client: DataFrame, dim_merchant: DataFra
         .where(F.col("missing").isNotNull())
 
 
-def require_no_orphans(report: DataFrame) -> None:
-    found = report.limit(20).collect()
-    if found:
-        raise CheckFailed("orphaned keys: " + "; ".join(str(r.asDict()) for r in found))
-
-
 # -- query jobs ----------------------------------------------------------------
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:

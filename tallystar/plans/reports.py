@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tallystar import schemas
 from tallystar.functions.calendar import iso_weekday, micros_between, month_key
 from tallystar.functions.money import percent
+from tallystar.operators.ids import global_positions
 from tallystar.plans import settings
 from tallystar.plans.facts import derive_facts
 from tallystar.plans.marts import daily_full_rows, is_declined, is_success
@@ -194,43 +195,31 @@ def approx_distinct_clients_daily(spark: SparkSession, source_dir: str,
         F.approx_count_distinct("client_id", rsd=relative_sd).cast("bigint").alias("approx_clients"))
 
 
-def approx_amount_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000,
-                            small_group: int = 200) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of successful rouble amounts per category.
 
-    Large categories use ``percentile_approx`` (a mergeable quantile summary
-    per group; rank error under one place plus n / accuracy).  Categories with
-    fewer than ``small_group`` amounts, where that error could exceed 1% of
-    n, take the value at the nearest rank exactly; their windows hold fewer
-    than ``small_group`` rows each.  Every answer is an observed value.
+    Amounts are numbered in one distributed sort by category and amount; a
+    category's answers are the amounts at the nearest ranks, so a large
+    category is spread over tasks and every answer is an observed value.
     """
     build = derive_facts(spark, source_dir)
     rows = build.facts.where(is_success() & F.col("amount_rub").isNotNull()) \
-        .select("merchant_id", "amount_rub") \
+        .select("tx_id", "merchant_id", "amount_rub") \
         .join(build.dim_merchant.select("merchant_id", "category"), "merchant_id") \
-        .select("category", "amount_rub")
-    counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
-    sized = rows.join(counts.withColumnRenamed("category", "_cat"),
-                      F.col("category").eqNullSafe(F.col("_cat"))).drop("_cat")
-    levels = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
-
-    q = F.percentile_approx("amount_rub", [lv for _, lv in levels], accuracy)
-    large = sized.where(F.col("n") >= small_group).groupBy("category") \
-        .agg(F.first("n").alias("n"), q.alias("_q")) \
-        .select("category", "n", *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(levels)])
-
-    w = Window.partitionBy("category").orderBy("amount_rub")
-    ranked = sized.where(F.col("n") < small_group).withColumn("_r", F.row_number().over(w))
-
-    def nearest(level: float):
+        .select("category", "amount_rub", "tx_id")
+    placed = global_positions(rows, [F.asc_nulls_first("category"), "amount_rub", "tx_id"])
+    groups = placed.groupBy(F.col("category").alias("_cat")) \
+        .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n"))
+    ranked = placed.join(groups, F.col("category").eqNullSafe(F.col("_cat"))) \
+        .withColumn("_rank", F.col("_pos") - F.col("_first") + 1)
+
+    def nearest(level: float, name: str):
         target = F.greatest(F.lit(1), F.least(F.col("n"), F.floor(F.col("n") * level + 0.5)))
-        return F.max(F.when(F.col("_r") == target, F.col("amount_rub")))
+        return F.max(F.when(F.col("_rank") == target, F.col("amount_rub"))).cast(schemas.MONEY_14).alias(name)
+
+    return ranked.groupBy("category").agg(F.first("n").cast("bigint").alias("n"), nearest(0.5, "p50"),
+                                          nearest(0.9, "p90"), nearest(0.99, "p99"))
 
-    small = ranked.groupBy("category").agg(F.first("n").alias("n"),
-                                           *[nearest(lv).alias(name) for name, lv in levels])
-    both = large.unionByName(small)
-    return both.select("category", F.col("n").cast("bigint"),
-                       *[F.col(name).cast(schemas.MONEY_14).alias(name) for name, _ in levels])
 
 
 def approx_heavy_merchants(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reproducible synthetic payments, clients and merchants at any scale.
+"""Reproducible synthetic payments at any scale.
 
 Rows come from ``spark.range`` and every random draw is a hash of (seed,
 column, row id), so the same arguments give the same rows whatever the
@@ -8,7 +8,7 @@ partitioning, and generation runs on the executors with no driver loop.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +16,9 @@ from pyspark.sql import types as T
 
 from tallystar import schemas
 
-# Label values of the synthetic dimensions, in the order they are drawn from.
-CITIES = ("Москва", "Санкт-Петербург", "Казань", "Новосибирск", "Екатеринбург")
-SEGMENTS = ("mass", "premium", "vip")
-CATEGORIES = ("Продукты", "Кафе", "Транспорт", "Электроника", "Одежда", "Аптеки")
 # Payment mix: currency (RUB 60%, USD 20%, EUR 20%) and status (3% declined).
 CURRENCY_WEIGHTS = (("RUB", 0.6), ("USD", 0.2), ("EUR", 0.2))
 DECLINE_PROBABILITY = 0.03
-CLIENT_NAME_PREFIX = "Клиент "
-MERCHANT_NAME_PREFIX = "Магазин "
 
 _SCALE = float(2 ** 53)
 
@@ -60,29 +54,6 @@ def id_series(spark: SparkSession, first: int, last: int) -> DataFrame:
     return spark.range(first, last + 1)
 
 
-def gen_clients(spark: SparkSession, n: int = 10_000, seed: int = 1) -> DataFrame:
-    """Client export rows: name, one of five cities, segment, registration date."""
-    ids = id_series(spark, 1, n)
-    rid = F.col("id")
-    days = F.rint(uniform(seed, "registered_at", rid) * 1800).cast("int")
-    return ids.select(
-        rid.alias("client_id"),
-        F.concat(F.lit(CLIENT_NAME_PREFIX), rid.cast("string")).alias("full_name"),
-        pick(CITIES, uniform_int(seed, "city", rid, 1, len(CITIES))).alias("city"),
-        pick(SEGMENTS, uniform_int(seed, "segment", rid, 1, len(SEGMENTS))).alias("segment"),
-        F.date_add(schemas.date_literal(date(2020, 1, 1)), days).alias("registered_at"),
-        F.lit("2026-07-31 03:00:00").cast(T.TimestampNTZType()).alias("exported_at"),
-    )
-
-
-def gen_merchants(spark: SparkSession, n: int = 500, seed: int = 1) -> DataFrame:
-    """Merchant directory rows: name and one of six categories."""
-    rid = F.col("id")
-    return id_series(spark, 1, n).select(
-        rid.alias("merchant_id"),
-        F.concat(F.lit(MERCHANT_NAME_PREFIX), rid.cast("string")).alias("merchant_name"),
-        pick(CATEGORIES, uniform_int(seed, "category", rid, 1, len(CATEGORIES))).alias("category"),
-    )
 
 
 def gen_transactions(spark: SparkSession, n: int, run_ts: datetime, first_id: int = 1,

@@ -20,6 +20,10 @@ from pyspark.sql import types as T
 from tallystar import schemas
 
 
+# Where streams append to a table that keeps each load in its own folder.
+STREAM_LOAD = "load=stream"
+
+
 class FileSystem:
     """Minimal access to the cluster file system through Spark's Hadoop client."""
 
@@ -41,20 +45,26 @@ class FileSystem:
             return []
         return sorted(str(s.getPath().getName()) for s in fs.listStatus(path))
 
-    def touch(self, uri: str) -> bool:
-        """Create an empty file; False when it already exists (atomic create)."""
+    def data_files(self, uri: str) -> list[str]:
+        """The data files of a dataset: the path itself, or the files directly in its folder."""
         path, fs = self._path(uri)
-        if fs.exists(path):
-            return False
-        fs.create(path, False).close()
-        return True
+        found = (str(s.getPath()) for s in fs.listStatus(path) if s.isFile())
+        return sorted(f for f in found if f.rsplit("/", 1)[-1][0] not in "_.")
 
     def write_text(self, uri: str, text: str) -> None:
-        """Create a small text file; fails if it already exists (write-once)."""
+        """Create a small text file; fails if it already exists (write-once).
+
+        The text is written under another name first, so readers see all of
+        it or no file.
+        """
         path, fs = self._path(uri)
-        out = fs.create(path, False)
+        draft, _ = self._path(f"{uri.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
+        if fs.exists(path) or not fs.rename(draft, path):
+            fs.delete(draft, False)
+            raise FileExistsError(uri)
 
     def read_text(self, uri: str) -> str | None:
         path, fs = self._path(uri)
@@ -86,7 +96,8 @@ class Published:
     path: str
     rows: int
     published: bool = True
-    failures: tuple = ()
+    failures: int = 0
+    report: str | None = None
 
 
 class Warehouse:
@@ -118,11 +129,21 @@ class Warehouse:
     def has_data(self, table: str) -> bool:
         """True once any write to the table has committed."""
         path = self.path(table)
-        if self.fs.exists(f"{path}/_SUCCESS"):
+        if self.fs.exists(f"{path}/_SUCCESS") or self.loads(table):
             return True
         return any(self.fs.exists(f"{path}/{n}/_SUCCESS")
                    for n in self.fs.list_names(path) if "=" in n)
 
+    def loads(self, table: str) -> list[str]:
+        """Folders of committed loads, for a table that keeps each load in its own.
+
+        A load of files is committed by the list of its files, a stream's folder
+        by its first completed write.
+        """
+        path = self.path(table)
+        return [f"{path}/{name}" for name in self.fs.list_names(path) if name.startswith("load=")
+                and self.fs.exists(f"{path}/{name}/" + ("_SUCCESS" if name == STREAM_LOAD else "_files"))]
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """An append table, or an empty frame of its schema if never written."""
         schema = schema or self.schema_of(table)
@@ -133,7 +154,8 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        df = reader.parquet(self.path(table))
+        loads = self.loads(table)
+        df = reader.option("basePath", self.path(table)).parquet(*(loads or [self.path(table)]))
         return df.select(*(schema.fieldNames() if schema is not None else df.columns))
 
     def watermark(self, table: str, key: str = "tx_id") -> int:
@@ -163,7 +185,8 @@ class Warehouse:
         return int(value or 0)
 
     def append(self, table: str, df: DataFrame, partition_by: Sequence[str] = (),
-               prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
+               prepare: Callable[[DataFrame], DataFrame] | None = None,
+               folder: str | None = None) -> int:
         """Append ``df`` and return the number of rows written.
 
         The count is observed during the write itself (after any shuffle in
@@ -176,9 +199,15 @@ class Warehouse:
         writer = observed.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
+        writer.parquet(self.path(table) + (f"/{folder}" if folder else ""))
         return int(obs.get["rows"])
 
+    def store_failures(self, report: DataFrame, what: str) -> tuple[int, str]:
+        """Write all rows of a report that are not ok; return their number and where they are."""
+        path = f"{self.root}/reports/{what}-{uuid.uuid4().hex[:12]}"
+        report.where(~F.col("ok")).write.parquet(path)
+        return self.spark.read.parquet(path).count(), path
+
     # -- published versions -------------------------------------------------
     def _versions_dir(self, table: str) -> str:
         return f"{self.path(table)}/_published"
@@ -248,15 +277,12 @@ class Warehouse:
         rows = int(obs.get["rows"])
         self.fs.write_text(f"{self._written_dir(table)}/{version:06d}", folder)
         written = self.spark.read.schema(schema).parquet(target)
-        failures = []
         for check in checks:
-            report = check(written)
-            failures.extend(r.asDict() for r in report.where(~F.col("ok")).limit(20).collect())
-        if failures:
-            if strict:
-                raise CheckFailed(f"{table} version {version} not published: "
-                                  + "; ".join(str(f) for f in failures))
-            return Published(table, version, target, rows, False, tuple(failures))
+            failures, report = self.store_failures(check(written), table)
+            if failures:
+                if strict:
+                    raise CheckFailed(f"{table} version {version} not published: {failures} rows fail, see {report}")
+                return Published(table, version, target, rows, False, failures, report)
         marker = f"{self._versions_dir(table)}/{version:06d}"
         if self.fs.exists(marker):
             raise CheckFailed(f"{table} version {version} was already published")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tallystar.plans import facts, hourly, layout, marts, serving
+from tallystar.plans import facts, hourly, layout, marts, serving, settings
 from tallystar.plans.sql import reference_sql
-from tallystar.streaming import aggregates, facts_stream
+from tallystar.streaming import aggregates, facts_stream, messages
 
 from tests.fixtures import write_inputs
 from tests.reference import duck, rows_of, sql_rows
@@ -20,17 +20,12 @@ def test_streamed_fact_load_equals_batch_load(spark, small_dir):
 
 def test_streamed_daily_mart_equals_batch_mart_of_streamed_rows(spark, small_dir):
     streamed = aggregates.stream_daily_city_category(spark, small_dir)
-    # the same mart as one batch query over the staged topic (all but updated_at)
-    daily = reference_sql("daily_city_category_full")
-    body = daily[daily.index("groups AS ("):]
-    sql = reference_sql("stream_enriched_payments")
-    ctes = sql[:sql.rindex("SELECT s.tx_id")].rstrip()
-    facts = ("stream_facts AS (SELECT tx_id, client_id, merchant_id, CAST(tx_ts AS DATE) AS tx_date, "
-             "status, CAST(amount * CASE WHEN currency = 'USD' THEN 90 WHEN currency = 'EUR' THEN 100 "
-             "ELSE 1 END AS DECIMAL(14, 2)) AS amount_rub FROM stream_staged)")
-    query = f"{ctes},\n{facts},\n" + body.replace("FROM facts f", "FROM stream_facts f")
+    staged = messages.stream_messages_to_staging(spark, small_dir)
+    build = facts.derive_facts(spark, small_dir)
+    batch = marts.daily_rows(facts.as_fact_rows(staged, settings.RUN_TS), build.dim_client, build.dim_merchant,
+                             settings.RUN_TS)
     got = rows_of(streamed, drop=("updated_at",))
-    assert got[1] and got == sql_rows(duck(small_dir), query, drop=("updated_at",))
+    assert got[1] and got == rows_of(batch, drop=("updated_at",))
 
 
 def test_client_totals_final_state_does_not_depend_on_batches(spark, small_dir):
