@@ -46,20 +46,14 @@ def load_merchant_dimension(wh: Warehouse, directory: DataFrame) -> int:
 
 
 def load_dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the client dimension into an empty warehouse, rerun it, return it."""
+    """Load the client dimension into an empty warehouse and return it."""
     wh = Warehouse(spark, new_run_root(spark, "dim-client"))
-    export = landed.client_export(spark, source_dir)
-    load_client_dimension(wh, export)
-    if load_client_dimension(wh, export) != 0:
-        raise RuntimeError("a rerun of the client load added rows")
+    load_client_dimension(wh, landed.client_export(spark, source_dir))
     return wh.read("dim_client")
 
 
 def load_dim_merchant(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the merchant dimension into an empty warehouse, rerun it, return it."""
+    """Load the merchant dimension into an empty warehouse and return it."""
     wh = Warehouse(spark, new_run_root(spark, "dim-merchant"))
-    directory = landed.merchant_export(spark, source_dir)
-    load_merchant_dimension(wh, directory)
-    if load_merchant_dimension(wh, directory) != 0:
-        raise RuntimeError("a rerun of the merchant load added rows")
+    load_merchant_dimension(wh, landed.merchant_export(spark, source_dir))
     return wh.read("dim_merchant")

@@ -21,7 +21,7 @@ from tallystar.functions.money import DEFAULT_RATES, to_roubles
 from tallystar.operators.dedup import first_per_key
 from tallystar.operators.keyed import above_watermark, insert_if_absent
 from tallystar.plans import settings
-from tallystar.plans.dimensions import client_dimension_rows, merchant_dimension_rows
+from tallystar.plans.dimensions import load_client_dimension, load_merchant_dimension
 from tallystar.session import new_run_root
 from tallystar.sources import landed
 from tallystar.storage import CheckFailed, Warehouse
@@ -55,16 +55,20 @@ def as_fact_rows(batch: DataFrame, run_ts, rates=DEFAULT_RATES, keep=()) -> Data
     )
 
 
-def flag_orphans(batch: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame) -> DataFrame:
+def flag_orphans(batch: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
+                 client_cols=(), merchant_cols=()) -> DataFrame:
     """Add ``missing``: 'client', 'merchant', 'both' or NULL for a clean row.
 
+    ``client_cols`` and ``merchant_cols`` name dimension attributes to add in
+    the same joins.
+
     No join hints: Spark broadcasts a dimension only when its size check
     (the planner's estimate, then adaptive execution's measured shuffle
     size) puts it under the broadcast threshold, and otherwise shuffles,
     splitting a hot client's partition when it is skewed.
     """
-    clients = dim_client.select("client_id", F.lit(True).alias("_client_known"))
-    merchants = dim_merchant.select("merchant_id", F.lit(True).alias("_merchant_known"))
+    clients = dim_client.select("client_id", *client_cols, F.lit(True).alias("_client_known"))
+    merchants = dim_merchant.select("merchant_id", *merchant_cols, F.lit(True).alias("_merchant_known"))
     joined = batch.join(clients, "client_id", "left").join(merchants, "merchant_id", "left")
     no_client = F.col("client_id").isNotNull() & F.col("_client_known").isNull()
     no_merchant = F.col("merchant_id").isNotNull() & F.col("_merchant_known").isNull()
@@ -72,38 +76,61 @@ def flag_orphans(batch: DataFrame, dim_client: DataFrame, dim_merchant: DataFram
                .when(no_client, F.lit("client"))
                .when(no_merchant, F.lit("merchant")))
     return joined.withColumn("missing", missing).drop("_client_known", "_merchant_known") \
-        .select(*batch.columns, "missing")
+        .select(*batch.columns, *client_cols, *merchant_cols, "missing")
 
 
 @dataclass
 class FactBuild:
-    """Facts derived in one plan, with the dimensions they were checked against."""
+    """Facts with the dimensions they were checked against.
+
+    ``enriched`` holds the facts that match both dimensions, with the client's
+    city and segment and the merchant's category.
+    """
 
     facts: DataFrame
-    quarantine: DataFrame
+    enriched: DataFrame
     dim_client: DataFrame
     dim_merchant: DataFrame
 
 
+def enrich(facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
+           client_cols=("city",), merchant_cols=("category",)) -> DataFrame:
+    """Inner-join facts to both dimensions (NULL or unknown keys drop out)."""
+    clients = dim_client.select("client_id", *client_cols)
+    merchants = dim_merchant.select("merchant_id", *merchant_cols)
+    return facts.join(clients, "client_id").join(merchants, "merchant_id")
+
+
+def tables_of(spark: SparkSession, source: str | Warehouse) -> FactBuild:
+    """The stored tables of a warehouse or, for a landing folder, what a load from it would store."""
+    if not isinstance(source, Warehouse):
+        return derive_facts(spark, source)
+    facts, dim_client, dim_merchant = (source.read(t) for t in ("fact_transactions", "dim_client", "dim_merchant"))
+    return FactBuild(facts, enrich(facts, dim_client, dim_merchant, ("city", "segment")), dim_client, dim_merchant)
+
+
 def derive_facts(spark: SparkSession, source_dir: str, run_ts: datetime = settings.RUN_TS,
                  staged_before: datetime | None = None, keep_staged_at: bool = False) -> FactBuild:
     """The facts a quarantine load into an empty table would write, as a plan.
 
     ``staged_before`` limits the staged rows to those loaded before a time,
     which is what an earlier hourly run had seen; ``keep_staged_at`` adds
-    when each payment was first staged.
+    when each payment was first staged.  The dimensions are stored first: a
+    join to a stored table can be split where one client holds many payments,
+    and one join per dimension both checks its key and adds its attributes.
     """
     staged = landed.staged_payments(spark, source_dir)
     if staged_before is not None:
         staged = staged.where(F.col("loaded_at") < schemas.ts_literal(staged_before))
-    dim_client = client_dimension_rows(landed.client_export(spark, source_dir))
-    dim_merchant = merchant_dimension_rows(landed.merchant_export(spark, source_dir))
+    wh = _warehouse_with_dimensions(spark, source_dir, "dimensions")
+    dim_client, dim_merchant = wh.read("dim_client"), wh.read("dim_merchant")
     first = earliest_staged(staged).withColumn("staged_at", F.col("loaded_at"))
     keep = ("staged_at",) if keep_staged_at else ()
-    flagged = flag_orphans(as_fact_rows(first, run_ts, keep=keep), dim_client, dim_merchant)
-    facts = flagged.where(F.col("missing").isNull()).drop("missing")
-    quarantine = flagged.where(F.col("missing").isNotNull())
-    return FactBuild(facts, quarantine, dim_client, dim_merchant)
+    rows = as_fact_rows(first, run_ts, keep=keep)
+    known = flag_orphans(rows, dim_client, dim_merchant, ("city", "segment"), ("category",)) \
+        .where(F.col("missing").isNull()).drop("missing")
+    enriched = known.where(F.col("client_id").isNotNull() & F.col("merchant_id").isNotNull())
+    return FactBuild(known.select(*rows.columns), enriched, dim_client, dim_merchant)
 
 
 
@@ -172,8 +199,6 @@ def load_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_merc
 
 
 def _warehouse_with_dimensions(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
-    from tallystar.plans.dimensions import load_client_dimension, load_merchant_dimension
-
     wh = Warehouse(spark, new_run_root(spark, label))
     load_client_dimension(wh, landed.client_export(spark, source_dir))
     load_merchant_dimension(wh, landed.merchant_export(spark, source_dir))
@@ -199,17 +224,11 @@ def load_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_fact_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine load of all staged payments into an empty fact table.
-
-    Runs twice to show that a rerun adds nothing and returns the fact table.
-    """
+    """Quarantine load of all staged payments into an empty fact table."""
     wh = _warehouse_with_dimensions(spark, source_dir, "load-fact-q")
     staged = landed.staged_payments(spark, source_dir)
     dims = wh.read("dim_client"), wh.read("dim_merchant")
     load_facts(wh, staged, *dims, settings.RUN_TS)
-    again = load_facts(wh, staged, *dims, settings.RUN_TS)
-    if again.appended != 0:
-        raise RuntimeError("a rerun of the fact load appended rows")
     return wh.read("fact_transactions")
 
 
@@ -233,14 +252,11 @@ def load_fact_increment(spark: SparkSession, source_dir: str) -> DataFrame:
 def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """After two watermark runs, insert every staged id still missing.
 
-    Ignores the watermark, so late low ids land; a rerun inserts nothing.
+    Ignores the watermark, so late low ids land.
     Returns the rows this run inserted.
     """
     wh, staged, dims, _ = _two_watermark_runs(spark, source_dir, "catch-up")
     load_facts(wh, staged, *dims, settings.RERUN_TS, use_watermark=False)
-    rerun = load_facts(wh, staged, *dims, settings.RERUN_TS, use_watermark=False)
-    if rerun.appended != 0:
-        raise RuntimeError("a rerun of the catch-up load inserted rows")
     return wh.read("fact_transactions").where(
         F.col("loaded_at") == schemas.ts_literal(settings.RERUN_TS))
 
@@ -251,64 +267,47 @@ def catch_up_load(spark: SparkSession, source_dir: str) -> DataFrame:
 SOURCE_COLUMNS = ("client_id", "merchant_id", "tx_ts", "amount", "currency", "status")
 
 
-def merge_latest(facts: DataFrame, latest: DataFrame) -> DataFrame:
-    """The fact table after upserting each payment's latest staged version.
-
-    ``latest`` holds one fact row per tx_id from its latest staged row, with
-    ``missing`` from :func:`flag_orphans`.  A payment whose latest row
-    differs from its fact takes that row (date and roubles recomputed,
-    ``loaded_at`` = the merge's run time); an unchanged payment keeps its
-    fact; a new clean payment is inserted; a latest row with an orphaned key
-    leaves the payment as it was (or out).
-    """
-    cols = [f.name for f in schemas.FACT_TRANSACTIONS.fields]
-    current = facts.select(*[F.col(c).alias(f"_cur_{c}") for c in cols])
-    joined = latest.join(current, F.col("tx_id") == F.col("_cur_tx_id"), "full")
-    same = F.lit(True)
-    for c in SOURCE_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
-    has_fact = F.col("_cur_tx_id").isNotNull()
-    clean_latest = F.col("tx_id").isNotNull() & F.col("missing").isNull()
-    take_latest = clean_latest & ~(has_fact & same)
-    merged = joined.where(take_latest | has_fact).select(*[
-        F.when(take_latest, F.col(c)).otherwise(F.col(f"_cur_{c}")).alias(c) for c in cols])
-    return schemas.conform(merged, schemas.FACT_TRANSACTIONS)
-
-
 def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
-                     dim_merchant: DataFrame, run_ts: datetime):
-    """Upsert the staged versions and publish the result as the next fact version.
-
-    Parquet files are immutable, so the merged table is written copy-on-write
-    as a new version; readers switch to it atomically.  Latest versions with
-    an orphaned key go to the quarantine (once per tx_id and run time).
+                     dim_merchant: DataFrame, run_ts: datetime) -> list[str]:
+    """Give each staged payment in the fact table its latest staged version.
+
+    A payment whose latest row differs from its fact takes that row (date and
+    roubles recomputed, ``loaded_at`` = the merge's run time); an unchanged
+    payment keeps its fact; a new clean payment is inserted; a latest row with an
+    orphaned key goes to the quarantine and leaves the payment as it was (or out).
+    Only the dates that lose or change a fact are rewritten.  Returns those dates,
+    so that marts can be refreshed from the first of them on.
     """
-    from tallystar.operators.checks import key_check
-
-    current = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS) \
-        if wh.current_version("fact_transactions_merged") is not None else wh.read("fact_transactions")
-    latest = flag_orphans(as_fact_rows(latest_staged(staged), run_ts), dim_client, dim_merchant) \
+    latest = flag_orphans(as_fact_rows(latest_staged(staged.where(F.col("tx_id").isNotNull())), run_ts),
+                          dim_client, dim_merchant).persist(StorageLevel.MEMORY_AND_DISK)
+    current = wh.read("fact_transactions").select(
+        "tx_id", F.coalesce(F.col("tx_date").cast("string"), F.lit("null")).alias("_old_date"),
+        F.struct(*SOURCE_COLUMNS).alias("_old"))
+    changed = latest.where(F.col("missing").isNull()).drop("missing").join(current, "tx_id", "left") \
+        .where(F.col("_old_date").isNull() | ~F.struct(*SOURCE_COLUMNS).eqNullSafe(F.col("_old"))).drop("_old") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
         orphans = latest.where(F.col("missing").isNotNull())
         wh.append("fact_quarantine",
                   insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id", "loaded_at"]))
-        return wh.publish("fact_transactions_merged", merge_latest(current, latest),
-                          checks=[key_check(("tx_id",))], schema=schemas.FACT_TRANSACTIONS)
+        if changed.isEmpty():
+            return []
+        # At most one value for each day of the calendar.
+        dates = [r[0] for r in changed.select("_old_date").where(F.col("_old_date").isNotNull()).distinct().collect()]
+        kept = wh.read_partitions("fact_transactions", dates).join(changed.select("tx_id"), "tx_id", "left_anti")
+        merged = schemas.conform(kept.unionByName(changed.drop("_old_date")), schemas.FACT_TRANSACTIONS)
+        wh.replace_partitions("fact_transactions", merged, dates, by_date_ranges)
+        return sorted(dates)
     finally:
+        changed.unpersist()
         latest.unpersist()
 
 
 def merge_status_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Quarantine load, then a merge of every staged version; merging again changes nothing."""
+    """Quarantine load, then a merge of every staged version into the fact table."""
     wh = _warehouse_with_dimensions(spark, source_dir, "merge-updates")
     staged = landed.staged_payments(spark, source_dir)
     dims = wh.read("dim_client"), wh.read("dim_merchant")
     load_facts(wh, staged, *dims, settings.RUN_TS)
     merge_into_facts(wh, staged, *dims, settings.RERUN_TS)
-    first = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS)
-    merge_into_facts(wh, staged, *dims, settings.RERUN_TS)
-    second = wh.read_published("fact_transactions_merged", schemas.FACT_TRANSACTIONS)
-    if second.exceptAll(first).take(1):
-        raise RuntimeError("merging the same staged rows again changed the fact table")
-    return second
+    return wh.read("fact_transactions")

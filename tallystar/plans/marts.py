@@ -19,7 +19,7 @@ from tallystar import schemas
 from tallystar.functions.money import exact_mean, percent
 from tallystar.operators.checks import key_check
 from tallystar.plans import settings
-from tallystar.plans.facts import derive_facts
+from tallystar.plans.facts import derive_facts, enrich, tables_of
 from tallystar.session import new_run_root
 from tallystar.storage import Published, Warehouse
 
@@ -63,22 +63,18 @@ def finish_daily(groups: DataFrame, run_ts: datetime | Column, keep=()) -> DataF
     )
 
 
-def enrich(facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
-           client_cols=("city",), merchant_cols=("category",)) -> DataFrame:
-    """Inner-join facts to both dimensions (NULL or unknown keys drop out)."""
-    clients = dim_client.select("client_id", *client_cols)
-    merchants = dim_merchant.select("merchant_id", *merchant_cols)
-    return facts.join(clients, "client_id").join(merchants, "merchant_id")
-
-
-def daily_rows(facts: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame,
+def daily_rows(facts: DataFrame, dim_client: DataFrame | None, dim_merchant: DataFrame | None,
                run_ts: datetime, since: date | None = None) -> DataFrame:
-    """Daily mart rows for dates on or after ``since`` (all dates when None)."""
+    """Daily mart rows for dates on or after ``since`` (all dates when None).
+
+    With ``dim_client`` None, the facts carry their city and category already.
+    """
     if since is not None:
         facts = facts.where(F.col("tx_date") >= schemas.date_literal(since))
-    joined = enrich(facts.select("tx_date", "client_id", "merchant_id", "status", "amount_rub"),
-                    dim_client, dim_merchant)
-    return daily_groups(joined, run_ts)
+    if dim_client is not None:
+        facts = enrich(facts.select("tx_date", "client_id", "merchant_id", "status", "amount_rub"),
+                       dim_client, dim_merchant)
+    return daily_groups(facts, run_ts)
 
 
 def daily_groups(enriched: DataFrame, run_ts: datetime) -> DataFrame:
@@ -92,8 +88,8 @@ def window_start(as_of: date, days: int) -> date:
     return as_of - timedelta(days=days)
 
 
-def refresh_daily_window(wh: Warehouse, facts: DataFrame, dim_client: DataFrame,
-                         dim_merchant: DataFrame, as_of: date, run_ts: datetime,
+def refresh_daily_window(wh: Warehouse, facts: DataFrame, dim_client: DataFrame | None,
+                         dim_merchant: DataFrame | None, as_of: date, run_ts: datetime,
                          days: int | None = settings.WINDOW_DAYS, strict: bool = True,
                          previous: DataFrame | None = None,
                          version: int | None = None) -> Published:
@@ -186,7 +182,7 @@ def daily_city_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     build = derive_facts(spark, source_dir)
     wh = Warehouse(spark, new_run_root(spark, "daily-mart"))
-    result = refresh_daily_window(wh, build.facts, build.dim_client, build.dim_merchant,
+    result = refresh_daily_window(wh, build.enriched, None, None,
                                   settings.AS_OF, settings.RUN_TS, strict=False)
     return _version_of(wh, result)
 
@@ -195,7 +191,7 @@ def daily_city_category_full(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full rebuild of the daily mart from all history (for backfills)."""
     build = derive_facts(spark, source_dir)
     wh = Warehouse(spark, new_run_root(spark, "daily-full"))
-    result = refresh_daily_window(wh, build.facts, build.dim_client, build.dim_merchant,
+    result = refresh_daily_window(wh, build.enriched, None, None,
                                   settings.AS_OF, settings.RUN_TS, days=None, strict=False)
     return _version_of(wh, result)
 
@@ -208,16 +204,17 @@ def client_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return _version_of(wh, result)
 
 
-def client_stats_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The client mart as a plan (no write), for reports built on it."""
-    build = derive_facts(spark, source_dir)
+def client_stats_rows(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """The published client mart, or for a landing folder its rows as a plan (no write)."""
+    if isinstance(source, Warehouse):
+        return source.read_published("client_stats")
+    build = derive_facts(spark, source)
     return client_rows(build.facts, build.dim_client, settings.RUN_TS)
 
 
-def daily_full_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_full_rows(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """The fully rebuilt daily mart as a plan (no write)."""
-    build = derive_facts(spark, source_dir)
-    return daily_rows(build.facts, build.dim_client, build.dim_merchant, settings.RUN_TS)
+    return daily_groups(tables_of(spark, source).enriched, settings.RUN_TS)
 
 
 def refresh_daily_twice(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -227,10 +224,10 @@ def refresh_daily_twice(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_run_root(spark, "daily-twice"))
     first_as_of, first_run = date(2026, 10, 5), datetime(2026, 10, 6, 6, 0)
     early = derive_facts(spark, source_dir, first_run, staged_before=datetime(2026, 10, 6))
-    first = refresh_daily_window(wh, early.facts, early.dim_client, early.dim_merchant,
+    first = refresh_daily_window(wh, early.enriched, None, None,
                                  first_as_of, first_run, strict=False)
     late = derive_facts(spark, source_dir)
-    result = refresh_daily_window(wh, late.facts, late.dim_client, late.dim_merchant,
+    result = refresh_daily_window(wh, late.enriched, None, None,
                                   settings.AS_OF, settings.RUN_TS, strict=False,
                                   previous=_version_of(wh, first))
     return _version_of(wh, result)
@@ -342,21 +339,21 @@ def backfill_daily_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_daily_rows(wh)
 
 
-def check_mart_key(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_mart_key(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Groups of the fully rebuilt daily mart whose date, city or category is NULL."""
-    rows = daily_full_rows(spark, source_dir)
+    rows = daily_full_rows(spark, source)
     any_null = F.col("report_date").isNull() | F.col("city").isNull() | F.col("category").isNull()
     return rows.where(any_null).select("report_date", "city", "category", "tx_total")
 
 
-def top_clients(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_clients(spark: SparkSession, source: str | Warehouse, k: int = 10) -> DataFrame:
     """The k clients with the largest successful spend (ties: smaller id)."""
-    stats = client_stats_rows(spark, source_dir)
+    stats = client_stats_rows(spark, source)
     return stats.orderBy(F.desc("total_rub"), F.asc("client_id")).limit(k) \
         .select("client_id", "full_name", "city", "segment", "tx_count", "total_rub")
 
 
-def client_rank_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_rank_in_city(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Rank of every client within its city by successful spend (1, 1, 3 on ties).
 
     Ranked by range partitioning rather than a window per city, so one large
@@ -364,7 +361,7 @@ def client_rank_in_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     from tallystar.operators.ids import rank_within
 
-    stats = client_stats_rows(spark, source_dir).select("client_id", "city", "total_rub")
+    stats = client_stats_rows(spark, source).select("client_id", "city", "total_rub")
     ranked = rank_within(stats, ["city"], "total_rub", ["client_id"], name="city_rank")
     return ranked.select("client_id", "city", "total_rub",
                          F.col("city_rank").cast(T.IntegerType()).alias("city_rank"))

@@ -135,7 +135,7 @@ def reconcile_export(spark: SparkSession, source_dir: str) -> DataFrame:
     from tallystar.plans.serving import wide_rows
 
     build = derive_facts(spark, source_dir)
-    wide = wide_rows(build.facts, build.dim_client, build.dim_merchant, settings.RUN_TS)
+    wide = wide_rows(build.enriched, None, None, settings.RUN_TS)
     got = _totals({"fact_rows": build.facts.agg(F.count(F.lit(1)).alias("v")),
                    "wide_rows": wide.agg(F.count(F.lit(1)).alias("v"))})
     return comparison(spark, {k: int(got[k]) for k in ("fact_rows", "wide_rows")},
@@ -155,8 +155,7 @@ def reconcile_sums(spark: SparkSession, source_dir: str) -> DataFrame:
         return df.agg(F.coalesce(F.sum(column), F.lit(0)).cast(money).alias("v"))
 
     success = build.facts.where(F.col("status") == "success")
-    daily = daily_rows(build.facts, build.dim_client, build.dim_merchant, settings.RUN_TS,
-                       window_start(settings.AS_OF, settings.WINDOW_DAYS))
+    daily = daily_rows(build.enriched, None, None, settings.RUN_TS, window_start(settings.AS_OF, settings.WINDOW_DAYS))
     clients = client_rows(build.facts, build.dim_client, settings.RUN_TS)
     got = _totals({"fact_total": total(success, "amount_rub"),
                    "daily_total": total(daily, "sum_rub"),

@@ -2,7 +2,8 @@
 
 Every report is one declarative plan: aggregate first (map-side partial
 aggregation absorbs hot clients and merchants), then join or window over the
-reduced rows only.
+reduced rows only.  A report takes a stored warehouse, or a folder of landed
+inputs, from which its tables are derived first.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from tallystar.functions.calendar import iso_weekday, micros_between, month_key
 from tallystar.functions.money import percent
 from tallystar.operators.ids import global_positions
 from tallystar.plans import settings
-from tallystar.plans.facts import derive_facts
+from tallystar.plans.facts import tables_of
 from tallystar.plans.marts import daily_full_rows, is_declined, is_success
+from tallystar.storage import Warehouse
 
 
 def _success_rub(zero_if_none: bool = True):
@@ -29,9 +31,9 @@ def _success_rub(zero_if_none: bool = True):
     return s.cast(schemas.MONEY_38)
 
 
-def currency_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def currency_mix_daily(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Per day and currency as sent: payments and successful spend, original and roubles."""
-    facts = derive_facts(spark, source_dir).facts
+    facts = tables_of(spark, source).facts
     return facts.groupBy("tx_date", "currency").agg(
         F.count(F.lit(1)).alias("payments"),
         F.coalesce(F.sum(F.when(is_success(), F.col("amount"))), F.lit(0))
@@ -39,9 +41,9 @@ def currency_mix_daily(spark: SparkSession, source_dir: str) -> DataFrame:
         _success_rub().alias("success_rub"))
 
 
-def merchant_decline_rates(spark: SparkSession, source_dir: str, min_payments: int = 100) -> DataFrame:
+def merchant_decline_rates(spark: SparkSession, source: str | Warehouse, min_payments: int = 100) -> DataFrame:
     """Declined share of merchants with at least ``min_payments`` facts."""
-    facts = derive_facts(spark, source_dir).facts
+    facts = tables_of(spark, source).facts
     per = facts.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("tx_total"), F.count_if(is_declined()).alias("tx_declined"))
     return per.where(F.col("tx_total") >= min_payments).select(
@@ -49,18 +51,18 @@ def merchant_decline_rates(spark: SparkSession, source_dir: str, min_payments: i
         percent("tx_declined", "tx_total").alias("declined_share"))
 
 
-def hourly_volume_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_volume_profile(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Payments and successful spend by weekday (1 = Monday) and hour of day."""
-    facts = derive_facts(spark, source_dir).facts.where(F.col("tx_ts").isNotNull())
+    facts = tables_of(spark, source).facts.where(F.col("tx_ts").isNotNull())
     return facts.groupBy(iso_weekday("tx_ts").alias("weekday"),
                          F.hour("tx_ts").cast("int").alias("hour")).agg(
         F.count(F.lit(1)).alias("payments"), _success_rub().alias("success_rub"))
 
 
-def dormant_clients(spark: SparkSession, source_dir: str, as_of: date = settings.AS_OF,
+def dormant_clients(spark: SparkSession, source: str | Warehouse, as_of: date = settings.AS_OF,
                     idle_days: int = 30) -> DataFrame:
     """Dimension clients with payments, none in the ``idle_days`` up to ``as_of``."""
-    build = derive_facts(spark, source_dir)
+    build = tables_of(spark, source)
     cutoff = as_of - timedelta(days=idle_days - 1)
     last = build.facts.where(F.col("client_id").isNotNull() & F.col("tx_ts").isNotNull()) \
         .groupBy("client_id").agg(F.max("tx_ts").alias("last_tx_ts"))
@@ -71,20 +73,20 @@ def dormant_clients(spark: SparkSession, source_dir: str, as_of: date = settings
                 .cast("int").alias("days_idle"))
 
 
-def client_monthly_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def client_monthly_spend(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Per client and calendar month: payments and successful rouble spend."""
-    facts = derive_facts(spark, source_dir).facts.where(F.col("client_id").isNotNull())
+    facts = tables_of(spark, source).facts.where(F.col("client_id").isNotNull())
     return facts.groupBy("client_id", month_key("tx_date").alias("tx_month")).agg(
         F.count(F.lit(1)).alias("payments"), _success_rub().alias("success_rub"))
 
 
-def running_client_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+def running_client_spend(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Each client's successful spend per day and cumulative to that day.
 
     Aggregated to one row per client and day before the running-sum window,
     so a client's window holds at most one row per calendar day.
     """
-    facts = derive_facts(spark, source_dir).facts.where(
+    facts = tables_of(spark, source).facts.where(
         is_success() & F.col("client_id").isNotNull() & F.col("tx_date").isNotNull())
     daily = facts.groupBy("client_id", "tx_date").agg(
         F.coalesce(F.sum("amount_rub"), F.lit(0)).cast(schemas.MONEY_38).alias("day_rub"))
@@ -93,9 +95,9 @@ def running_client_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily.withColumn("cumulative_rub", F.sum("day_rub").over(w).cast(schemas.MONEY_38))
 
 
-def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+def cohort_activity(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Registration-month cohorts: size, and per payment month active clients and spend."""
-    build = derive_facts(spark, source_dir)
+    build = tables_of(spark, source)
     clients = build.dim_client.select("client_id", month_key("registered_at").alias("cohort_month"))
     sizes = clients.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     # Reduce facts to (client, month) before the join: one row per active client-month.
@@ -112,7 +114,7 @@ def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
                         F.col("active_clients").cast("bigint"), "success_rub")
 
 
-def spend_anomaly_days(spark: SparkSession, source_dir: str,
+def spend_anomaly_days(spark: SparkSession, source: str | Warehouse,
                        first_day: date = date(2026, 8, 29), last_day: date = settings.AS_OF,
                        lookback: int = 28, threshold: float = 3.0) -> DataFrame:
     """City and category days whose spend is ``threshold`` deviations off the prior weeks.
@@ -124,7 +126,7 @@ def spend_anomaly_days(spark: SparkSession, source_dir: str,
     square root) of exact integers: the same doubles on any engine and any
     partitioning, and an exact test of a zero deviation.
     """
-    daily = daily_full_rows(spark, source_dir).select("report_date", "city", "category", "sum_rub")
+    daily = daily_full_rows(spark, source).select("report_date", "city", "category", "sum_rub")
     pairs = daily.select("city", "category").distinct()
     start = first_day - timedelta(days=lookback)
     calendar = pairs.select(
@@ -157,7 +159,7 @@ def spend_anomaly_days(spark: SparkSession, source_dir: str,
     return scored.withColumn("z", z).where(F.abs(F.col("z")) >= threshold)
 
 
-def suspected_double_charges(spark: SparkSession, source_dir: str, within_seconds: int = 60) -> DataFrame:
+def suspected_double_charges(spark: SparkSession, source: str | Warehouse, within_seconds: int = 60) -> DataFrame:
     """Pairs of equal successful payments (client, merchant, amount, currency) close in time.
 
     A band join: each payment is keyed by its minute bucket, the other side
@@ -166,7 +168,7 @@ def suspected_double_charges(spark: SparkSession, source_dir: str, within_second
     """
     width = within_seconds * 1_000_000
     keys = ["client_id", "merchant_id", "amount", "currency"]
-    facts = derive_facts(spark, source_dir).facts.where(is_success())
+    facts = tables_of(spark, source).facts.where(is_success())
     for k in keys + ["tx_ts"]:
         facts = facts.where(F.col(k).isNotNull())
     base = facts.select("tx_id", *keys, "tx_ts",
@@ -187,22 +189,22 @@ def suspected_double_charges(spark: SparkSession, source_dir: str, within_second
 
 # -- approximate aggregates ------------------------------------------------------
 
-def approx_distinct_clients_daily(spark: SparkSession, source_dir: str,
+def approx_distinct_clients_daily(spark: SparkSession, source: str | Warehouse,
                                   relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct paying clients per day (1% standard error)."""
-    facts = derive_facts(spark, source_dir).facts
+    facts = tables_of(spark, source).facts
     return facts.groupBy("tx_date").agg(
         F.approx_count_distinct("client_id", rsd=relative_sd).cast("bigint").alias("approx_clients"))
 
 
-def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_amount_quantiles(spark: SparkSession, source: str | Warehouse) -> DataFrame:
     """Median, 90th and 99th percentile of successful rouble amounts per category.
 
     Amounts are numbered in one distributed sort by category and amount; a
     category's answers are the amounts at the nearest ranks, so a large
     category is spread over tasks and every answer is an observed value.
     """
-    build = derive_facts(spark, source_dir)
+    build = tables_of(spark, source)
     rows = build.facts.where(is_success() & F.col("amount_rub").isNotNull()) \
         .select("tx_id", "merchant_id", "amount_rub") \
         .join(build.dim_merchant.select("merchant_id", "category"), "merchant_id") \
@@ -222,13 +224,13 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-def approx_heavy_merchants(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:
+def approx_heavy_merchants(spark: SparkSession, source: str | Warehouse, share: float = 0.01) -> DataFrame:
     """Merchants receiving at least ``share`` of all successful payments.
 
     Counts come from a distributed hash aggregate (exact, so well within any
     error bound); the total is one scalar aggregate.
     """
-    facts = derive_facts(spark, source_dir).facts.where(
+    facts = tables_of(spark, source).facts.where(
         is_success() & F.col("merchant_id").isNotNull()).select("merchant_id")
     counts = facts.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("est_payments"))
     total = counts.agg(F.coalesce(F.sum("est_payments"), F.lit(0))).first()[0]

@@ -5,6 +5,10 @@ committed appends.  Marts are replaced as a whole: each refresh is written to
 a new version folder, checked there, and only then published by creating a
 marker file.  Readers always take the newest published version, so a failed
 write or a failed check leaves the previous version readable.
+
+The fact table can also have some of its partitions replaced.  It is kept in
+generations: rows are appended to the newest, and a replacement starts a new one
+with a list of the partitions that readers no longer take from the earlier ones.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +145,9 @@ class Warehouse:
         by its first completed write.
         """
         path = self.path(table)
+        if table in schemas.REPLACEABLE:
+            names = self.fs.list_names(path)
+            return [f"{path}/gen={name}" for name, _ in self._generations(table) if f"gen={name}" in names]
         return [f"{path}/{name}" for name in self.fs.list_names(path) if name.startswith("load=")
                 and self.fs.exists(f"{path}/{name}/" + ("_SUCCESS" if name == STREAM_LOAD else "_files"))]
 
@@ -156,8 +163,46 @@ class Warehouse:
             reader = reader.schema(schema)
         loads = self.loads(table)
         df = reader.option("basePath", self.path(table)).parquet(*(loads or [self.path(table)]))
+        if table in schemas.REPLACEABLE:
+            hidden = set()
+            for name, replaced in reversed(self._generations(table)):
+                if hidden:
+                    df = df.where((F.col("gen") != name) | ~self._in_partitions(table, hidden))
+                hidden |= replaced
         return df.select(*(schema.fieldNames() if schema is not None else df.columns))
 
+    def _generations(self, table: str) -> list[tuple[str, set[str]]]:
+        """Generations of a table, oldest first, each with the partitions that it replaced."""
+        found = [("first", set())]
+        for marker in self.fs.list_names(f"{self.path(table)}/_generations"):
+            if marker.isdigit():
+                name, *replaced = self.fs.read_text(f"{self.path(table)}/_generations/{marker}").split("\n")
+                found.append((name, set(replaced)))
+        return found
+
+    @staticmethod
+    def _in_partitions(table: str, values) -> Column:
+        """A filter on partition values as text (NULL is 'null'); it prunes folders."""
+        return F.coalesce(F.col(schemas.REPLACEABLE[table]).cast("string"), F.lit("null")).isin(*sorted(values))
+
+    def read_partitions(self, table: str, values) -> DataFrame:
+        """The rows of some partitions of a replaceable table, named by their values as text."""
+        return self.read(table).where(self._in_partitions(table, values))
+
+    def replace_partitions(self, table: str, df: DataFrame, values,
+                           prepare: Callable[[DataFrame], DataFrame]) -> int:
+        """Put ``df`` in the place of the named partitions' rows; returns the rows written.
+
+        Rows of ``df`` in other partitions are added to those.  Readers see all of
+        it or nothing, and the files of other partitions stay as they are.  One
+        writer at a time: of two replacements that overlap, the later one fails.
+        """
+        number = len(self._generations(table))
+        name = f"g{number}-{uuid.uuid4().hex[:8]}"
+        rows = self._write(table, prepare(df), f"gen={name}", (schemas.REPLACEABLE[table],))
+        self.fs.write_text(f"{self.path(table)}/_generations/{number:06d}", "\n".join([name, *sorted(values)]))
+        return rows
+
     def watermark(self, table: str, key: str = "tx_id") -> int:
         """Largest ``key`` in an append table, 0 when empty, read from file footers.
 
@@ -175,7 +220,8 @@ class Warehouse:
         try:
             for k, v in wanted.items():
                 conf.set(k, v)
-            value = self.spark.read.parquet(self.path(table)).agg(F.max(key)).first()[0]
+            value = self.spark.read.schema(self.schema_of(table)).option("basePath", self.path(table)) \
+                .parquet(*(self.loads(table) or [self.path(table)])).agg(F.max(key)).first()[0]
         finally:
             for k, v in saved.items():
                 if v is None:
@@ -194,6 +240,11 @@ class Warehouse:
         """
         if prepare is not None:
             df = prepare(df)
+        if table in schemas.REPLACEABLE:
+            folder = f"gen={self._generations(table)[-1][0]}"
+        return self._write(table, df, folder, partition_by)
+
+    def _write(self, table: str, df: DataFrame, folder: str | None, partition_by: Sequence[str]) -> int:
         obs = Observation(f"append_{table}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = observed.write.mode("append")

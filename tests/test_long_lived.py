@@ -9,12 +9,13 @@ from decimal import Decimal as D
 import pytest
 
 from tallystar import schemas
-from tallystar.plans import facts, hourly, marts, settings, staging
+from tallystar.plans import dimensions, facts, history, hourly, marts, reports, serving, settings, staging
 from tallystar.session import new_run_root
+from tallystar.sources import landed
 from tallystar.storage import CheckFailed, Warehouse
 from tallystar.streaming.messages import stage_message_batch
 
-from tests.fixtures import CITY_A, CITY_B, CAFE, PAYMENTS, write_inputs
+from tests.fixtures import CAFE, CITY_A, CITY_B, PAYMENTS, PHARMACY, write_inputs
 
 
 def _land(spark, folder, payments):
@@ -110,3 +111,96 @@ def test_backfill_into_a_mart_with_versions(spark):
     # By hand: run 3 October sees what was staged that day; its four payments are in roubles at 90 and 100.
     assert rows == {("2026-09-30", CITY_A): (1, D("100.00")), ("2026-10-02", CITY_A): (1, D("900.90")),
                     ("2026-10-03", CITY_A): (3, D("20.01"))}
+
+
+def test_reruns_add_nothing(spark):
+    folder = write_inputs(spark)
+    wh = facts._warehouse_with_dimensions(spark, folder, "test-reruns")
+    assert dimensions.load_client_dimension(wh, landed.client_export(spark, folder)) == 0
+    assert dimensions.load_merchant_dimension(wh, landed.merchant_export(spark, folder)) == 0
+    build = facts.derive_facts(spark, folder)
+    exports = [serving.export_increment(wh, build.enriched, None, None, settings.RUN_TS) for _ in range(3)]
+    assert exports == [(0, 10), (10, 0), (10, 0)]
+    export = landed.client_export(spark, folder)
+    history.apply_export(wh, export)
+    once = sorted(map(str, wh.read_published("client_history").collect()))
+    history.apply_export(wh, export)
+    assert len(once) == 4 and sorted(map(str, wh.read_published("client_history").collect())) == once
+
+
+def test_a_confirmed_payment_reaches_the_marts(spark):
+    folder = write_inputs(spark)
+    wh = Warehouse(spark, new_run_root(spark, "test-merge"))
+    hourly.run_hourly(wh, folder)
+    before = {f for f in wh.read("fact_transactions").inputFiles()}
+    # made up for the test: payment 8 is confirmed, payment 6 moves to another day, payment 13 is new,
+    # and the latest row of payment 7 names an unknown client
+    later = datetime(2026, 10, 11, 6, 30)
+    _land(spark, folder, [(8, 2, 2, D("40.00"), "RUB", "success", datetime(2026, 10, 10, 11), later),
+                          (6, 2, 2, D("20.50"), "EUR", "success", datetime(2026, 10, 9, 9), later),
+                          (7, 99, 2, D("30.00"), "GBP", "declined", datetime(2026, 10, 10, 10), later),
+                          (13, 1, 1, D("1.00"), "RUB", "success", datetime(2026, 10, 3, 1), later)])
+    staging.stage_files(wh, [f"{folder}/transactions_raw.parquet"])
+    staged, dims = wh.read("transactions_raw"), (wh.read("dim_client"), wh.read("dim_merchant"))
+    assert facts.merge_into_facts(wh, staged, *dims, settings.RERUN_TS) == ["2026-10-10"]
+    assert facts.merge_into_facts(wh, staged, *dims, settings.RERUN_TS) == []
+    merged = wh.read("fact_transactions")
+    assert {r.tx_id: (r.tx_date.day, r.status) for r in merged.where("tx_id in (6, 7, 8, 13)").collect()} == \
+        {6: (9, "success"), 7: (10, "success"), 8: (10, "success"), 13: (3, "success")}
+    assert merged.count() == 11 and wh.watermark("fact_transactions") == 13
+    kept = {f for f in before if "tx_date=2026-10-10" not in f}
+    assert kept and kept <= set(merged.inputFiles())
+    hourly.run_hourly(wh, folder, run_ts=settings.RERUN_TS)
+    daily = {(r.report_date.day, r.city, r.category): (r.tx_total, r.tx_success, r.sum_rub)
+             for r in wh.read_published("daily_city_category").where("report_date >= '2026-10-09'").collect()}
+    assert daily == {(9, CITY_B, PHARMACY): (1, 1, D("2050.00")), (10, CITY_B, PHARMACY): (2, 2, D("70.00")),
+                     (10, CITY_B, CAFE): (1, 0, D("0.00")), (11, CITY_B, CAFE): (1, 1, D("15.00"))}
+    assert wh.read_published("client_stats").where("client_id = 2").first().total_rub == D("2135.00")
+
+
+def test_reports_read_the_stored_warehouse(spark):
+    folder = write_inputs(spark)
+    wh = Warehouse(spark, new_run_root(spark, "test-reports"))
+    hourly.run_hourly(wh, folder)
+    for report in (reports.currency_mix_daily, reports.cohort_activity, reports.dormant_clients, marts.top_clients,
+                   serving.city_category_spend, serving.wide_month_slice):
+        stored = sorted(map(str, report(spark, wh).collect()))
+        assert stored == sorted(map(str, report(spark, folder).collect())), report.__name__
+    read = reports.currency_mix_daily(spark, wh).inputFiles()
+    assert read and all("/dds/fact_transactions/" in name for name in read)
+
+
+def test_a_window_refresh_reads_only_its_dates(spark):
+    folder = write_inputs(spark)
+    wh = Warehouse(spark, new_run_root(spark, "test-dates"))
+    hourly.run_hourly(wh, folder)
+    rows = marts.daily_rows(wh.read("fact_transactions"), wh.read("dim_client"), wh.read("dim_merchant"),
+                            settings.RUN_TS, date(2026, 10, 3))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(tx_date" in plan
+
+
+def test_a_hot_client_is_split_in_its_join(spark):
+    # made up for the test: 30,000 payments, all but 300 by one client
+    folder = write_inputs(spark)
+    at = datetime(2026, 10, 10, 9)
+    spark.range(100, 30100).selectExpr(
+        "id tx_id", "if(id % 100 = 1, 1 + id DIV 100 % 4, 1) client_id", "1L merchant_id", "CAST(id AS DECIMAL(12,2)) amount",
+        "'RUB' currency", "'success' status", f"TIMESTAMP_NTZ'{at}' tx_ts", f"TIMESTAMP_NTZ'{at}' loaded_at") \
+        .write.mode("append").parquet(f"{folder}/transactions_raw.parquet")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20KB",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+             "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        rows = serving.wide_of(spark, folder)
+        assert len(rows.collect()) == 30010
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert "skew=true" in plan
