@@ -1,12 +1,13 @@
 """One full hourly pass of the warehouse, and mart publication with checks.
 
 Stages run in order from staging to the serving table.  Every check returns
-a verdict instead of stopping the run, and each mart is published only when
+a verdict, or stops the run where the caller asks for that, and each mart is published only when
 its own key check passes, so readers never see a mart that failed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,55 +23,60 @@ from tallystar.plans.serving import export_increment
 from tallystar.plans.staging import stage_files
 from tallystar.session import new_run_root
 from tallystar.sources import landed
-from tallystar.storage import Warehouse
+from tallystar.storage import CheckFailed, Warehouse
 
 CHECKS_SCHEMA = "check_name string, ok boolean, detail string"
 
 
 def run_hourly(wh: Warehouse, source_dir: str, as_of: date = settings.AS_OF,
-               run_ts: datetime = settings.RUN_TS) -> list[tuple[str, bool, str]]:
+               run_ts: datetime = settings.RUN_TS, stop_on: Collection[str] = ()) -> list[tuple[str, bool, str]]:
     """Stage, load dimensions and facts, refresh both marts, export; return verdicts.
 
     A scheduler passes the current date and time as ``as_of`` and ``run_ts``.
+    ``stop_on`` names checks that end the run with an error when they fail, so
+    that the steps after them don't start.
     """
     spark = wh.spark
+    verdicts = []
+
+    def check(name: str, ok: bool, detail: str) -> None:
+        verdicts.append((name, ok, detail))
+        if not ok and name in stop_on:
+            raise CheckFailed(f"{name}: {detail}")
+
+    def total(rows: DataFrame, column: str):
+        return rows.agg(F.coalesce(F.sum(column), F.lit(0)).cast(schemas.MONEY_38)).first()[0]
+
     stage_files(wh, [landed.input_path(source_dir, "transactions_raw")])
     load_client_dimension(wh, landed.client_export(spark, source_dir))
     load_merchant_dimension(wh, landed.merchant_export(spark, source_dir))
     staged = wh.read("transactions_raw")
     dim_client, dim_merchant = wh.read("dim_client"), wh.read("dim_merchant")
+    orphans = orphan_report(earliest_staged(staged), dim_client, dim_merchant).count()
+    check("foreign_keys", orphans == 0, f"{orphans} staged payments with orphaned keys")
 
-    orphans = orphan_report(earliest_staged(staged), dim_client, dim_merchant)
-    orphan_count = orphans.count()
     load_facts(wh, staged, dim_client, dim_merchant, run_ts)
     facts = wh.read("fact_transactions")
+    staged_ids, fact_rows = staged.agg(F.count_distinct("tx_id")).first()[0], facts.count()
+    check("fact_counts", staged_ids == fact_rows, f"staged ids {staged_ids}, fact rows {fact_rows}")
 
     daily = refresh_daily_window(wh, facts, dim_client, dim_merchant, as_of, run_ts, strict=False)
     clients = refresh_client_stats(wh, facts, dim_client, run_ts, strict=False)
-    export_increment(wh, facts, dim_client, dim_merchant, run_ts)
-
     daily_rows = wh.read_path(daily.path, schemas.DAILY_CITY_CATEGORY)
-    client_rows = wh.read_path(clients.path, schemas.CLIENT_STATS)
-    staged_ids = staged.agg(F.count_distinct("tx_id")).first()[0]
-    fact_rows = facts.count()
-    wide_rows = wh.read("transactions_wide").count()
-    money = schemas.MONEY_38
-    fact_total = facts.where(F.col("status") == "success") \
-        .agg(F.coalesce(F.sum("amount_rub"), F.lit(0)).cast(money)).first()[0]
-    daily_total = daily_rows.agg(F.coalesce(F.sum("sum_rub"), F.lit(0)).cast(money)).first()[0]
-    client_total = client_rows.agg(F.coalesce(F.sum("total_rub"), F.lit(0)).cast(money)).first()[0]
+    fact_total = total(facts.where(F.col("status") == "success"), "amount_rub")
+    daily_total = total(daily_rows, "sum_rub")
+    client_total = total(wh.read_path(clients.path, schemas.CLIENT_STATS), "total_rub")
+    check("mart_sums", fact_total == daily_total == client_total,
+          f"fact {fact_total}, daily {daily_total}, clients {client_total}")
     null_groups = daily_rows.where(F.col("report_date").isNull() | F.col("city").isNull()
                                    | F.col("category").isNull()).count()
-    return [
-        ("foreign_keys", orphan_count == 0, f"{orphan_count} staged payments with orphaned keys"),
-        ("fact_counts", staged_ids == fact_rows, f"staged ids {staged_ids}, fact rows {fact_rows}"),
-        ("mart_sums", fact_total == daily_total == client_total,
-         f"fact {fact_total}, daily {daily_total}, clients {client_total}"),
-        ("export_counts", fact_rows == wide_rows, f"fact rows {fact_rows}, wide rows {wide_rows}"),
-        ("mart_key", null_groups == 0,
-         f"{null_groups} daily groups with a NULL key part; "
-         f"daily mart {'published' if daily.published else 'held back'}"),
-    ]
+    check("mart_key", null_groups == 0, f"{null_groups} daily groups with a NULL key part; "
+          f"daily mart {'published' if daily.published else 'held back'}")
+
+    export_increment(wh, facts, dim_client, dim_merchant, run_ts)
+    wide_rows = wh.read("transactions_wide").count()
+    check("export_counts", fact_rows == wide_rows, f"fact rows {fact_rows}, wide rows {wide_rows}")
+    return verdicts
 
 
 def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:

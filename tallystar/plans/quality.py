@@ -1,8 +1,8 @@
 """Warehouse checks: keys, foreign keys, staging rules and reconciliations.
 
-Each job returns a report DataFrame; the ``require_*`` helpers raise
-:class:`~tallystar.storage.CheckFailed` naming the compared values, which is
-how an hourly run stops a bad load or keeps a mart unpublished.
+Each job returns a report DataFrame; :func:`require_ok` turns it into an
+exception that names the values.  An hourly run has checks of its own, which can
+stop it (:mod:`tallystar.plans.hourly`).
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from tallystar.operators.checks import comparison, key_violations, require
 from tallystar.plans import settings
 from tallystar.plans.facts import as_fact_rows, derive_facts, earliest_staged, flag_orphans
 from tallystar.plans.dimensions import client_dimension_rows, merchant_dimension_rows
+from tallystar.session import new_run_root
 from tallystar.sources import landed
-from tallystar.storage import CheckFailed
+from tallystar.storage import Warehouse
 
 # Accepted codes of a staged payment, compared exactly.
 CURRENCIES = ("RUB", "USD", "EUR")
@@ -49,6 +50,12 @@ def clean_staged(staged: DataFrame) -> DataFrame:
     return staged.where(~any_break)
 
 
+def split_staged(wh: Warehouse, staged: DataFrame) -> tuple[int, int]:
+    """Write clean rows to one table and rule breaks to another; returns the rows of each."""
+    return (wh.append("staging_clean", clean_staged(staged)),
+            wh.append("staging_quarantine", staging_rule_breaks(staged)))
+
+
 def duplicate_ids(staged: DataFrame) -> DataFrame:
     """tx_id values staged more than once (and NULL ids), with their row counts."""
     return key_violations(staged, ["tx_id"]).select("tx_id", "n_rows")
@@ -77,8 +84,10 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_staging(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule breaks of every staged row (the quarantine of the staging split)."""
-    return staging_rule_breaks(landed.staged_payments(spark, source_dir))
+    """Split the landed payments; returns the quarantine, one row per staged row and rule it breaks."""
+    wh = Warehouse(spark, new_run_root(spark, "validate"))
+    split_staged(wh, landed.staged_payments(spark, source_dir))
+    return wh.read("staging_quarantine")
 
 
 def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -176,8 +185,11 @@ def reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def require_ok(report: DataFrame, what: str) -> None:
-    """Raise when a reconciliation report is not ok (names the values)."""
-    require(report, what)
+    """Raise when a check's report is not ok, naming the values.
+
+    In a report of violations only, without a column ``ok``, every row is one.
+    """
+    require(report if "ok" in report.columns else report.withColumn("ok", F.lit(False)), what)
 
 
 __all__ = [

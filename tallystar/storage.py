@@ -180,6 +180,14 @@ class Warehouse:
                 found.append((name, set(replaced)))
         return found
 
+    def replaced_partitions(self, table: str) -> list[tuple[str, str]]:
+        """Generation and partition value of rows that a later generation has replaced."""
+        if table not in schemas.REPLACEABLE:
+            return []
+        found = self._generations(table)
+        return [(name, value) for k, (name, _) in enumerate(found)
+                for value in sorted(set().union(*(replaced for _, replaced in found[k + 1:])))]
+
     @staticmethod
     def _in_partitions(table: str, values) -> Column:
         """A filter on partition values as text (NULL is 'null'); it prunes folders."""

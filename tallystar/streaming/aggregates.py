@@ -9,7 +9,7 @@ is the current value.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,43 +161,55 @@ def _hourly_windows(events: DataFrame) -> DataFrame:
         F.sum("amount_rub").cast(schemas.MONEY_38).alias("sum_rub"))
 
 
+def _hourly_events(staged: DataFrame, dim_merchant: DataFrame) -> DataFrame:
+    """Payments with their category and an instant that reads like ``tx_ts`` in UTC.
+
+    Watermarks need an instant.  It is put together from the wall-clock time, so
+    that windows are whole clock hours in every session zone.
+    """
+    seconds = ((F.unix_date(F.to_date("tx_ts")).cast("long") * 24 + F.hour("tx_ts")) * 60
+               + F.minute("tx_ts")) * 60 + F.extract(F.lit("SECOND"), F.col("tx_ts"))
+    joined = staged.join(dim_merchant.select("merchant_id", "category"), "merchant_id")
+    return joined.select(F.timestamp_micros((seconds * 1_000_000).cast("long")).alias("event_ts"), "category",
+                         "status", to_roubles("amount", "currency").alias("amount_rub"))
+
+
 def _window_rows(windows: DataFrame) -> DataFrame:
-    return windows.select(F.col("window.start").cast(T.TimestampNTZType()).alias("window_start"),
-                          "category", "tx_success", "sum_rub")
+    start = schemas.ts_literal(datetime(1970, 1, 1)) + F.make_dt_interval(secs=F.unix_seconds("window.start"))
+    return windows.select(start.alias("window_start"), "category", "tx_success", "sum_rub")
 
 
-def stream_hourly_category_spend(spark: SparkSession, source_dir: str,
-                                 allowance: str = "2 hours") -> DataFrame:
-    """Event-time hourly successful spend per category, late messages allowed for.
+def run_hourly_spend(wh: Warehouse, dim_merchant: DataFrame, allowance: str = "2 hours",
+                     max_files: int | None = None) -> None:
+    """Write closed hourly windows from the staging stream (restartable).
 
-    The stream runs in append mode: a window is written once, when the
-    watermark (latest event time seen minus ``allowance``) passes its end,
-    and messages behind the watermark are dropped.  Windows still open when
-    the available messages run out are added from one batch aggregate over
-    the staged rows after the last emitted window, so the result is the
-    state after the whole topic.
+    A window is written once, when the watermark (latest event time seen minus
+    ``allowance``) passes its end; payments behind the watermark are dropped.
     """
-    wh = staged_from_topic(spark, source_dir)
-    _, dim_merchant = _dimensions(spark, source_dir)
-
-    def events_of(staged: DataFrame) -> DataFrame:
-        # Watermarks need a zoned timestamp; the session runs in UTC, so the
-        # wall-clock value is unchanged and is cast back in _window_rows.
-        joined = staged.join(dim_merchant.select("merchant_id", "category"), "merchant_id")
-        return joined.select(F.col("tx_ts").cast(T.TimestampType()).alias("event_ts"), "category",
-                             "status", to_roubles("amount", "currency").alias("amount_rub"))
-
-    closed = _window_rows(_hourly_windows(events_of(staging_stream(wh))
-                                          .withWatermark("event_ts", allowance)))
-    run_available(closed.writeStream.outputMode("append")
-                  .foreachBatch(lambda df, _id: wh.append("hourly_closed", df)),
+    events = _hourly_events(staging_stream(wh, max_files), dim_merchant).withWatermark("event_ts", allowance)
+    run_available(_window_rows(_hourly_windows(events)).writeStream.outputMode("append")
+                  .foreachBatch(_append_changes(wh, "hourly_closed")),
                   f"{wh.root}/_checkpoints/hourly_category_spend")
-    emitted = wh.read("hourly_closed", HOURLY)
-    # Windows after the last emitted one are still open; windows before it
-    # that were never emitted held only messages behind the watermark.
-    last = emitted.agg(F.max("window_start")).first()[0]
+
+
+def current_hourly_spend(wh: Warehouse, dim_merchant: DataFrame) -> DataFrame:
+    """Closed windows, each once also where a batch was replayed, and the windows still open.
+
+    Windows after the last closed one are open; they come from one aggregate
+    over the staged rows of those hours.  Earlier windows that were never
+    written held only payments behind the watermark.
+    """
+    closed = latest_changes(wh, "hourly_closed", ["window_start", "category"], HOURLY)
+    last = closed.agg(F.max("window_start")).first()[0]
     staged = wh.read("transactions_raw")
     if last is not None:
         staged = staged.where(F.col("tx_ts") >= schemas.ts_literal(last + timedelta(hours=1)))
-    still_open = _window_rows(_hourly_windows(events_of(staged)))
-    return emitted.unionByName(still_open)
+    return closed.unionByName(_window_rows(_hourly_windows(_hourly_events(staged, dim_merchant))))
+
+
+def stream_hourly_category_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event-time hourly successful spend per category after the whole topic."""
+    wh = staged_from_topic(spark, source_dir)
+    _, dim_merchant = _dimensions(spark, source_dir)
+    run_hourly_spend(wh, dim_merchant)
+    return current_hourly_spend(wh, dim_merchant)

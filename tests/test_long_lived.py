@@ -9,7 +9,8 @@ from decimal import Decimal as D
 import pytest
 
 from tallystar import schemas
-from tallystar.plans import dimensions, facts, history, hourly, marts, reports, serving, settings, staging
+from tallystar.plans import (dimensions, facts, history, hourly, layout, marts, quality, reports, serving, settings,
+                             staging)
 from tallystar.session import new_run_root
 from tallystar.sources import landed
 from tallystar.storage import CheckFailed, Warehouse
@@ -157,6 +158,15 @@ def test_a_confirmed_payment_reaches_the_marts(spark):
                      (10, CITY_B, CAFE): (1, 0, D("0.00")), (11, CITY_B, CAFE): (1, 1, D("15.00"))}
     assert wh.read_published("client_stats").where("client_id = 2").first().total_rub == D("2135.00")
 
+    layout.create_tables(wh, "merged_")
+    layout.refresh_catalog(wh, "merged_")
+    counts = {name: spark.table(f"merged_{layer}.{name}").count()
+              for layer, tables in schemas.LAYERS.items() for name in tables}
+    assert counts == {"transactions_raw": 14, "dim_client": 4, "dim_merchant": 2, "fact_transactions": 11,
+                      "daily_city_category": wh.read_published("daily_city_category").count(), "client_stats": 4,
+                      "transactions_wide": wh.read("transactions_wide").count()}
+    assert counts["transactions_wide"] == 11 and counts["daily_city_category"] > 0
+
 
 def test_reports_read_the_stored_warehouse(spark):
     folder = write_inputs(spark)
@@ -204,3 +214,38 @@ def test_a_hot_client_is_split_in_its_join(spark):
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     assert "skew=true" in plan
+
+
+# made up for the test: an unknown client, a merchant left out, and a payment staged twice
+AT = datetime(2026, 10, 10, 13)
+UNKNOWN = (21, 99, 1, D("5.00"), "RUB", "success", AT, AT)
+NO_MERCHANT = (22, 1, None, D("5.00"), "RUB", "success", AT, AT)
+
+
+@pytest.mark.parametrize("name, extra, reached", [
+    ("foreign_keys", UNKNOWN, (0, 0)), ("fact_counts", UNKNOWN, (10, 0)), ("mart_sums", NO_MERCHANT, (11, 0)),
+    ("export_counts", NO_MERCHANT, (11, 10))])
+def test_a_failed_check_stops_the_run(spark, name, extra, reached):
+    wh = Warehouse(spark, new_run_root(spark, "test-stop"))
+    with pytest.raises(CheckFailed, match=name):
+        hourly.run_hourly(wh, write_inputs(spark, payments=PAYMENTS + [extra]), stop_on=[name])
+    assert (wh.read("fact_transactions").count(), wh.read("transactions_wide").count()) == reached
+
+
+def test_failed_reports_raise(spark):
+    folder = write_inputs(spark, payments=PAYMENTS + [PAYMENTS[0], UNKNOWN, NO_MERCHANT])
+    for report, named in ((quality.check_primary_key, "'n_rows': 2"), (quality.reconcile_counts, "'staged_ids': 12"),
+                          (quality.reconcile_sums, "fact_total"), (quality.reconcile_export, "'wide_rows': 10")):
+        with pytest.raises(CheckFailed, match=named):
+            quality.require_ok(report(spark, folder), report.__name__)
+    quality.require_ok(quality.reconcile_export(spark, write_inputs(spark)), "export")
+
+
+def test_staged_rows_are_split(spark):
+    wh = Warehouse(spark, new_run_root(spark, "test-split"))
+    staged = spark.createDataFrame(PAYMENTS + [NO_MERCHANT], schemas.TRANSACTIONS_RAW)
+    assert quality.split_staged(wh, staged) == (5, 6)
+    assert {r.tx_id for r in wh.read("staging_clean").collect()} == {3, 5, 6, 8, 9}
+    assert {(r.tx_id, r.rule) for r in wh.read("staging_quarantine").collect()} == \
+        {(1, "bad_time"), (2, "bad_time"), (4, "bad_time"), (7, "bad_currency"), (10, "bad_currency"),
+         (22, "null_merchant")}

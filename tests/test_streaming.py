@@ -129,3 +129,34 @@ def test_replayed_fact_batch_inserts_nothing(spark, small_dir):
     load_batch(wh, batch)
     assert loaded > 0
     assert (wh.read("fact_transactions").count(), wh.read("fact_quarantine").count()) == (loaded, quarantined)
+
+
+def test_hourly_windows_are_clock_hours_and_survive_restarts_and_replays(spark):
+    from datetime import datetime
+    from decimal import Decimal as D
+
+    from tallystar.streaming import aggregates
+
+    wh = Warehouse(spark, new_run_root(spark, "test-hours"))
+    shops = spark.createDataFrame([(1, "a")], "merchant_id long, category string")
+
+    def stage(*payments):
+        # made up for the test
+        rows = [(k, 1, 1, D(amount), "RUB", "success", datetime(2026, 10, 1, *at), datetime(2026, 10, 2))
+                for k, amount, at in payments]
+        wh.append("transactions_raw", spark.createDataFrame(rows, schemas.TRANSACTIONS_RAW).coalesce(1))
+        aggregates.run_hourly_spend(wh, shops)
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        stage((1, "1.00", (9, 5)), (2, "2.00", (9, 59, 59, 999999)), (3, "4.00", (10, 0)))
+        stage((4, "8.00", (14, 45)))
+        stage((5, "16.00", (9, 30)), (6, "32.00", (14, 10)))  # the first is behind the watermark
+        log = spark.read.parquet(wh.path("hourly_closed"))
+        wh.append("hourly_closed", spark.createDataFrame(log.collect(), log.schema))  # replayed batches
+        got = {(r.window_start.hour, r.window_start.minute): (r.tx_success, r.sum_rub)
+               for r in aggregates.current_hourly_spend(wh, shops).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {(9, 0): (2, D("3.00")), (10, 0): (1, D("4.00")), (14, 0): (2, D("40.00"))}
