@@ -275,8 +275,8 @@ def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
     roubles recomputed, ``loaded_at`` = the merge's run time); an unchanged
     payment keeps its fact; a new clean payment is inserted; a latest row with an
     orphaned key goes to the quarantine and leaves the payment as it was (or out).
-    Only the dates that lose or change a fact are rewritten.  Returns those dates,
-    so that marts can be refreshed from the first of them on.
+    Only the dates that lose or change a fact are rewritten.  Returns all dates whose
+    facts differ now ('null' for none), so that marts can be refreshed from the first of them on.
     """
     latest = flag_orphans(as_fact_rows(latest_staged(staged.where(F.col("tx_id").isNotNull())), run_ts),
                           dim_client, dim_merchant).persist(StorageLevel.MEMORY_AND_DISK)
@@ -297,7 +297,8 @@ def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
         kept = wh.read_partitions("fact_transactions", dates).join(changed.select("tx_id"), "tx_id", "left_anti")
         merged = schemas.conform(kept.unionByName(changed.drop("_old_date")), schemas.FACT_TRANSACTIONS)
         wh.replace_partitions("fact_transactions", merged, dates, by_date_ranges)
-        return sorted(dates)
+        reached = changed.select(F.coalesce(F.col("tx_date").cast("string"), F.lit("null"))).distinct().collect()
+        return sorted({*dates, *(r[0] for r in reached)})
     finally:
         changed.unpersist()
         latest.unpersist()

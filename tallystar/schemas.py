@@ -119,7 +119,7 @@ LAYERS: dict[str, dict[str, tuple[T.StructType, tuple[str, ...], tuple[str, ...]
 }
 
 # Tables of which single partitions can be replaced, with their partition column.
-REPLACEABLE = {"fact_transactions": "tx_date"}
+REPLACEABLE = {"fact_transactions": "tx_date", "transactions_wide": "tx_month"}
 
 # Side tables: quarantines, the clean staging split and the client history.
 SIDE_TABLES: dict[str, T.StructType] = {

@@ -6,7 +6,7 @@ a new version folder, checked there, and only then published by creating a
 marker file.  Readers always take the newest published version, so a failed
 write or a failed check leaves the previous version readable.
 
-The fact table can also have some of its partitions replaced.  It is kept in
+The fact and serving tables can also have some of their partitions replaced.  They are kept in
 generations: rows are appended to the newest, and a replacement starts a new one
 with a list of the partitions that readers no longer take from the earlier ones.
 """

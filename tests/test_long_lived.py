@@ -143,7 +143,8 @@ def test_a_confirmed_payment_reaches_the_marts(spark):
                           (13, 1, 1, D("1.00"), "RUB", "success", datetime(2026, 10, 3, 1), later)])
     staging.stage_files(wh, [f"{folder}/transactions_raw.parquet"])
     staged, dims = wh.read("transactions_raw"), (wh.read("dim_client"), wh.read("dim_merchant"))
-    assert facts.merge_into_facts(wh, staged, *dims, settings.RERUN_TS) == ["2026-10-10"]
+    changed = facts.merge_into_facts(wh, staged, *dims, settings.RERUN_TS)
+    assert changed == ["2026-10-03", "2026-10-09", "2026-10-10"]
     assert facts.merge_into_facts(wh, staged, *dims, settings.RERUN_TS) == []
     merged = wh.read("fact_transactions")
     assert {r.tx_id: (r.tx_date.day, r.status) for r in merged.where("tx_id in (6, 7, 8, 13)").collect()} == \
@@ -151,7 +152,12 @@ def test_a_confirmed_payment_reaches_the_marts(spark):
     assert merged.count() == 11 and wh.watermark("fact_transactions") == 13
     kept = {f for f in before if "tx_date=2026-10-10" not in f}
     assert kept and kept <= set(merged.inputFiles())
+    serving.refresh_months(wh, merged, *dims, changed, settings.RERUN_TS)
     hourly.run_hourly(wh, folder, run_ts=settings.RERUN_TS)
+    served = {r.tx_id: (r.tx_date.day, r.status, r.loaded_at) for r in wh.read("transactions_wide").collect()}
+    assert [served[k] for k in (6, 7, 8, 13)] == [
+        (9, "success", settings.RERUN_TS), (10, "success", settings.RUN_TS), (10, "success", settings.RERUN_TS),
+        (3, "success", settings.RERUN_TS)]
     daily = {(r.report_date.day, r.city, r.category): (r.tx_total, r.tx_success, r.sum_rub)
              for r in wh.read_published("daily_city_category").where("report_date >= '2026-10-09'").collect()}
     assert daily == {(9, CITY_B, PHARMACY): (1, 1, D("2050.00")), (10, CITY_B, PHARMACY): (2, 2, D("70.00")),
