@@ -17,8 +17,13 @@ def sample_per_class(labelled: DataFrame, docs: DataFrame, rows: int) -> DataFra
     `labelled` has `doc_id` and `label`, either of which may be null or repeat.
     The sample goes by a hash of the id, so a rerun learns from the same rows.
     """
+    known = labelled.where("doc_id is not null and label is not null").select("doc_id", "label")
+    # Only ids whose hash is low enough for the class's size take part in the
+    # ranking, so a task ranks few rows more than `rows`, however large the class.
+    sizes = known.groupBy("label").agg(F.count("*").alias("size"))
+    low = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5 <= (rows + 8 * rows**0.5) / F.col("size")
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.where("doc_id is not null and label is not null").select("doc_id", "label") \
+    chosen = known.join(F.broadcast(sizes), "label").where(low) \
         .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place") \
         .groupBy("doc_id").agg(F.min("label").alias("label"))
     # At most `rows` ids for each of a few classes.

@@ -12,6 +12,7 @@ import pytest
 from tallystar.llm import (decontaminate, html_text, language_id, license_scan, quality_cnn, quality_rules, simhash,
                            source_mix, suffix_dedup, warc)
 from tallystar.llm.components import connected_components
+from tallystar.llm.labelled import sample_per_class
 from tallystar.llm.suffix_merge import common_prefix, front_code, merge_runs
 from tallystar.session import new_run_root
 
@@ -164,6 +165,15 @@ def test_license_notices(spark, odd, none):
     assert license_scan.find_notices(none).count() == 0
 
 
+def test_sample_takes_the_lowest_hashes_of_each_class(spark):
+    docs = spark.range(20_000).selectExpr("id doc_id", "if(id % 50 = 0, 'rare', 'common') label", "'text' text")
+    lowest = {}
+    for row in docs.selectExpr("label", "doc_id", "xxhash64(doc_id) h").orderBy("h").collect():
+        lowest.setdefault(row.label, []).append(row.doc_id)
+    sample = sample_per_class(docs.select("doc_id", "label"), docs, 500).collect()
+    assert sorted(r.doc_id for r in sample) == sorted(lowest["common"][:500] + lowest["rare"])
+
+
 def _labelled(spark):
     good = [(k, words(k, 80 + k), 1) for k in range(200)]
     bad = [(1000 + k, " ".join(w + "$$#" for w in words(k, 80).split()), 0) for k in range(200)]
