@@ -212,6 +212,8 @@ def _compare(group: list[list], length: int) -> list[tuple[int, int, int, int]]:
     """Runs of repeated string starts among texts around one anchor."""
     if len(group) < 2:
         return []
+    # Parts of a split group can meet in one merge; a text that they share counts once.
+    group = list({(ref[0], ref[1]): (right, left, ref, shared) for right, left, ref, shared in group}.values())
     seen: dict[bytes, int] = {}
     strings = []
     for right, left, (anchor, around, count, copies), shared in group:

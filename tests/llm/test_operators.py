@@ -69,6 +69,13 @@ def test_repeated_bytes_against_brute_force(odd, group, monkeypatch):
         sorted(expected)
 
 
+def test_parts_of_a_split_group_do_not_repeat_a_text(spark):
+    around = [words(k, 80, 10**6).split() for k in range(40)]
+    docs = spark.createDataFrame([(k, " ".join([*w[:40], words(1, 10), *w[40:]])) for k, w in enumerate(around)],
+                                 "doc_id long, text string")
+    assert suffix_dedup.repeated_spans(suffix_dedup._rows(docs), 60, group=2).count() == 0
+
+
 @pytest.mark.parametrize("group", [simhash.GROUP, 3])
 def test_fingerprint_links_against_brute_force(spark, group):
     rng = random.Random(5)
