@@ -2,7 +2,8 @@
 
 Every element's subtree is hashed.  Spark counts on how many pages of a host
 each hash occurs, and boxes (menus, notices, footers and the like) that recur
-on many pages of their host are deleted.  Paragraphs and headings are content
+on many pages of their host are deleted.  Copies of a page, which have the same
+main text, count as one, or else their content would pass for a template.  Paragraphs and headings are content
 even when several pages quote them, so only boxes are counted.  Elements that
 never hold main text go by their tag or role.
 """
@@ -12,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -174,8 +174,8 @@ def _articles(element: Element) -> list[Element]:
     return found["article"] or found["main"][:1]
 
 
-_COUNTS = T.StructType([T.StructField("host", T.StringType()), T.StructField("subtree", T.LongType()),
-                        T.StructField("pages", T.LongType())])
+_SEEN = T.StructType([T.StructField("host", T.StringType()), T.StructField("subtree", T.LongType()),
+                      T.StructField("page", T.LongType())])
 
 
 def _host(url: str) -> F.Column:
@@ -186,30 +186,31 @@ def _host(url: str) -> F.Column:
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """For each host the subtrees that recur on at least `min_pages` and `min_share` of its pages.
 
-    `pages` has `host` and `html`.  A subtree counts once a page; hash 0 counts
-    the pages themselves.
+    `pages` has `host` and `html`.  A subtree counts once for all pages with the
+    same main text; hash 0 counts the pages themselves.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+        seen: set[tuple[str, int, int]] = set()
         for batch in batches:
             for host, page in zip(batch.column("host").to_pylist(), as_bytes(batch.column("html")), strict=True):
                 root = parse((page or b"").decode("utf-8", "replace"))
                 hash_subtrees(root)
-                counts.update((host, subtree) for subtree in {0, *(box.hash for box in boxes(root))})
-            if len(counts) > 200_000:
-                yield _batch(counts)
-                counts.clear()
-        if counts:
-            yield _batch(counts)
-
-    def _batch(counts: Counter) -> pa.RecordBatch:
-        hosts, subtrees = zip(*counts, strict=True)
+                text = main_text(root, frozenset()).encode("utf-8", "surrogatepass")
+                key = int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
+                seen.update((host, subtree, key) for subtree in {0, *(box.hash for box in boxes(root))})
+            if len(seen) > 200_000:
+                yield _batch(seen)
+                seen.clear()
+        if seen:
+            yield _batch(seen)
+
+    def _batch(seen: set[tuple[str, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64()), pa.array(counts.values(), pa.int64())],
-            names=_COUNTS.fieldNames())
+            [pa.array(values, kind) for values, kind in zip(zip(*seen, strict=True), (pa.string(), pa.int64(), pa.int64()),
+                                                            strict=True)], names=_SEEN.fieldNames())
 
-    counted = pages.select("host", "html").mapInArrow(run, _COUNTS).groupBy("host", "subtree") \
-        .agg(F.sum("pages").alias("pages")).where((F.col("pages") >= min_pages) | (F.col("subtree") == 0))
+    counted = pages.select("host", "html").mapInArrow(run, _SEEN).distinct().groupBy("host", "subtree") \
+        .agg(F.count("*").alias("pages")).where((F.col("pages") >= min_pages) | (F.col("subtree") == 0))
     by_host = counted.groupBy("host").agg(
         F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("total"),
         F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "pages"))).alias("found"))
@@ -225,7 +226,7 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float
 
     `pages` has `url` and `html`; its other columns stay, and `html` goes.  A
     null or empty page has an empty text.  Pages without a host form one site.
-    Repeated pages count as pages of their own.
+    Repeated pages each keep their row, and count once towards templates.
     """
     pages = without(pages, ["host", "template", *_TEXT.fieldNames()]).withColumn("host", _host("url"))
     # As a written table the templates have a known size, by which Spark

@@ -162,6 +162,16 @@ def test_main_text_without_site_templates(spark):
                    10: "Subscribe for more alone", 11: "", 12: ""}
 
 
+def test_copies_of_a_page_are_no_site_template(spark):
+    box = "<section>Follow us</section>"
+    copies = [(k, f"http://site/copy{k}", f"<link href='/copy{k}'><article><div><p>One story</p></div>{box}</article>")
+              for k in range(9)]
+    others = [(k, f"http://site/{k}", f"<div><p>Story {k}</p></div>{box}") for k in range(10, 15)]
+    got = {r.page_id: r.text for r in html_text.extract_text(
+        spark.createDataFrame(copies + others, "page_id long, url string, html string")).collect()}
+    assert got == {**{k: "One story" for k in range(9)}, **{k: f"Story {k}" for k in range(10, 15)}}
+
+
 def test_license_notices(spark, odd, none):
     docs = spark.createDataFrame([
         (1, "Intro\nReleased under the MIT License."), (2, "this work is, under version 3: the licensed GNU general public "
