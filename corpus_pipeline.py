@@ -19,6 +19,10 @@ from tallystar.llm.source_mix import mix_sources
 from tallystar.llm.suffix_dedup import remove_repeats
 from tallystar.session import new_run_root
 
+# Repeated passages of over 50 words are cut: about 99 of 100 runs of 51 words in
+# English, German, French and Spanish text have at least so many bytes.
+PASSAGE_BYTES = 250
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -33,7 +37,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def own_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that occur elsewhere in the corpus."""
-    left = remove_repeats(docs)
+    left = remove_repeats(docs, PASSAGE_BYTES)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
                                .otherwise(F.col("n_chars")))

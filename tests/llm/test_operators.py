@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tallystar.llm import (decontaminate, html_text, language_id, license_scan, quality_cnn, quality_rules, simhash,
                            source_mix, suffix_dedup, warc)
 from tallystar.llm.components import connected_components
@@ -76,6 +77,16 @@ def test_parts_of_a_split_group_do_not_repeat_a_text(spark):
     assert suffix_dedup.repeated_spans(suffix_dedup._rows(docs), 60, group=2).count() == 0
 
 
+def test_pipeline_cuts_repeated_passages_of_over_fifty_words(spark):
+    passage = " ".join(["the river runs past old houses and"] * 8).split()[:51]
+    passage = " ".join(word + "abcdefgh"[k // 7] for k, word in enumerate(passage))
+    docs = spark.createDataFrame([(k, f"{words(k, 60, 10**6)} {passage} {words(k + 9, 60, 10**6)}") for k in range(2)],
+                                 "doc_id long, text string")
+    assert 250 < len(passage) < 320
+    left = corpus_pipeline.own_text(spark, docs, "")
+    assert left.count() == 2 and left.where("text like '%houses%'").count() == 0
+
+
 @pytest.mark.parametrize("group", [simhash.GROUP, 3])
 def test_fingerprint_links_against_brute_force(spark, group):
     rng = random.Random(5)
