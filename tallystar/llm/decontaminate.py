@@ -13,15 +13,19 @@ number of documents nor on the size of the benchmark.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.llm.arrow import read_table, with_columns
+from tallystar.llm.arrow import as_bytes, read_table, slices, with_columns
 from tallystar.llm.words import folded, folded_words
+from tallystar.session import new_run_root
 
 WINDOW = 10
 MAX_COVERAGE = 0.5
@@ -194,28 +198,49 @@ class _Search:
         return [counts, spans, items]
 
 
+_SPANS = T.StructType([T.StructField("_spans", _FOUND["hit_spans"].dataType)])
 _CLEANED = T.StructType([T.StructField("_clean", T.BinaryType()), T.StructField("_share", T.DoubleType())])
 
 
-class _Remove(_Search):
-    """Cuts leaked words out of texts until none is left."""
+class _Spans(_Search):
+    """Only the spans of leaked words."""
 
     def __call__(self, texts: list[bytes | None]) -> list[list]:
-        if self.automaton is None:
-            self.automaton = PassageAutomaton(self.sent.value, self.window)
-        cleaned, shares = [], []
-        for text in texts:
-            share = 0.0
-            while text:
-                words = folded_words(text)
-                ranges, _ = self.automaton.search(words)
-                if not ranges:
-                    break
-                share = share or sum(b - a for a, b in ranges) / len(words)
-                text = _cut(text, words, ranges)
-            cleaned.append(text)
-            shares.append(share)
-        return [cleaned, shares]
+        return super().__call__(texts)[1:2]
+
+
+def _without_spans(docs: DataFrame) -> DataFrame:
+    """Replace `_spans` by the text without these words, `_clean`, and their share of its words, `_share`."""
+    stay = [f for f in docs.schema.fields if f.name != "_spans"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                cleaned, shares = [], []
+                for text, spans in zip(as_bytes(part.column("text")), part.column("_spans").to_pylist(), strict=True):
+                    if spans:
+                        words, ranges = folded_words(text), _union(spans)
+                        shares.append(sum(b - a for a, b in ranges) / len(words))
+                        cleaned.append(_cut(text, words, ranges))
+                    else:
+                        shares.append(0.0)
+                        cleaned.append(None)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in stay), pa.array(cleaned, pa.binary()), pa.array(shares, pa.float64())],
+                    names=[*(f.name for f in stay), *_CLEANED.fieldNames()])
+
+    return docs.mapInArrow(run, T.StructType([*stay, *_CLEANED.fields]))
+
+
+def _union(spans: list[dict]) -> list[tuple[int, int]]:
+    """Spans in order, those that touch or overlap as one."""
+    ranges: list[tuple[int, int]] = []
+    for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+        if ranges and begin <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
+        else:
+            ranges.append((begin, end))
+    return ranges
 
 
 def _cut(text: bytes, words: list[bytes], ranges: list[tuple[int, int]]) -> bytes:
@@ -239,20 +264,32 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     """Documents without benchmark passages, in the columns they came with.
 
     Spans of leaked words are cut out of the text, again if the cut joins words
-    into another passage.  Documents in which one block of items covers more than
-    `max_coverage` of the words are dropped.  `n_chars`, where present, is set
+    into another passage.  Documents in which items cover more than `max_coverage`
+    of the words are dropped.  `n_chars`, where present, is set
     to the new length.  Texts without a hit stay as they are, null included.
     """
     spark, columns = docs.sparkSession, docs.columns
-    for block in _blocks(items, block_words):
-        checked = with_columns(docs, _CLEANED, "text", _Remove(spark.sparkContext.broadcast(block), window))
-        docs = checked.where(F.col("_share") <= max_coverage) \
-            .withColumn("text", F.when(F.col("_share") > 0, F.col("_clean").cast("string")).otherwise(F.col("text")))
+    blocks = [spark.sparkContext.broadcast(block) for block in _blocks(items, block_words)]
+    if not blocks:
+        return docs
+    done = []
+    while not done or not docs.isEmpty():
+        # All blocks search the same text, and it is cut once for all of them.
+        found = docs.withColumn("_all", F.array().cast(_SPANS["_spans"].dataType))
+        for sent in blocks:
+            found = with_columns(found, _SPANS, "text", _Spans(sent, window)) \
+                .withColumn("_all", F.concat("_all", "_spans")).drop("_spans")
+        path = new_run_root(spark, "clean-texts")
+        checked = _without_spans(found.withColumnRenamed("_all", "_spans"))
+        # What a cut leaves may be short, so only the first search judges the coverage.
+        checked.where(F.lit(bool(done)) | (F.col("_share") <= max_coverage)).write.parquet(path)
+        checked = spark.read.parquet(path)
+        done.append(checked.where("_share = 0").select(*columns))
+        docs = checked.where("_share > 0").withColumn("text", F.col("_clean").cast("string"))
         if "n_chars" in columns:
-            docs = docs.withColumn("n_chars", F.when(F.col("_share") > 0, F.length("text").cast("long"))
-                                   .otherwise(F.col("n_chars")))
+            docs = docs.withColumn("n_chars", F.length("text").cast("long"))
         docs = docs.select(*columns)
-    return docs
+    return reduce(DataFrame.unionAll, done)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,6 +145,21 @@ def test_passages_are_found_and_removed(spark, odd, none):
     assert decontaminate.find_passages(odd, items.limit(0)).where("size(hit_spans) > 0").count() == 0
 
 
+def test_passages_do_not_depend_on_blocks_of_items(spark):
+    one, two = words(1, 30), words(2, 30)
+    rest = words(3, 200, 10**6)
+    texts = {"covered": f"{one} {two} {words(3, 40, 10**6)}", "clean": rest}
+    for name, outer, inner in (("one in two", two.split(), one), ("two in one", one.split(), two)):
+        texts[name] = " ".join([*outer[:5], inner, *outer[5:10], rest])
+    items = spark.createDataFrame([(1, one), (2, two)], "item_id long, text string")
+    docs = spark.createDataFrame(list(texts.items()), "items string, text string").coalesce(1)
+    for block_words in (decontaminate.BLOCK_WORDS, 16):
+        left = decontaminate.remove_passages(docs, items, 10, block_words=block_words)
+        assert left.columns == docs.columns
+        assert {r["items"]: r.text.strip() for r in left.collect()} == \
+            {name: rest for name in ("clean", "one in two", "two in one")}
+
+
 def test_archives_round_trip_in_segments(spark):
     long = ("<p>" + words(4, 3000) + "</p>\r\n\r\nWARC/1.1\r\n").encode()
     rows = [(1, "http://a/", long), (2, "http://b/\r\n", long), (3, None, b"short"), (4, "http://c/", b"short"),
