@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -46,23 +47,38 @@ def slices(batch: pa.RecordBatch, name: str, limit: int = SLICE_BYTES) -> Iterat
         yield batch.slice(start, rows)
 
 
+def map_batches(frame: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """`mapInArrow` that gives memory back when a task ends, as idle workers live on beside later stages."""
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return frame.mapInArrow(tidy, schema)
+
+
 def with_columns(frame: DataFrame, added: T.StructType, text: str,
-                 compute: Callable[[list[bytes | None]], list[list]]) -> DataFrame:
+                 compute: Callable[[list[bytes | None]], list[list]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """The frame with columns computed from its text column.
 
     `compute` gets the texts of some rows as UTF-8 bytes and returns one list
-    for each added column.  Columns that the frame already has under an added
-    name are replaced.
+    for each added column; it gets about `slice_bytes` of text at a time.  Columns
+    that the frame already has under an added name are replaced.
     """
     base = without(frame, added.fieldNames())
     fields = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, slice_bytes):
                 values = compute(as_bytes(part.column(text)))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, *(pa.array(v, f.type) for v, f in zip(values, fields, strict=True))],
                     names=[*part.schema.names, *fields.names])
 
-    return base.mapInArrow(run, T.StructType([*base.schema.fields, *added.fields]))
+    return map_batches(base, run, T.StructType([*base.schema.fields, *added.fields]))
