@@ -5,9 +5,9 @@ document streams through it word by word while the length of the longest match
 ending at the current word is tracked; wherever that length reaches a window,
 the window's words are part of a leaked passage.
 
-Items are dealt into blocks of bounded size.  Only one block's words are sent
-to the executors for a pass, so the memory of a task depends neither on the
-number of documents nor on the size of the benchmark.
+Items are dealt into blocks of bounded size, and a task has the automaton of one
+block at a time.  So its memory depends on the number of documents not at all, and on the
+benchmark only by its plain text.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.llm.arrow import as_bytes, read_table, slices, with_columns
+from tallystar.llm.arrow import SLICE_BYTES, read_table, with_columns
 from tallystar.llm.words import folded, folded_words
 from tallystar.session import new_run_root
 
@@ -152,90 +151,80 @@ def _blocks(items: DataFrame, block_words: int):
         yield [(row.name, bytes(row.text)) for row in part.toLocalIterator()]
 
 
+def _sent_blocks(spark: SparkSession, items: DataFrame, block_words: int) -> list:
+    return [spark.sparkContext.broadcast(block) for block in _blocks(items, block_words)]
+
+
+class _Search:
+    """Searches texts for all items, one block of them after the other."""
+
+    def __init__(self, blocks: list, window: int):
+        self.blocks, self.window, self.only = blocks, window, None
+
+    @property
+    def slice_bytes(self) -> int:
+        """With several blocks each slice of texts builds their automata anew, so slices are larger."""
+        return SLICE_BYTES if len(self.blocks) < 2 else 16 * SLICE_BYTES
+
+    def _automata(self) -> Iterator[PassageAutomaton]:
+        if len(self.blocks) == 1:
+            self.only = self.only or PassageAutomaton(self.blocks[0].value, self.window)
+            yield self.only
+        else:
+            for block in self.blocks:
+                yield PassageAutomaton(block.value, self.window)
+
+    def search(self, texts: list[bytes | None]) -> Iterator[tuple[int, list[tuple[int, int]], set]]:
+        """For each text its number of words, the merged spans of leaked words, and the items they come from."""
+        found: list[tuple[list, set]] = [([], set()) for _ in texts]
+        for automaton in self._automata():
+            for text, (spans, items) in zip(texts, found, strict=True):
+                own, names = automaton.search(folded_words(text or b""))
+                spans += own
+                items |= names
+        for text, (spans, items) in zip(texts, found, strict=True):
+            yield len(folded_words(text or b"")), _union(spans), items
+
+    def __call__(self, texts: list[bytes | None]) -> list[list]:
+        rows = [(count, [{"begin": a, "end": b} for a, b in spans], sorted(name for name in items if name is not None))
+                for count, spans, items in self.search(texts)]
+        return [list(column) for column in zip(*rows, strict=True)]
+
+
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
     """Documents with the words that benchmark items share with them.
 
-    Adds `n_words`, `hit_spans` (word ranges, first and past the last; ranges
-    from different blocks of items may overlap) and `items` (sorted ids as strings).  A window is `window` consecutive words
+    Adds `n_words`, `hit_spans` (separate word ranges in order, first and past the
+    last) and `items` (sorted ids as strings).  A window is `window` consecutive words
     of an item, or the whole item if it is shorter.  A null or empty text has no
     words; null item texts match nothing, and items with a null id count as
     leaks without being named.  Repeated items and repeated documents are
     treated each on its own.
     """
-    spark = docs.sparkSession
-    found = None
-    for block in _blocks(items, block_words):
-        sent = spark.sparkContext.broadcast(block)
-        part = with_columns(docs if found is None else found.withColumnsRenamed(
-            {name: f"_before_{name}" for name in ("hit_spans", "items")}),
-            _FOUND, "text", _Search(sent, window))
-        found = part if found is None else part.withColumns({
-            "hit_spans": F.concat("_before_hit_spans", "hit_spans"),
-            "items": F.array_union("_before_items", "items"),
-        }).drop("_before_hit_spans", "_before_items")
-    if found is None:
-        found = with_columns(docs, _FOUND, "text", _Search(spark.sparkContext.broadcast([]), window))
-    return found.withColumn("items", F.array_sort("items"))
+    search = _Search(_sent_blocks(docs.sparkSession, items, block_words), window)
+    return with_columns(docs, _FOUND, "text", search, search.slice_bytes)
 
 
-class _Search:
-    """Searches texts for one block of items; the automaton is built once in each task."""
-
-    def __init__(self, sent, window: int):
-        self.sent, self.window, self.automaton = sent, window, None
-
-    def __call__(self, texts: list[bytes | None]) -> list[list]:
-        if self.automaton is None:
-            self.automaton = PassageAutomaton(self.sent.value, self.window)
-        counts, spans, items = [], [], []
-        for text in texts:
-            words = folded_words(text or b"")
-            ranges, names = self.automaton.search(words)
-            counts.append(len(words))
-            spans.append([{"begin": a, "end": b} for a, b in ranges])
-            items.append([name for name in names if name is not None])
-        return [counts, spans, items]
-
+_CLEANED = T.StructType([T.StructField("_clean", T.StringType()), T.StructField("_share", T.DoubleType())])
 
-_SPANS = T.StructType([T.StructField("_spans", _FOUND["hit_spans"].dataType)])
-_CLEANED = T.StructType([T.StructField("_clean", T.BinaryType()), T.StructField("_share", T.DoubleType())])
 
-
-class _Spans(_Search):
-    """Only the spans of leaked words."""
+class _Clean(_Search):
+    """The text without leaked passages, null if it has none, and their share of its words."""
 
     def __call__(self, texts: list[bytes | None]) -> list[list]:
-        return super().__call__(texts)[1:2]
-
-
-def _without_spans(docs: DataFrame) -> DataFrame:
-    """Replace `_spans` by the text without these words, `_clean`, and their share of its words, `_share`."""
-    stay = [f for f in docs.schema.fields if f.name != "_spans"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                cleaned, shares = [], []
-                for text, spans in zip(as_bytes(part.column("text")), part.column("_spans").to_pylist(), strict=True):
-                    if spans:
-                        words, ranges = folded_words(text), _union(spans)
-                        shares.append(sum(b - a for a, b in ranges) / len(words))
-                        cleaned.append(_cut(text, words, ranges))
-                    else:
-                        shares.append(0.0)
-                        cleaned.append(None)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(f.name) for f in stay), pa.array(cleaned, pa.binary()), pa.array(shares, pa.float64())],
-                    names=[*(f.name for f in stay), *_CLEANED.fieldNames()])
-
-    return docs.mapInArrow(run, T.StructType([*stay, *_CLEANED.fields]))
+        cleaned: list[str | None] = []
+        shares = []
+        for text, (count, spans, _) in zip(texts, self.search(texts), strict=True):
+            shares.append(sum(b - a for a, b in spans) / count if spans else 0.0)
+            cleaned.append(_cut(text, folded_words(text), spans).decode("utf-8", "replace") if spans else None)
+        return [cleaned, shares]
 
 
-def _union(spans: list[dict]) -> list[tuple[int, int]]:
+def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Spans in order, those that touch or overlap as one."""
     ranges: list[tuple[int, int]] = []
-    for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+    for begin, end in sorted(spans):
         if ranges and begin <= ranges[-1][1]:
             ranges[-1] = (ranges[-1][0], max(end, ranges[-1][1]))
         else:
@@ -269,23 +258,18 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW,
     to the new length.  Texts without a hit stay as they are, null included.
     """
     spark, columns = docs.sparkSession, docs.columns
-    blocks = [spark.sparkContext.broadcast(block) for block in _blocks(items, block_words)]
-    if not blocks:
+    clean = _Clean(_sent_blocks(spark, items, block_words), window)
+    if not clean.blocks:
         return docs
     done = []
     while not done or not docs.isEmpty():
-        # All blocks search the same text, and it is cut once for all of them.
-        found = docs.withColumn("_all", F.array().cast(_SPANS["_spans"].dataType))
-        for sent in blocks:
-            found = with_columns(found, _SPANS, "text", _Spans(sent, window)) \
-                .withColumn("_all", F.concat("_all", "_spans")).drop("_spans")
         path = new_run_root(spark, "clean-texts")
-        checked = _without_spans(found.withColumnRenamed("_all", "_spans"))
+        checked = with_columns(docs, _CLEANED, "text", clean, clean.slice_bytes)
         # What a cut leaves may be short, so only the first search judges the coverage.
         checked.where(F.lit(bool(done)) | (F.col("_share") <= max_coverage)).write.parquet(path)
         checked = spark.read.parquet(path)
         done.append(checked.where("_share = 0").select(*columns))
-        docs = checked.where("_share > 0").withColumn("text", F.col("_clean").cast("string"))
+        docs = checked.where("_share > 0").withColumn("text", F.col("_clean"))
         if "n_chars" in columns:
             docs = docs.withColumn("n_chars", F.length("text").cast("long"))
         docs = docs.select(*columns)
@@ -296,13 +280,7 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark passages, and which items leaked."""
     found = find_passages(read_table(spark, folder, "documents").select("doc_id", "text"),
                           read_table(spark, folder, "benchmark"))
-    # Each span adds the words past those that earlier spans reached.
-    hits = F.aggregate(
-        F.array_sort("hit_spans"), F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("to")),
-        lambda so_far, s: F.struct(
-            (so_far["n"] + F.greatest(F.lit(0), s["end"] - F.greatest(s["begin"], so_far["to"]))).alias("n"),
-            F.greatest(so_far["to"], s["end"]).alias("to")),
-        lambda done: done["n"])
+    hits = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["begin"])
     return found.select(
         "doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"),

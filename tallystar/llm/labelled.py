@@ -31,8 +31,18 @@ def sample_per_class(labelled: DataFrame, docs: DataFrame, rows: int) -> DataFra
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
 
 
+def _learned(labels: DataFrame, parts: int) -> DataFrame:
+    """Labels without those whose hash part is 0, which are held out."""
+    return labels.where(hash_part(F.col("doc_id"), parts) != 0)
+
+
+def quality_share(labels: DataFrame, parts: int = 5) -> float | None:
+    """The share of label 1 among the quality labels to learn from; null without any."""
+    return _learned(labels, parts).agg(F.avg("quality")).first()[0]
+
+
 def quality_sample(docs: DataFrame, labels: DataFrame, rows: int, parts: int = 5) -> DataFrame:
-    """Documents with quality labels, without those whose hash part is 0, which are held out."""
-    known = labels.where(hash_part(F.col("doc_id"), parts) != 0) \
+    """Documents with quality labels, without those that are held out."""
+    known = _learned(labels, parts) \
         .select("doc_id", F.col("quality").cast("int").alias("label"))
     return sample_per_class(known, docs, rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystar.llm.arrow import as_bytes, read_table, with_columns
-from tallystar.llm.labelled import quality_sample
+from tallystar.llm.labelled import quality_sample, quality_share
 from tallystar.llm.words import hash_part
 
 WIDTH = 4
@@ -30,6 +30,7 @@ EPOCHS = 8
 BATCH = 64
 RATE = 0.01
 ACCEPT = 0.3
+SCORE_DIGITS = 9  # further ones depend on the order in which sums are taken
 
 
 @dataclass
@@ -58,9 +59,13 @@ def _new_network(rng: np.random.Generator) -> Network:
 
 
 def _layout(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts end to end, each filled up with zero bytes to whole steps; the steps of each."""
-    steps = np.array([max(1, -(-len(t) // STEP)) for t in texts])
-    joined = b"".join(t.ljust(n * STEP, b"\0") for t, n in zip(texts, steps.tolist(), strict=True))
+    """All texts end to end, each filled up with zero bytes to whole steps; the steps of each.
+
+    A text begins with zero bytes too, so that no filter sees two texts at once.
+    """
+    lead = bytes(WIDTH - 1)
+    steps = np.array([-(-(len(t) + len(lead)) // STEP) for t in texts])
+    joined = b"".join((lead + t).ljust(n * STEP, b"\0") for t, n in zip(texts, steps.tolist(), strict=True))
     return np.frombuffer(joined + bytes(WIDTH), np.uint8), steps
 
 
@@ -168,13 +173,13 @@ def score_quality(docs: DataFrame, training_docs: DataFrame, labels: DataFrame,
     sample = quality_sample(training_docs, labels, sample_rows).orderBy("doc_id", "text").toArrow()
     texts = [text or b"" for text in as_bytes(sample.column("text").combine_chunks())]
     target = np.array(sample.column("label").to_pylist(), float)
-    shares = labels.where("quality is not null").agg(F.avg("quality")).first()[0]
+    shares = quality_share(labels)
     if len(set(target.tolist())) < 2:
         return docs.withColumn("score", F.lit(1.0 if shares is None else float(shares)))
     net = train(texts, target, shares)
     tables = net.pair_tables()
     return with_columns(docs, _SCORE, "text", lambda rows: [
-        score_texts(net, tables, [text or b"" for text in rows]).astype(float).tolist()])
+        score_texts(net, tables, [text or b"" for text in rows]).astype(float).round(SCORE_DIGITS).tolist()])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

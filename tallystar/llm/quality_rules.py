@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallystar.llm.arrow import read_table, with_columns
-from tallystar.llm.labelled import quality_sample
+from tallystar.llm.labelled import quality_sample, quality_share
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -161,7 +161,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
     target = sample.label.to_numpy(float)
     if len(set(target.tolist())) < 2:
         return None
-    share = labels.where("quality is not null").agg(F.avg("quality")).first()[0]
+    share = quality_share(labels)
     weights = np.where(target == 1, share / target.mean(), (1 - share) / (1 - target.mean()))
     return train(np.stack(sample.features.to_numpy()), target, weights)
 

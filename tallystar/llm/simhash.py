@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.llm.arrow import read_table, with_columns
+from tallystar.llm.arrow import map_batches, read_table, with_columns
 from tallystar.llm.components import connected_components
 from tallystar.session import new_run_root
 
@@ -145,7 +145,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group: int = GROUP)
             yield pa.RecordBatch.from_arrays([pa.array(ring_keys(own).ravel().view(np.int64)),
                                               pa.array(np.repeat(own, 10).view(np.int64))], names=["key", "print"])
 
-    keyed = prints.mapInArrow(spread, "key bigint, print bigint")
+    keyed = map_batches(prints, spread, "key bigint, print bigint")
     large = keyed.groupBy("key").count().where(F.col("count") > group) \
         .select("key", F.ceil(2 * F.col("count") / group).cast("int").alias("parts"))
     path = new_run_root(prints.sparkSession, "large-groups")
@@ -176,8 +176,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, group: int = GROUP)
         for a, b in _links(keys, rows[3].view(np.uint64), max_bits):
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], names=["a", "b"])
 
-    return dealt.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two") \
-        .mapInArrow(link, "a bigint, b bigint")
+    return map_batches(dealt.repartition("key", "one", "two").sortWithinPartitions("key", "one", "two"), link,
+                       "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:

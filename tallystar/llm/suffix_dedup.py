@@ -29,14 +29,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.llm.arrow import as_bytes, column, read_table, slices, without
+from tallystar.llm.arrow import as_bytes, column, map_batches, read_table, slices, without
 from tallystar.llm.suffix_merge import front_code, merge_runs
 from tallystar.session import new_run_root
 
 LENGTH = 400
 # Suffixes of one anchor that are compared in one task at most; larger groups are split.
 GROUP = 50_000
-RUN_BYTES = 64 << 20
+RUN_BYTES = 16 << 20
 PIECE = 1 << 20
 
 _PLACE_BITS = 22
@@ -133,7 +133,7 @@ def _anchor_table(docs: DataFrame, length: int) -> DataFrame:
                          *(pa.array(x.astype(np.int32)) for x in (first, count, after))], names=names)
 
     path = new_run_root(docs.sparkSession, "anchors")
-    docs.where(F.col("size") >= length).select("row", "size", "data").mapInArrow(run, _ANCHORS).write.parquet(path)
+    map_batches(docs.where(F.col("size") >= length).select("row", "size", "data"), run, _ANCHORS).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -274,10 +274,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, group: int = GROUP) ->
     wanted = dealt.select("ref.row", "ref.size", F.struct(
         "anchor", "around", "copies", bucket.alias("bucket"), "ref.first", "ref.count", "ref.after").alias("want")) \
         .groupBy("row", "size").agg(F.collect_list("want").alias("wanted"))
-    runs = docs.select("row", "size", "data").join(wanted, ["row", "size"]).select("data", "wanted") \
-        .mapInArrow(lambda batches: _suffix_runs(batches, length), _RUNS)
-    partly = runs.repartition(n, "bucket").mapInArrow(
-        lambda batches: _repeated_starts(batches, length), "anchor bigint, around bigint, begin int, end int")
+    texts = docs.select("row", "size", "data").join(wanted, ["row", "size"]).select("data", "wanted")
+    runs = map_batches(texts, lambda batches: _suffix_runs(batches, length), _RUNS)
+    partly = map_batches(runs.repartition(n, "bucket"), lambda batches: _repeated_starts(batches, length),
+                         "anchor bigint, around bigint, begin int, end int")
     wholly = around.where("copies > 1").select("anchor", "around", F.lit(0).alias("begin"), F.col("ref.count").alias("end"))
     return found.join(wholly.unionAll(partly), ["anchor", "around"]).groupBy("row", "size").agg(F.collect_list(
         F.struct((F.col("first") + F.col("begin")).alias("begin"), (F.col("first") + F.col("end")).alias("end")))
@@ -329,7 +329,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
                      *(pa.array(v, t) for v, t in zip(zip(*rows, strict=True), types, strict=True))],
                     names=[*(f.name for f in stay), *_REMOVED.fieldNames()])
 
-    return joined.mapInArrow(run, T.StructType([*stay, *_REMOVED.fields]))
+    return map_batches(joined, run, T.StructType([*stay, *_REMOVED.fields]))
 
 
 def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:

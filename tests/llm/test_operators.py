@@ -116,6 +116,32 @@ def test_fingerprint_links_against_brute_force(spark, group):
     assert {v: got.get(v, v) for v in signed} == {v: find(v) for v in signed}
 
 
+def test_pipeline_keeps_columns_that_stages_use_themselves(spark, tmp_path):
+    docs = spark.createDataFrame([(k, words(k, 80, 10**6), "s", 1, "own", b"d", 0.5) for k in range(4)],
+                                 "doc_id long, text string, source string, size int, row string, data binary, score double")
+    labels = spark.createDataFrame([(k, 1) for k in range(4)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    for stage in (corpus_pipeline.good_quality, corpus_pipeline.own_text):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.columns == docs.columns
+        assert sorted(map(tuple, left.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_scores_depend_on_neither_neighbours_nor_held_out_labels(spark):
+    rng = np.random.default_rng(3)
+    net = quality_cnn._new_network(rng)
+    texts = [bytes(rng.integers(97, 123, size).astype(np.uint8)) for size in (0, 1, 124, 125, 126, 127, 128, 129, 900)]
+    scores = quality_cnn.score_texts(net, net.pair_tables(), texts)
+    assert np.allclose(quality_cnn.score_texts(net, net.pair_tables(), texts[::-1])[::-1], scores, atol=1e-12)
+    docs = spark.createDataFrame([(k, words(k, 30)) for k in range(60)], "doc_id long, text string")
+    held_out = "crc32(cast(cast(doc_id as string) as binary)) % 5 = 0"
+    labels = docs.selectExpr("doc_id", "doc_id % 2 quality")
+    changed = labels.selectExpr("doc_id", f"if({held_out}, 0, quality) quality")
+    first, second = ({r.doc_id: r.score for r in quality_cnn.score_quality(docs, docs, known).collect()}
+                     for known in (labels, changed))
+    assert first == second
+
+
 def test_near_duplicates_keep_one_each(odd, none):
     kept = simhash.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
