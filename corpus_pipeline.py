@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrow import read_table
+from tallystar.llm.arrow import column, read_table
 from tallystar.llm.decontaminate import remove_passages
 from tallystar.llm.quality_cnn import ACCEPT, score_quality
 from tallystar.llm.simhash import drop_near_duplicates
@@ -24,10 +24,19 @@ from tallystar.session import new_run_root
 PASSAGE_BYTES = 250
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """`doc_id`, `text` and all other columns as one, so that none clashes with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*(column(c) for c in docs.columns if c != "text")).alias("others"))
+
+
+def _unbundled(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*("text" if c == "text" else F.col("others").getField(c).alias(c) for c in columns))
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = score_quality(docs, docs, read_table(spark, folder, "labels"))
-    return scored.where(F.col("score") >= ACCEPT).select(*docs.columns)
+    scored = score_quality(_bundled(docs), docs, read_table(spark, folder, "labels"))
+    return _unbundled(scored.where(F.col("score") >= ACCEPT), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,11 +46,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def own_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that occur elsewhere in the corpus."""
-    left = remove_repeats(docs, PASSAGE_BYTES)
+    found = remove_repeats(_bundled(docs), PASSAGE_BYTES)
+    left = _unbundled(found, docs.columns)
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long"))
-                               .otherwise(F.col("n_chars")))
-    return left.select(*docs.columns)
+        left = left.withColumn("n_chars", F.length("text").cast("long"))
+    return left
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
