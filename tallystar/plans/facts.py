@@ -9,6 +9,7 @@ diverts them and writes the rest.  NULL keys are not orphans.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -149,10 +150,10 @@ def by_date_ranges(df: DataFrame) -> DataFrame:
 
     Each task then holds a contiguous slice of dates, so a date folder gets a
     few large files instead of one small file per task, and a busy date is
-    still split over several tasks.
+    still split over several tasks.  Without a fixed number of partitions, adaptive
+    execution merges small ones, so an hour's rows make few files.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, "tx_date", "tx_id")
+    return df.repartitionByRange("tx_date", "tx_id")
 
 
 def _write_split(wh: Warehouse, flagged: DataFrame, quarantine_orphans: bool) -> tuple[int, int]:
@@ -198,6 +199,62 @@ def load_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_merc
     return LoadResult(batch, appended, quarantined, watermark)
 
 
+def waiting_payments(wh: Warehouse) -> DataFrame:
+    """Quarantined payments that are not in the fact table, each by its earliest row."""
+    rows = wh.read("fact_quarantine").join(wh.read("quarantine_released"), "tx_id", "left_anti")
+    return first_per_key(rows, ["tx_id"], [F.col("loaded_at").asc_nulls_last()])
+
+
+def release(wh: Warehouse, payments: DataFrame, run_ts: datetime) -> int:
+    """Note that quarantined payments no longer wait; returns how many did."""
+    ids = payments.select("tx_id", schemas.ts_literal(run_ts).alias("released_at")).distinct()
+    return wh.append("quarantine_released", insert_if_absent(ids, wh.read("quarantine_released"), ["tx_id"]))
+
+
+@dataclass
+class Arrivals:
+    """Outcome of a load: facts added, payments that wait for a key, and staged ids that are in neither place."""
+
+    appended: int
+    waiting: int
+    lost: int
+
+
+def load_arrivals(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_merchant: DataFrame, run_ts: datetime,
+                  check_orphans: Callable[[int], None] = lambda found: None) -> Arrivals:
+    """Load newly staged rows, whatever their ids, and waiting payments whose keys are known by now.
+
+    Each payment comes once, from its earliest row.  Rows of payments that are
+    facts already change nothing, so a load can be repeated after a failure.  `check_orphans`
+    gets the number of payments with unknown keys before anything is written.
+    """
+    staged = staged.where(F.col("tx_id").isNotNull())
+    dims = dim_client, dim_merchant
+    waited = waiting_payments(wh).drop("missing").withColumn("loaded_at", schemas.ts_literal(run_ts))
+    fresh = as_fact_rows(earliest_staged(staged).join(waited.select("tx_id"), "tx_id", "left_anti"), run_ts)
+    fresh = insert_if_absent(fresh, wh.read("fact_transactions"), ["tx_id"], range_key="tx_id")
+    both = fresh.withColumn("waited", F.lit(False)).unionByName(waited.withColumn("waited", F.lit(True)))
+    flagged = flag_orphans(both, *dims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        orphans = flagged.where(F.col("missing").isNotNull())
+        waiting = orphans.count()
+        check_orphans(waiting)
+        wh.append("fact_quarantine", insert_if_absent(orphans.where(~F.col("waited")).drop("waited"),
+                                                      wh.read("fact_quarantine"), ["tx_id"]))
+        clean = flagged.where(F.col("missing").isNull()).drop("missing")
+        released = clean.where("waited").drop("waited")
+        # Few, but their ids may be old: they are looked up apart from the new ones.
+        loaded = clean.where(~F.col("waited")).drop("waited").unionByName(
+            insert_if_absent(released, wh.read("fact_transactions"), ["tx_id"], range_key="tx_id"))
+        appended = wh.append("fact_transactions", loaded, partition_by=("tx_date",), prepare=by_date_ranges)
+        release(wh, released, run_ts)
+    finally:
+        flagged.unpersist()
+    known = insert_if_absent(staged.select("tx_id").distinct(), wh.read("fact_transactions"), ["tx_id"], range_key="tx_id")
+    lost = known.join(wh.read("fact_quarantine"), "tx_id", "left_anti").count()
+    return Arrivals(appended, waiting, lost)
+
+
 def _warehouse_with_dimensions(spark: SparkSession, source_dir: str, label: str) -> Warehouse:
     wh = Warehouse(spark, new_run_root(spark, label))
     load_client_dimension(wh, landed.client_export(spark, source_dir))
@@ -290,6 +347,8 @@ def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
         orphans = latest.where(F.col("missing").isNotNull())
         wh.append("fact_quarantine",
                   insert_if_absent(orphans, wh.read("fact_quarantine"), ["tx_id", "loaded_at"]))
+        # The payment itself is in the fact table and doesn't wait.
+        release(wh, orphans.join(current, "tx_id", "left_semi"), run_ts)
         if changed.isEmpty():
             return []
         # At most one value for each day of the calendar.

@@ -96,40 +96,22 @@ def refresh_daily_window(wh: Warehouse, facts: DataFrame, dim_client: DataFrame
     """Replace the mart's rows dated ``as_of - days`` or later, keep older ones.
 
     ``days=None`` rebuilds every date (a backfill).  The new version is the
-    kept old rows (of ``previous``, by default the published mart) plus the
-    recomputed window, published atomically after the key check; the
-    previous version stays current if anything fails.
+    kept old rows (of ``previous``, by default the newest version written, published
+    or held back) plus the recomputed window, published atomically after the key check; the
+    version that readers see stays current if anything fails.
     """
     since = None if days is None else window_start(as_of, days)
-    if since is not None and previous is None:
-        since = min(since, _held_back_since(wh, days) or since)
     fresh = daily_rows(facts, dim_client, dim_merchant, run_ts, since)
-    if since is None:
+    base = previous if previous is not None else latest_daily_rows(wh)
+    if since is None or base is None:
         new_version = fresh
     else:
-        base = previous if previous is not None else wh.read_published("daily_city_category")
         kept = base.where(F.col("report_date") < schemas.date_literal(since))
         new_version = kept.unionByName(fresh)
     return wh.publish("daily_city_category", new_version, checks=[key_check(DAILY_KEY)],
                       strict=strict, version=version)
 
 
-def _held_back_since(wh: Warehouse, days: int) -> date | None:
-    """The first date to refresh again after versions that were not published, if there are any.
-
-    Those versions' dates are missing from the published mart, or are there as
-    of an earlier run.
-    """
-    written = wh.latest_written("daily_city_category")
-    current = wh.current_version("daily_city_category")
-    if written is None or written[0] == current:
-        return None
-    if current is None:
-        return latest_daily_rows(wh).agg(F.min("report_date")).first()[0]
-    last = wh.read_published("daily_city_category").agg(F.max("report_date")).first()[0]
-    return None if last is None else window_start(last, days)
-
-
 def latest_daily_rows(wh: Warehouse) -> DataFrame | None:
     """Rows of the newest written daily-mart version, published or held back."""
     written = wh.latest_written("daily_city_category")

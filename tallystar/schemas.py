@@ -124,12 +124,15 @@ REPLACEABLE = {"fact_transactions": "tx_date", "transactions_wide": "tx_month"}
 # Side tables: quarantines, the clean staging split and the client history.
 SIDE_TABLES: dict[str, T.StructType] = {
     "fact_quarantine": FACT_QUARANTINE,
+    # Quarantined payments that have reached the fact table since.
+    "quarantine_released": ddl_schema("tx_id bigint, released_at timestamp_ntz"),
     "client_history": CLIENT_HISTORY,
     "staging_clean": TRANSACTIONS_RAW,
     "staging_quarantine": ddl_schema("tx_id bigint, loaded_at timestamp_ntz, rule string"),
     "message_quarantine": ddl_schema(
         "topic string, msg_partition int, msg_offset bigint, payload string, "
         "broker_ts timestamp_ntz, reason string"),
+    "messages_replayed": ddl_schema("topic string, msg_partition int, msg_offset bigint"),
 }
 
 

@@ -55,6 +55,12 @@ class FileSystem:
         found = (str(s.getPath()) for s in fs.listStatus(path) if s.isFile())
         return sorted(f for f in found if f.rsplit("/", 1)[-1][0] not in "_.")
 
+    def file_sizes(self, uri: str) -> list[tuple[str, int]]:
+        """The data files directly in a folder, with their sizes in bytes."""
+        path, fs = self._path(uri)
+        found = ((str(s.getPath()), int(s.getLen())) for s in fs.listStatus(path) if s.isFile())
+        return sorted((name, size) for name, size in found if name.rsplit("/", 1)[-1][0] not in "_.")
+
     def write_text(self, uri: str, text: str) -> None:
         """Create a small text file; fails if it already exists (write-once).
 
@@ -151,6 +157,10 @@ class Warehouse:
         return [f"{path}/{name}" for name in self.fs.list_names(path) if name.startswith("load=")
                 and self.fs.exists(f"{path}/{name}/" + ("_SUCCESS" if name == STREAM_LOAD else "_files"))]
 
+    def stored_files(self, table: str) -> list[str]:
+        """The data files of all committed loads of a table that keeps each load in its own folder."""
+        return [name for load in self.loads(table) for name in self.fs.data_files(load)]
+
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """An append table, or an empty frame of its schema if never written."""
         schema = schema or self.schema_of(table)
@@ -211,6 +221,29 @@ class Warehouse:
         self.fs.write_text(f"{self.path(table)}/_generations/{number:06d}", "\n".join([name, *sorted(values)]))
         return rows
 
+    def partition_files(self, table: str) -> dict[str, list[tuple[str, int]]]:
+        """Files of a replaceable table that readers take, with their bytes, by partition value as text."""
+        replaced, found = set(self.replaced_partitions(table)), {}
+        for folder in self.loads(table):
+            for name in self.fs.list_names(folder):
+                value = name.partition("=")[2]
+                value = "null" if value == "__HIVE_DEFAULT_PARTITION__" else value
+                if "=" in name and (folder.rpartition("gen=")[2], value) not in replaced:
+                    found.setdefault(value, []).extend(self.fs.file_sizes(f"{folder}/{name}"))
+        return {value: files for value, files in found.items() if files}
+
+    def generation(self, table: str) -> int:
+        """The number of the newest generation of a replaceable table, from 0."""
+        return len(self._generations(table)) - 1
+
+    def partitions_since(self, table: str, generation: int) -> set[str]:
+        """Partitions that later generations than this one have replaced or added to."""
+        values = set()
+        for name, replaced in self._generations(table)[generation + 1:]:
+            written = {n.partition("=")[2] for n in self.fs.list_names(f"{self.path(table)}/gen={name}") if "=" in n}
+            values |= replaced | {"null" if v == "__HIVE_DEFAULT_PARTITION__" else v for v in written}
+        return values
+
     def watermark(self, table: str, key: str = "tx_id") -> int:
         """Largest ``key`` in an append table, 0 when empty, read from file footers.
 

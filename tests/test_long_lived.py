@@ -82,17 +82,24 @@ def _days(frame):
     return sorted({r.report_date.isoformat() for r in frame.collect()})
 
 
-def test_dates_of_held_back_refreshes_are_not_lost(spark):
+def test_refreshes_build_on_versions_that_were_held_back(spark):
     folder = write_inputs(spark)
     build = facts.derive_facts(spark, folder)
     wh = Warehouse(spark, new_run_root(spark, "test-held-back"))
     no_city = build.dim_client.selectExpr("client_id", "CAST(NULL AS STRING) city")
-    for day in (3, 5):
-        held = marts.refresh_daily_window(wh, build.facts, no_city, build.dim_merchant, date(2026, 10, day),
-                                          settings.RUN_TS, strict=False)
-        assert not held.published and held.failures > 0
-    marts.refresh_daily_window(wh, build.facts, build.dim_client, build.dim_merchant, date(2026, 10, 18),
-                               settings.RUN_TS)
+    held = marts.refresh_daily_window(wh, build.facts, no_city, build.dim_merchant, date(2026, 10, 5),
+                                      settings.RUN_TS, strict=False)
+    assert not held.published and held.failures > 0
+    later = marts.refresh_daily_window(wh, build.facts, build.dim_client, build.dim_merchant, date(2026, 10, 17),
+                                       settings.RERUN_TS, strict=False)
+    assert not later.published and _days(wh.read_published("daily_city_category")) == []
+    old, new = (sorted(map(str, rows.where("report_date < '2026-10-10'").collect()))
+                for rows in (wh.read_path(held.path, schemas.DAILY_CITY_CATEGORY), marts.latest_daily_rows(wh)))
+    assert old == new and len(old) == 3
+    fresh = marts.latest_daily_rows(wh).where("report_date >= '2026-10-10'").collect()
+    assert fresh and all(r.city and r.updated_at == settings.RERUN_TS for r in fresh)
+    marts.refresh_daily_window(wh, build.facts, build.dim_client, build.dim_merchant, date(2026, 10, 17), settings.RERUN_TS,
+                               days=None)
     assert _days(wh.read_published("daily_city_category")) == \
         ["2026-09-30", "2026-10-02", "2026-10-03", "2026-10-10", "2026-10-11"]
 
