@@ -11,6 +11,7 @@ like the jobs.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 _PREFIX = "-- with: "
@@ -35,9 +36,9 @@ def reference_sql(name: str) -> str:
     """The full SQL text of one query's reference.
 
     A first line ``-- with: a, b`` prepends the common table expressions of
-    the shared files ``a.sql`` and ``b.sql``.
+    the shared files ``a.sql`` and ``b.sql``; ``{name}`` stands for another query's text.
     """
-    text = _read(name)
+    text = re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), _read(name))
     if not text.startswith(_PREFIX):
         return text
     first, _, body = text.partition("\n")
