@@ -7,7 +7,9 @@ encoded once, which takes a fraction of the time of encoding whole texts.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -37,7 +39,10 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # White space beyond ASCII begins with these bytes; other characters that do just aren't followed by a cut.
     wide = (second == 0xC2) | np.isin(third.astype(np.int32) << 8 | second, (0xE19A, 0xE280, 0xE281, 0xE380))
     cuts = spaces[np.where(last < 128, last > 32, ~wide)]
-    starts = np.union1d(cuts, ends[:-1][np.diff(ends) > 0]).astype(np.int32)
+    begins = np.zeros(ends[-1] + 1, bool)
+    begins[cuts] = begins[ends] = True
+    begins[-1] = False
+    starts = np.flatnonzero(begins)
     edges = pa.py_buffer(np.append(starts, ends[-1]).astype(np.int32))
     return pa.Array.from_buffers(pa.binary(), len(starts), [None, edges, texts.buffers()[2]]), \
         np.searchsorted(starts, ends)
@@ -57,15 +62,51 @@ def encode_texts(texts: pa.Array, encode: Callable[[list[str]], Iterable[list[in
     return pa.ListArray.from_arrays(ids.offsets.take(pa.array(first)), ids.values)
 
 
+# The byte-level vocabulary's split of a text into parts: contractions, letters, digits, other characters, white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+COMMON = "\0-\u052f"  # Latin, Greek, Cyrillic: letters that every version of Unicode knows
+LONG = 500
+
+
 @lru_cache(maxsize=2)
-def byte_encoder(vocabulary: bytes, plain: bool = False) -> Callable[[list[str]], Iterable[list[int]]]:
-    """Encodes words by a byte-level vocabulary; `plain` takes the names of special tokens in texts as text."""
+def byte_encoder(vocabulary: bytes, plain: bool = False) -> Callable[[list[str]], list[list[int]]]:
+    """Encodes words by a byte-level vocabulary; `plain` takes the names of special tokens in texts as text.
+
+    Most words go through tiktoken, which is several times as fast and merges by
+    the order of ids.  Special tokens, very long words, and scripts that the two libraries
+    may split differently are left to tokenizers, and so are all words if ids
+    are not in the order of merges.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task on each core already
     tokenizer = Tokenizer.from_str(vocabulary.decode("utf-8"))
     tokenizer.encode_special_tokens = plain
-    return lambda words: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    tokens = byte_tokens(vocabulary).to_pylist()
+    merges = [tokenizer.token_to_id("".join(pair)) for pair in _merges(vocabulary)]
+    ranks = {token: number for number, token in enumerate(tokens) if token is not None and number not in special.values()}
+    fast = Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}) if merges == sorted(merges) else None
+    names = [] if plain else [re.escape(name) for name in special]
+    odd = re.compile("|".join([f"[^{COMMON}]", *names, f".{{{LONG}}}"]), re.DOTALL)
+
+    def encode(words: list[str]) -> list[list[int]]:
+        if fast is None:
+            return [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        ids = [None if odd.search(word) else fast.encode_ordinary(word) for word in words]
+        rest = [number for number, found in enumerate(ids) if found is None]
+        found = tokenizer.encode_batch_fast([words[number] for number in rest], add_special_tokens=False)
+        for number, own in zip(rest, found, strict=True):
+            ids[number] = own.ids
+        return ids
+
+    return encode
+
+
+def _merges(vocabulary: bytes) -> list[tuple[str, str]]:
+    merges = json.loads(vocabulary)["model"]["merges"]
+    return [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in merges]
 
 
 def byte_tokens(vocabulary: bytes) -> pa.Array:
