@@ -13,14 +13,15 @@ from __future__ import annotations
 import hashlib
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.llm.arrow import as_bytes, read_table, slices, without
+from tallystar.llm.arrow import as_bytes, map_batches, read_table, slices, without
 from tallystar.session import new_run_root
 
 MIN_PAGES = 5
@@ -43,8 +44,8 @@ _SIGNS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|"
     r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|</([a-zA-Z][^\s/>]*)[^>]*>"
-                    r"|<[!?][^>]*>", re.DOTALL)
+_NAME = re.compile(r"</?([a-zA-Z][^\s/>]*)")
+_STOP = re.compile("[>\"']")
 _MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
 
@@ -57,6 +58,66 @@ class Element:
     def __init__(self, tag: str, dropped: bool = False):
         self.tag, self.dropped, self.parts, self.hash = tag, dropped, [], None
 
+    def elements(self, inside: Callable[[Element], bool] = lambda element: True) -> Iterator[Element]:
+        """All elements below this one in page order; those below an element only if `inside` says so.
+
+        Pages may be nested thousands deep, so no function here calls itself.
+        """
+        waiting = [self]
+        while waiting:
+            element = waiting.pop()
+            if element is not self:
+                yield element
+            if element is self or inside(element):
+                waiting += [part for part in reversed(element.parts) if isinstance(part, Element)]
+
+
+class _Tags:
+    """Finds where tags and comments end, in time that grows with the page and not with its square."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.last = {mark: page.rfind(mark) for mark in (">", '"', "'", "-->")}
+
+    def end(self, at: int) -> int:
+        """The place past the tag or comment that begins at `at`; -1 if the page ends before."""
+        if self.page.startswith("<!--", at):
+            return self.page.index("-->", at + 4) + 3 if self.last["-->"] >= at + 4 else -1
+        quotes = self.page[at + 1] not in "!?/"
+        while at <= self.last[">"]:
+            stop = _STOP.search(self.page, at)
+            mark, at = stop[0], stop.end()
+            if mark == ">":
+                return at
+            # A quote that is never closed is an ordinary character.
+            if quotes and self.last[mark] >= at:
+                at = self.page.index(mark, at) + 1
+        return -1
+
+
+class _Open(list):
+    """The open elements, innermost last, with how many there are of each tag."""
+
+    def __init__(self, root: Element):
+        super().__init__([root])
+        self.tags = Counter()
+
+    def open(self, element: Element) -> None:
+        self.append(element)
+        self.tags[element.tag] += 1
+
+    def close(self, tags: set[str], until: set[str] | frozenset[str]) -> None:
+        """Close the innermost open element with one of the tags, unless one of `until` is met first."""
+        if not any(self.tags[tag] for tag in tags):
+            return
+        for depth in range(len(self) - 1, 0, -1):
+            if self[depth].tag in tags:
+                self.tags.subtract(element.tag for element in self[depth:])
+                del self[depth:]
+                return
+            if self[depth].tag in until:
+                return
+
 
 def _dropped(tag: str, attributes: str) -> bool:
     if tag in _NEVER:
@@ -74,104 +135,83 @@ def _dropped(tag: str, attributes: str) -> bool:
 
 def parse(page: str) -> Element:
     """The element tree of a page; unclosed and stray tags are mended as browsers do in the main."""
-    root = Element("#page")
-    open_, at = [root], 0
-    while match := _TOKEN.search(page, at):
-        if match.start() > at:
-            open_[-1].parts.append(page[at:match.start()])
-        at = match.end()
-        if match[1]:
-            tag, attributes = match[1].lower(), match[2]
-            if tag in _BLOCKS:
-                _close(open_, {"p"}, _BLOCKS - {"p"})
-            if tag in _SIBLINGS:
-                _close(open_, _SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
-            element = Element(tag, _dropped(tag, attributes))
-            open_[-1].parts.append(element)
-            if tag in _RAW:
+    root, tags = Element("#page"), _Tags(page)
+    open_, at, raw_ends = _Open(root), 0, {}
+    while at < len(page):
+        begin = page.find("<", at)
+        while begin >= 0 and not (page[begin + 1:begin + 2].isascii() and (
+                page[begin + 1:begin + 2].isalpha() or page[begin + 1:begin + 2] in ("!", "?")
+                or page[begin + 1:begin + 2] == "/" and page[begin + 2:begin + 3].isalpha())):
+            begin = page.find("<", begin + 1)
+        text = page[at:begin if begin >= 0 else len(page)]
+        if text:
+            open_[-1].parts.append(text)
+        at = tags.end(begin) if begin >= 0 else -1
+        if at < 0:  # a tag that the end of the page cuts off is no text
+            break
+        name = _NAME.match(page, begin, at)
+        if name is None:
+            continue
+        tag = name[1].lower()
+        if page[begin + 1] == "/":
+            open_.close({tag}, set() if tag not in _INLINE else _BLOCKS)
+            continue
+        attributes = page[name.end():at - 1]
+        if tag in _BLOCKS:
+            open_.close({"p"}, _BLOCKS - {"p"})
+        if tag in _SIBLINGS:
+            open_.close(_SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
+        element = Element(tag, _dropped(tag, attributes))
+        open_[-1].parts.append(element)
+        if tag in _RAW:
+            end = None
+            if raw_ends.get(tag, True):
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(page, at)
-                element.parts.append(page[at:end.start() if end else len(page)])
-                at = end.end() if end else len(page)
-            elif tag not in _VOID and not attributes.endswith("/"):
-                open_.append(element)
-        elif match[3]:
-            tag = match[3].lower()
-            _close(open_, {tag}, set() if tag not in _INLINE else _BLOCKS)
-    # A tag that the end of the page cuts off is no text.
-    rest = re.sub(r"<[a-zA-Z/!?][^>]*\Z", "", page[at:])
-    if rest:
-        open_[-1].parts.append(rest)
+                raw_ends[tag] = end is not None
+            element.parts.append(page[at:end.start() if end else len(page)])
+            at = end.end() if end else len(page)
+        elif tag not in _VOID and not attributes.endswith("/"):
+            open_.open(element)
     return root
 
 
-def _close(open_: list[Element], tags: set[str], until: set[str] | frozenset[str]) -> None:
-    """Close the innermost open element with one of the tags, unless one of `until` is met first."""
-    for depth in range(len(open_) - 1, 0, -1):
-        if open_[depth].tag in tags:
-            del open_[depth:]
-            return
-        if open_[depth].tag in until:
-            return
-
-
-def hash_subtrees(element: Element) -> int:
-    """Set and return the hash of an element's tags and text, white space aside."""
-    digest = hashlib.blake2b(element.tag.encode(), digest_size=8)
-    for part in element.parts:
-        if isinstance(part, Element):
-            digest.update(hash_subtrees(part).to_bytes(8, "little", signed=True))
-        elif text := " ".join(part.split()):
-            digest.update(b"\0" + text.encode("utf-8", "surrogatepass"))
-    element.hash = int.from_bytes(digest.digest(), "little", signed=True)
-    return element.hash
+def hash_subtrees(root: Element) -> None:
+    """Set the hash of each element's tags and text, white space aside."""
+    # In reverse page order, an element comes after all those below it.
+    for element in reversed([root, *root.elements()]):
+        digest = hashlib.blake2b(element.tag.encode("utf-8", "surrogatepass"), digest_size=8)
+        for part in element.parts:
+            if isinstance(part, Element):
+                digest.update(part.hash.to_bytes(8, "little", signed=True))
+            elif text := " ".join(part.split()):
+                digest.update(b"\0" + text.encode("utf-8", "surrogatepass"))
+        element.hash = int.from_bytes(digest.digest(), "little", signed=True)
 
 
-def boxes(element: Element) -> Iterator[Element]:
+def boxes(root: Element) -> Iterator[Element]:
     """Elements whose recurrence marks a site template."""
-    for part in element.parts:
-        if isinstance(part, Element):
-            if part.tag in _BOXES:
-                yield part
-            yield from boxes(part)
+    return (element for element in root.elements() if element.tag in _BOXES)
 
 
 def main_text(root: Element, template: frozenset[int]) -> str:
     """Text of the article, or of the page if it has none, with one space for any white space."""
     pieces: list[str] = []
-
-    def collect(element: Element) -> None:
-        if element.dropped or template and element.tag in _BOXES and element.hash in template:
-            return
-        inline = element.tag in _INLINE
-        if not inline:
-            pieces.append(" ")
-        for part in element.parts:
-            if isinstance(part, Element):
-                collect(part)
-            else:
-                pieces.append(html.unescape(part) if "&" in part else part)
-        if not inline:
-            pieces.append(" ")
-
-    for article in _articles(root) or [root]:
-        collect(article)
+    waiting: list[Element | str] = [*reversed(_articles(root) or [root])]
+    while waiting:
+        part = waiting.pop()
+        if isinstance(part, str):
+            pieces.append(html.unescape(part) if "&" in part else part)
+        elif not (part.dropped or template and part.tag in _BOXES and part.hash in template):
+            edge = [] if part.tag in _INLINE else [" "]
+            waiting += [*edge, *reversed(part.parts), *edge]
     return " ".join("".join(pieces).split())
 
 
-def _articles(element: Element) -> list[Element]:
-    """The outermost article elements, else the outermost main elements, outside of what is dropped."""
-    found: dict[str, list[Element]] = {"article": [], "main": []}
-
-    def look(node: Element) -> None:
-        for part in node.parts:
-            if isinstance(part, Element) and not part.dropped:
-                if part.tag in found:
-                    found[part.tag].append(part)
-                if part.tag != "article":
-                    look(part)
-
-    look(element)
-    return found["article"] or found["main"][:1]
+def _articles(root: Element) -> list[Element]:
+    """The outermost article elements, else the first main element, outside of what is dropped."""
+    found = [element for element in root.elements(lambda e: not e.dropped and e.tag != "article")
+             if element.tag in ("article", "main") and not element.dropped]
+    return [e for e in found if e.tag == "article"] or found[:1]
 
 
 _SEEN = T.StructType([T.StructField("host", T.StringType()), T.StructField("subtree", T.LongType()),
@@ -209,13 +249,14 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             [pa.array(values, kind) for values, kind in zip(zip(*seen, strict=True), (pa.string(), pa.int64(), pa.int64()),
                                                             strict=True)], names=_SEEN.fieldNames())
 
-    counted = pages.select("host", "html").mapInArrow(run, _SEEN).distinct().groupBy("host", "subtree") \
-        .agg(F.count("*").alias("pages")).where((F.col("pages") >= min_pages) | (F.col("subtree") == 0))
-    by_host = counted.groupBy("host").agg(
-        F.max(F.when(F.col("subtree") == 0, F.col("pages"))).alias("total"),
-        F.collect_list(F.when(F.col("subtree") != 0, F.struct("subtree", "pages"))).alias("found"))
-    kept = F.filter("found", lambda box: box["pages"] >= min_share * F.col("total"))
-    return by_host.select("host", kept["subtree"].alias("template")).where(F.size("template") > 0)
+    path = new_run_root(pages.sparkSession, "subtree-counts")
+    map_batches(pages.select("host", "html"), run, _SEEN).distinct().groupBy("host", "subtree") \
+        .agg(F.count("*").alias("pages")).where((F.col("pages") >= min_pages) | (F.col("subtree") == 0)).write.parquet(path)
+    counted = pages.sparkSession.read.parquet(path)
+    totals = counted.where("subtree = 0").select(F.col("host").alias("of"), F.col("pages").alias("total"))
+    # A page has few boxes, so only so many can be on a given share of all pages.
+    return counted.where("subtree <> 0").join(totals, F.col("host") == F.col("of")) \
+        .where(F.col("pages") >= min_share * F.col("total")).groupBy("host").agg(F.collect_list("subtree").alias("template"))
 
 
 _TEXT = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
@@ -251,7 +292,7 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float
                      pa.array(map(len, texts), pa.int64())],
                     names=[*(f.name for f in kept), *_TEXT.fieldNames()])
 
-    return joined.mapInArrow(run, T.StructType([*kept, *_TEXT.fields]))
+    return map_batches(joined, run, T.StructType([*kept, *_TEXT.fields]))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """License notices in documents, found by an exact set-similarity join.
 
-A text block (a line) matches a license template if it contains at least a
-threshold share of the template's distinct words.  All template words are put
+A text block matches a license template if it contains at least a threshold
+share of the template's distinct words.  A block is a line or, as notices are often
+wrapped, a run of a few lines that is not much longer than the template.  All template words are put
 in one global order, rarest in the corpus first.  Then a block can only match if
 
 - it has one of the template's first few words in that order (prefix filter),
@@ -38,6 +39,8 @@ TEMPLATES = {
 # Phrases that name a license by themselves.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 THRESHOLD = 0.9
+RUN_LINES = 4
+RUN_WORDS = 1.5  # distinct words of several lines, for each word of the template
 
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -71,9 +74,10 @@ def word_order(docs: DataFrame, words: list[str]) -> list[str]:
 
 def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None,
                  threshold: float = THRESHOLD) -> DataFrame:
-    """Documents with `notices`: each block that matches a template, as (label, block, containment).
+    """Documents with `notices`: each block that matches a template, as (label, block, lines, containment).
 
-    Blocks are lines, numbered from 0.  `containment` is the share of the
+    `block` is the number of the block's first line, from 0, and `lines` its length;
+    blocks around a smaller match don't count.  `containment` is the share of the
     template's words that the block has, at least `threshold`.  Null and empty
     texts have no notices; so has every text if there are no templates.
     """
@@ -87,20 +91,28 @@ def find_notices(docs: DataFrame, templates: dict[str, list[str]] | None = None,
         prefix = words[:len(words) - need + 1]
         first_words.update(prefix)
         found.append(_matches(label, words, need, prefix))
-    blocks = F.transform(F.split("_folded", "\n"), lambda line, number: F.struct(
-        number.alias("block"), F.array_distinct(F.split(_flat(line), " ")).alias("words")))
+    lines = F.transform(F.split("_folded", "\n"), lambda line: F.array_distinct(F.split(_flat(line), " ")))
+    runs = [_runs(length) for length in range(1, RUN_LINES + 1)]
     # In the global order, as the order of the first array is kept.
     ordered = F.transform(F.filter("_blocks", lambda b: F.arrays_overlap(b["words"], _strings(sorted(first_words)))),
-                          lambda b: F.struct(b["block"].alias("block"), F.size(b["words"]).alias("size"),
+                          lambda b: F.struct(b["block"].alias("block"), b["lines"].alias("lines"), F.size(b["words"]).alias("size"),
                                              F.array_intersect(_strings(order), b["words"]).alias("words")))
-    empty = F.array().cast("array<struct<label:string,block:int,containment:double>>")
+    empty = F.array().cast("array<struct<label:string,block:int,lines:int,containment:double>>")
     candidate = F.arrays_overlap(F.split(_flat(F.col("_folded")), " "), _strings(sorted(first_words)))
     return docs.withColumn("_folded", _fold(F.coalesce(F.col("text"), F.lit("")))) \
-        .withColumn("_blocks", F.when(candidate, blocks)) \
+        .withColumn("_lines", F.when(candidate, lines)) \
+        .withColumn("_blocks", F.when(F.col("_lines").isNotNull(), F.concat(*runs))) \
         .withColumn("_blocks", F.when(F.col("_blocks").isNotNull(), ordered)) \
         .withColumn("notices", F.when(F.size(F.coalesce("_blocks", F.array().cast(
-            "array<struct<block:int,size:int,words:array<string>>>"))) > 0, F.concat(*found)).otherwise(empty)) \
-        .drop("_folded", "_blocks")
+            "array<struct<block:int,lines:int,size:int,words:array<string>>>"))) > 0, F.concat(*found)).otherwise(empty)) \
+        .drop("_folded", "_lines", "_blocks")
+
+
+def _runs(length: int) -> F.Column:
+    """From each line on, a block of so many lines; fewer at the end of the text."""
+    return F.transform("_lines", lambda _, at: F.struct(
+        at.alias("block"), F.lit(length).alias("lines"),
+        F.array_distinct(F.flatten(F.slice("_lines", at + 1, length))).alias("words")))
 
 
 def _matches(label: str, words: list[str], need: int, prefix: list[str]) -> F.Column:
@@ -112,9 +124,16 @@ def _matches(label: str, words: list[str], need: int, prefix: list[str]) -> F.Co
     def shared(block: F.Column) -> F.Column:
         return F.size(F.array_intersect(block["words"], _strings(words)))
 
-    matching = F.filter("_blocks", lambda b: F.coalesce(near(b), F.lit(False)) & (shared(b) >= need))
-    return F.transform(matching, lambda b: F.struct(
-        F.lit(label).alias("label"), b["block"].alias("block"), (shared(b) / len(words)).alias("containment")))
+    def fits(block: F.Column) -> F.Column:
+        return (block["lines"] == 1) | (block["size"] <= RUN_WORDS * len(words))
+
+    matching = F.transform(
+        F.filter("_blocks", lambda b: F.coalesce(near(b), F.lit(False)) & fits(b) & (shared(b) >= need)),
+        lambda b: F.struct(F.lit(label).alias("label"), b["block"].alias("block"), b["lines"].alias("lines"),
+                           (shared(b) / len(words)).alias("containment")))
+    return F.filter(matching, lambda b: ~F.exists(matching, lambda inner: (
+        (inner["lines"] < b["lines"]) & (inner["block"] >= b["block"])
+        & (inner["block"] + inner["lines"] <= b["block"] + b["lines"]))))
 
 
 def _places(phrase: list[str]) -> F.Column:

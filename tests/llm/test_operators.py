@@ -116,6 +116,23 @@ def test_fingerprint_links_against_brute_force(spark, group):
     assert {v: got.get(v, v) for v in signed} == {v: find(v) for v in signed}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div>" * 20_000 + "deep", "deep"), ("<a " * 100_000, ""), ('<a "' * 100_001, ""), ("<!--" * 50_000, ""),
+    ("<script>" * 20_000, ""), ("<p>a" * 5_000, " ".join("a" * 5_000)), ("<div>" * 20_000 + "</x>" * 20_000 + "b", "b"),
+    ('<a title="1 > 0">b</a> < c', "b < c")])
+def test_odd_markup_takes_little_time(page, text):
+    root = html_text.parse(page)
+    html_text.hash_subtrees(root)
+    assert html_text.main_text(root, frozenset()) == text
+
+
+def test_site_templates_remove_boxes_without_telling_names(spark):
+    pages = spark.createDataFrame(
+        [(k, f"http://a.example/{k}", f"<div class='x1'>Our site <p>Follow us</p></div><div class='x2'>{words(k, 9)}</div>")
+         for k in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in html_text.extract_text(pages).collect()} == {k: words(k, 9) for k in range(12)}
+
+
 def test_pipeline_keeps_columns_that_stages_use_themselves(spark, tmp_path):
     docs = spark.createDataFrame([(k, words(k, 80, 10**6), "s", 1, "own", b"d", 0.5) for k in range(4)],
                                  "doc_id long, text string, source string, size int, row string, data binary, score double")
@@ -231,9 +248,37 @@ def test_license_notices(spark, odd, none):
     got = {r.doc_id: [(n.label, n.block) for n in r.notices] for r in license_scan.find_notices(docs).collect()}
     assert got == {1: [("mit", 1)], 2: [("gpl-3", 0)], 3: [], 4: []}
     assert license_scan.find_notices(odd).where("size(notices) > 0").count() == 0
+    wrapped = spark.createDataFrame([
+        (1, "Intro\nPermission is hereby granted, free of charge, to any\nperson obtaining a copy of this software and\n"
+            "associated documentation files.\nEnd"),
+        (2, "work licensed\n" + words(4, 60) + "\nunder the GNU General\nPublic License version 3")], "doc_id long, text string")
+    got = {r.doc_id: [(n.label, n.block, n.lines) for n in r.notices] for r in license_scan.find_notices(wrapped).collect()}
+    assert got == {1: [("mit", 1, 3)], 2: []}
     assert license_scan.find_notices(none).count() == 0
 
 
+def test_license_notices_against_brute_force(spark):
+    rng = random.Random(2)
+    vocabulary = [*license_scan.template_words(license_scan.TEMPLATES["gpl-3"][0]), "other", "more"]
+    texts = ["\n".join(" ".join(rng.choices(vocabulary, k=rng.randrange(14))) for _ in range(rng.randrange(1, 7))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    template = {"gpl": ["This work is licensed under the GNU General Public License, version 3"]}
+    wanted = set(license_scan.template_words(template["gpl"][0]))
+    expected = {}
+    for doc_id, text in enumerate(texts):
+        lines, found = [set(line.split()) for line in text.split("\n")], []
+        for size in range(1, license_scan.RUN_LINES + 1):
+            for at in range(len(lines)):
+                own = set().union(*lines[at:at + size])
+                if len(own & wanted) >= 0.7 * len(wanted) and (size == 1 or len(own) <= 1.5 * len(wanted)) \
+                        and not any(n < size and at <= k and k + n <= at + size for k, n in found):
+                    found.append((at, size))
+        expected[doc_id] = found
+    got = license_scan.find_notices(docs, template, 0.7)
+    assert {r.doc_id: [(n.block, n.lines) for n in r.notices] for r in got.collect()} == expected
+    assert sum(map(bool, expected.values())) > 50
+
+
 def test_sample_takes_the_lowest_hashes_of_each_class(spark):
     docs = spark.range(20_000).selectExpr("id doc_id", "if(id % 50 = 0, 'rare', 'common') label", "'text' text")
     lowest = {}
