@@ -38,7 +38,7 @@ def reference_sql(name: str) -> str:
     A first line ``-- with: a, b`` prepends the common table expressions of
     the shared files ``a.sql`` and ``b.sql``; ``{name}`` stands for another query's text.
     """
-    text = re.sub(r"\{(\w+)\}", lambda other: reference_sql(other[1]), _read(name))
+    text = re.sub(r"\{([a-z]\w*)\}", lambda other: reference_sql(other[1]), _read(name))
     if not text.startswith(_PREFIX):
         return text
     first, _, body = text.partition("\n")
