@@ -257,3 +257,25 @@ def stale_pending_payments(spark: SparkSession, source_dir: str,
     hours = F.floor(seconds_between(schemas.ts_literal(as_of), F.col("tx_ts")) / 3600).cast("long")
     return pending.select("tx_id", "client_id", "merchant_id", "amount", "currency", "tx_ts",
                           F.col("loaded_at").alias("last_loaded_at"), hours.alias("hours_pending"))
+
+def declined_payment_recovery(spark: SparkSession, source: str | Warehouse) -> DataFrame:
+    """Per merchant category: declined payments, those that the client made good within a day, and the spend lost.
+
+    A declined payment is recovered by a later success of the same client at
+    the same merchant, at most 24 hours after it.  Such a success is the last one of the same
+    day or the first one of the next, so successes are reduced to those two before the join.  A payment
+    without a client or a time is never recovered.
+    """
+    tables = tables_of(spark, source)
+    columns = ("client_id", "merchant_id", "tx_date")
+    days = tables.facts.where(is_success()).groupBy(*columns).agg(F.min("tx_ts").alias("first"), F.max("tx_ts").alias("last"))
+    both = days.withColumn("ahead", F.explode(F.array(F.lit(0), F.lit(1))))
+    later = both.groupBy("client_id", "merchant_id", F.date_sub("tx_date", F.col("ahead")).alias("tx_date")).agg(
+        F.max(F.when(F.col("ahead") == 0, F.col("last"))).alias("same_day"),
+        F.min(F.when(F.col("ahead") == 1, F.col("first"))).alias("next_day"))
+    recovered = F.coalesce(F.col("same_day") > F.col("tx_ts"), F.lit(False)) | F.coalesce(
+        F.col("next_day") <= F.col("tx_ts") + F.make_dt_interval(hours=F.lit(24)), F.lit(False))
+    declined = tables.facts.where(is_declined()).join(tables.dim_merchant.select("merchant_id", "category"), "merchant_id")
+    return declined.join(later, [*columns], "left").withColumn("recovered", recovered).groupBy("category").agg(
+        F.count(F.lit(1)).alias("declined_tx"), F.count_if("recovered").alias("recovered_tx"),
+        F.coalesce(F.sum(F.when(~F.col("recovered"), F.col("amount_rub"))), F.lit(0)).cast(schemas.MONEY_38).alias("lost_rub"))

@@ -132,6 +132,8 @@ SIDE_TABLES: dict[str, T.StructType] = {
     "message_quarantine": ddl_schema(
         "topic string, msg_partition int, msg_offset bigint, payload string, "
         "broker_ts timestamp_ntz, reason string"),
+    # Clients whose rows no load may store again.
+    "erased_clients": ddl_schema("client_id bigint"),
     "messages_replayed": ddl_schema("topic string, msg_partition int, msg_offset bigint"),
 }
 

@@ -135,6 +135,18 @@ class Warehouse:
     def empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
+    def without_erased(self, table: str, df: DataFrame) -> DataFrame:
+        """Rows but for those of erased clients; every write goes through this, so that no load brings them back.
+
+        Broker messages that could not be staged count by the client in their text.
+        """
+        if table == "erased_clients" or not {"client_id", "payload"} & {*df.columns} or not self.has_data("erased_clients"):
+            return df
+        named = F.regexp_extract("payload", r'"client_id"\s*:\s*"?(-?\d+)', 1).try_cast("bigint")
+        client = df["client_id"] if "client_id" in df.columns else named
+        erased = self.read("erased_clients").select(F.col("client_id").alias("_erased"))
+        return df.join(erased, client == F.col("_erased"), "left_anti")
+
     # -- append tables ----------------------------------------------------
     def has_data(self, table: str) -> bool:
         """True once any write to the table has committed."""
@@ -217,7 +229,7 @@ class Warehouse:
         """
         number = len(self._generations(table))
         name = f"g{number}-{uuid.uuid4().hex[:8]}"
-        rows = self._write(table, prepare(df), f"gen={name}", (schemas.REPLACEABLE[table],))
+        rows = self._write(table, prepare(self.without_erased(table, df)), f"gen={name}", (schemas.REPLACEABLE[table],))
         self.fs.write_text(f"{self.path(table)}/_generations/{number:06d}", "\n".join([name, *sorted(values)]))
         return rows
 
@@ -279,6 +291,7 @@ class Warehouse:
         The count is observed during the write itself (after any shuffle in
         ``prepare``), so the data is computed once.
         """
+        df = self.without_erased(table, df)
         if prepare is not None:
             df = prepare(df)
         if table in schemas.REPLACEABLE:
@@ -363,7 +376,7 @@ class Warehouse:
         # an earlier attempt's files, and nothing is overwritten.
         folder = f"version-{version:06d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path(table)}/{folder}"
-        df = schemas.conform(df, schema) if schema is not None else df
+        df = self.without_erased(table, schemas.conform(df, schema) if schema is not None else df)
         obs = Observation(f"publish_{table}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
         rows = int(obs.get["rows"])

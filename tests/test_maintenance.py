@@ -7,7 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 from tallystar import schemas
-from tallystar.plans import corrections, facts, hourly, marts, repairs, serving, settings, staging
+from tallystar.plans import corrections, erasure, facts, history, hourly, marts, repairs, serving, settings, staging
 from tallystar.session import new_run_root
 from tallystar.storage import Warehouse
 from tallystar.streaming.messages import stage_message_batch
@@ -147,3 +147,40 @@ def test_decimal_commas_are_replayed_once(spark):
     assert repairs.replay_decimal_commas(wh).count() == 0
     assert wh.read("transactions_raw").count() == 2
     assert {r.msg_offset for r in repairs.waiting_messages(wh).collect()} == {2, 3}
+
+
+def test_erased_clients_are_in_no_file_and_stay_out(spark):
+    folder = write_inputs(spark)
+    wh = Warehouse(spark, new_run_root(spark, "test-erasure"))
+    hourly.run_hourly(wh, folder)
+    history.apply_export(wh, spark.read.parquet(f"{folder}/client_export.parquet"))
+    # made up for the test: two messages that can't be staged, one of the erased client
+    bad = [("payments", 0, k, None, f'{{"tx_id": {50 + k}, "client_id": {client}, "amount": "x"', AT)
+           for k, client in enumerate((1, 2))]
+    stage_message_batch(wh, spark.createDataFrame(bad, schemas.PAYMENT_MESSAGES))
+    new = erasure.erase(wh, [1], new_run_root(spark, "test-erased"), settings.RERUN_TS)
+
+    def clients():
+        found = set()
+        for path in {name.rpartition("/")[0] for name in spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                     .option("pathGlobFilter", "*.parquet").load(new.root).select("path").toPandas()["path"]}:
+            rows = spark.read.parquet(path)
+            if "client_id" in rows.columns and "erased_clients" not in path:
+                found |= {r[0] for r in rows.select("client_id").distinct().collect()}
+        return found
+
+    assert clients() == {2, 3, 4}
+    assert [r.msg_offset for r in new.read("message_quarantine").collect()] == [1]
+    for table in TABLES:
+        rest = wh.read(table)
+        assert _rows(new.read(table)) == _rows(rest.where("client_id <> 1") if "client_id" in rest.columns else rest), table
+    # made up for the test: the client is exported and pays again
+    _add(spark, folder, "client_export", [(1, "Клиент 1", CITY_A, "mass", date(2026, 10, 11), AT)], schemas.CLIENT_EXPORT)
+    _add(spark, folder, "transactions_raw", [(60, 1, 1, D("4.00"), "RUB", "success", AT, AT), (61, 2, 1, D("4.00"), "RUB", "success", AT, AT)],
+         schemas.TRANSACTIONS_RAW)
+    hourly.run_hourly(new, folder, date(2026, 10, 11), datetime(2026, 10, 11, 12))
+    assert clients() == {2, 3, 4}
+    assert new.read("fact_transactions").count() == 6 == new.read("transactions_wide").count()
+    again = erasure.erase(new, [], new_run_root(spark, "test-erased"), settings.RERUN_TS)
+    for table in TABLES:
+        assert _rows(again.read(table)) == _rows(new.read(table)), table
