@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallystar.session import new_run_root
+
 # Rows are handed to the computing function in slices of about this many bytes
 # of text, so that its working arrays stay small whatever the text lengths are.
 SLICE_BYTES = 4 << 20
@@ -20,6 +22,13 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """The frame as a table of known size, by which Spark chooses how to join it."""
+    path = new_run_root(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def column(name: str) -> F.Column:
     """A column whose name may hold dots or other special characters."""
     return F.col("`" + name.replace("`", "``") + "`")

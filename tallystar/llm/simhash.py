@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.llm.arrow import map_batches, read_table, with_columns
+from tallystar.llm.arrow import map_batches, read_table, with_columns, written
 from tallystar.llm.components import connected_components
 from tallystar.session import new_run_root
 
@@ -189,16 +189,15 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     null id comes last.  Texts without words have fingerprint 0 and link like
     others.
     """
-    spark = docs.sparkSession
-    path = new_run_root(spark, "fingerprints")
-    fingerprints(docs.select("doc_id", "text"), shingle).drop("text").write.parquet(path)
-    own = spark.read.parquet(path)
+    own = written(fingerprints(docs.select("doc_id", "text"), shingle).drop("text"), "fingerprints")
     stand_in = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")
     distinct = own.groupBy("fingerprint").agg(F.min(stand_in).alias("keeper"))
     roots = connected_components(near_links(distinct.select("fingerprint"), max_bits))
     groups = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left") \
         .select("fingerprint", "keeper", F.coalesce("root", "fingerprint").alias("root"))
-    keepers = groups.groupBy("root").agg(F.min("keeper").alias("keeper"))
+    # As stored tables, both sides of the join can be split where one component holds many fingerprints.
+    groups = written(groups, "fingerprint-groups")
+    keepers = written(groups.groupBy("root").agg(F.min("keeper").alias("keeper")), "keepers")
     component = groups.select("fingerprint", "root").join(keepers, "root").drop("root")
     return own.join(component, "fingerprint").select("doc_id", "fingerprint",
                                                      F.col("keeper.doc_id").alias("component_id"), "keeper")

@@ -18,8 +18,7 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.arrow import read_table, without
-from tallystar.session import new_run_root
+from tallystar.llm.arrow import read_table, without, written
 
 TARGET_ENTROPY = 0.95
 MAX_REPEATS = 4.0
@@ -71,18 +70,11 @@ def find_exponent(totals: DataFrame, target_entropy: float = TARGET_ENTROPY, max
     return high
 
 
-def _written(frame: DataFrame, label: str) -> DataFrame:
-    """The frame as a table of known size, by which Spark chooses how to join it."""
-    path = new_run_root(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def plan_blocks(docs: DataFrame, target_entropy: float, max_repeats: float, budget: int | None,
                 block_tokens: int, seed: int) -> DataFrame:
     """For each block of each source: the source's weight, and where in the schedule the block is shown."""
     totals = docs.groupBy("source").agg(F.sum(token_count(F.col("text"))).alias("tokens"))
-    totals = _written(totals, "source-totals")
+    totals = written(totals, "source-totals")
     everything = F.broadcast(totals.agg(F.sum("tokens").alias("all_tokens")))  # one row
     totals = totals.join(everything)
     exponent = find_exponent(totals, target_entropy, max_repeats, budget) if totals.take(1) else 1.0
@@ -114,8 +106,8 @@ def mix_sources(docs: DataFrame, target_entropy: float = TARGET_ENTROPY, max_rep
     texts count as one token.  Repeated rows are documents of their own.
     """
     docs = without(docs, ["weight", "block", "repeats", "shown_at"])
-    plan = _written(plan_blocks(docs, target_entropy, max_repeats, budget, block_tokens, seed), "source-plan")
-    sizes = F.broadcast(_written(plan.groupBy("source").agg(F.max("n_blocks").alias("_n")), "source-blocks")
+    plan = written(plan_blocks(docs, target_entropy, max_repeats, budget, block_tokens, seed), "source-plan")
+    sizes = F.broadcast(written(plan.groupBy("source").agg(F.max("n_blocks").alias("_n")), "source-blocks")
                         .withColumnRenamed("source", "_source"))
     own = docs.join(sizes, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source") \
         .withColumn("_block", F.pmod(F.xxhash64("text", *(["doc_id"] if "doc_id" in docs.columns else [])),
