@@ -15,10 +15,11 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.arrow import read_table, without, written
+from tallystar.operators.ids import global_positions
 
 TARGET_ENTROPY = 0.95
 MAX_REPEATS = 4.0
@@ -87,9 +88,13 @@ def plan_blocks(docs: DataFrame, target_entropy: float, max_repeats: float, budg
     count = F.greatest(F.lit(MIN_BLOCKS), F.ceil(F.col("tokens") / block_tokens)).cast("int")
     blocks = passes.withColumn("n_blocks", count).withColumn("block", F.explode(F.sequence(F.lit(0), count - 1))) \
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil("passes").cast("int") - 1))))
-    order = Window.partitionBy("source", "turn").orderBy(F.xxhash64(F.lit(seed), "source", "turn", "block"), "block")
-    place = (F.col("turn") + (F.row_number().over(order) - 1) / F.col("n_blocks"))
-    shown = blocks.withColumn("place", place).where(F.col("place") < F.col("passes"))
+    # Numbered over all sources at once, as one source may have most of the blocks.
+    order = ["source", "turn", F.xxhash64(F.lit(seed), "source", "turn", "block"), "block"]
+    numbered = global_positions(blocks, order, "position")
+    starts = numbered.groupBy(F.col("source").alias("_source"), F.col("turn").alias("_turn")).agg(F.min("position").alias("start"))
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("turn") == F.col("_turn"))
+    place = F.col("turn") + (F.col("position") - F.col("start")) / F.col("n_blocks")
+    shown = numbered.join(starts, same).withColumn("place", place).where(F.col("place") < F.col("passes"))
     return shown.groupBy("source", "block", "n_blocks", "weight") \
         .agg(F.array_sort(F.collect_list(F.col("place") / F.col("passes"))).alias("shown_at"))
 
@@ -107,8 +112,8 @@ def mix_sources(docs: DataFrame, target_entropy: float = TARGET_ENTROPY, max_rep
     """
     docs = without(docs, ["weight", "block", "repeats", "shown_at"])
     plan = written(plan_blocks(docs, target_entropy, max_repeats, budget, block_tokens, seed), "source-plan")
-    sizes = F.broadcast(written(plan.groupBy("source").agg(F.max("n_blocks").alias("_n")), "source-blocks")
-                        .withColumnRenamed("source", "_source"))
+    sizes = written(plan.groupBy("source").agg(F.max("n_blocks").alias("_n")), "source-blocks") \
+        .withColumnRenamed("source", "_source")
     own = docs.join(sizes, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source") \
         .withColumn("_block", F.pmod(F.xxhash64("text", *(["doc_id"] if "doc_id" in docs.columns else [])),
                                      F.coalesce("_n", F.lit(1))).cast("int"))
