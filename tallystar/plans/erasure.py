@@ -57,6 +57,9 @@ def erase(wh: Warehouse, client_ids: Collection[int], root: str, run_ts: datetim
     if new.fs.exists(root):
         raise FileExistsError(root)
     ids = wh.spark.createDataFrame([(int(c),) for c in client_ids], schemas.SIDE_TABLES["erased_clients"])
+    for table in ("transactions_raw", *COPIED):
+        if wh.added_columns(table):
+            new.add_columns(table, wh.added_columns(table))
     new.append("erased_clients", ids.unionByName(wh.read("erased_clients")).distinct())
     staged_files = {name for load in wh.loads("transactions_raw")
                     for name in (wh.fs.read_text(f"{load}/_files") or "").split("\n") if name}

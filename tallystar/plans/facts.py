@@ -52,7 +52,7 @@ def as_fact_rows(batch: DataFrame, run_ts, rates=DEFAULT_RATES, keep=()) -> Data
         to_roubles("amount", "currency", rates).alias("amount_rub"),
         "status",
         loaded.alias("loaded_at"),
-        *keep,
+        *schemas.later_columns(batch), *keep,
     )
 
 
@@ -202,7 +202,8 @@ def load_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_merc
 def waiting_payments(wh: Warehouse) -> DataFrame:
     """Quarantined payments that are not in the fact table, each by its earliest row."""
     rows = wh.read("fact_quarantine").join(wh.read("quarantine_released"), "tx_id", "left_anti")
-    return first_per_key(rows, ["tx_id"], [F.col("loaded_at").asc_nulls_last()])
+    added = [F.col(name).desc_nulls_last() for name in schemas.later_columns(rows)]  # filled in by later rows
+    return first_per_key(rows, ["tx_id"], [F.col("loaded_at").asc_nulls_last(), *added])
 
 
 def release(wh: Warehouse, payments: DataFrame, run_ts: datetime) -> int:
@@ -233,7 +234,8 @@ def load_arrivals(wh: Warehouse, staged: DataFrame, dim_client: DataFrame, dim_m
     waited = waiting_payments(wh).drop("missing").withColumn("loaded_at", schemas.ts_literal(run_ts))
     fresh = as_fact_rows(earliest_staged(staged).join(waited.select("tx_id"), "tx_id", "left_anti"), run_ts)
     fresh = insert_if_absent(fresh, wh.read("fact_transactions"), ["tx_id"], range_key="tx_id")
-    both = fresh.withColumn("waited", F.lit(False)).unionByName(waited.withColumn("waited", F.lit(True)))
+    both = fresh.withColumn("waited", F.lit(False)).unionByName(
+        waited.withColumn("waited", F.lit(True)), allowMissingColumns=True)
     flagged = flag_orphans(both, *dims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         orphans = flagged.where(F.col("missing").isNotNull())
@@ -354,7 +356,7 @@ def merge_into_facts(wh: Warehouse, staged: DataFrame, dim_client: DataFrame,
         # At most one value for each day of the calendar.
         dates = [r[0] for r in changed.select("_old_date").where(F.col("_old_date").isNotNull()).distinct().collect()]
         kept = wh.read_partitions("fact_transactions", dates).join(changed.select("tx_id"), "tx_id", "left_anti")
-        merged = schemas.conform(kept.unionByName(changed.drop("_old_date")), schemas.FACT_TRANSACTIONS)
+        merged = wh.conform("fact_transactions", kept.unionByName(changed.drop("_old_date"), allowMissingColumns=True))
         wh.replace_partitions("fact_transactions", merged, dates, by_date_ranges)
         reached = changed.select(F.coalesce(F.col("tx_date").cast("string"), F.lit("null"))).distinct().collect()
         return sorted({*dates, *(r[0] for r in reached)})

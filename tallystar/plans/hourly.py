@@ -71,7 +71,8 @@ def run_hourly(wh: Warehouse, source_dir: str, as_of: date = settings.AS_OF,
         # Only files staged since the last pass are read.
         taken = {name for _, record in log.passes("load_fact_quarantine") for name in record["files"]}
         files = [name for name in wh.stored_files("transactions_raw") if name not in taken]
-        staged = spark.read.schema(schemas.TRANSACTIONS_RAW).parquet(*files) if files else wh.empty(schemas.TRANSACTIONS_RAW)
+        columns = wh.schema_of("transactions_raw")
+        staged = spark.read.schema(columns).parquet(*files) if files else wh.empty(columns)
         found = load_arrivals(wh, staged, *dims(), run_ts, lambda orphans: check(
             "foreign_keys", orphans == 0, f"{orphans} staged payments with orphaned keys"))
         fact_rows = wh.read("fact_transactions").count()

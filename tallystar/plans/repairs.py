@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar import schemas
 from tallystar.functions.money import DEFAULT_RATES, to_roubles
 from tallystar.functions.payload import parse_messages, staged_columns
 from tallystar.operators.keyed import insert_if_absent
@@ -57,7 +56,7 @@ def repair_codes(wh: Warehouse, rates=DEFAULT_RATES) -> DataFrame:
     dates = [r[0] for r in changes.select(F.coalesce(F.col("tx_date").cast("string"), F.lit("null"))).distinct().collect()]
     if dates:
         rows = _repaired(wh.read_partitions("fact_transactions", dates), rates)
-        wh.replace_partitions("fact_transactions", schemas.conform(rows, schemas.FACT_TRANSACTIONS), dates, by_date_ranges)
+        wh.replace_partitions("fact_transactions", wh.conform("fact_transactions", rows), dates, by_date_ranges)
     return changes.drop("tx_date")
 
 
@@ -86,8 +85,8 @@ def replay_decimal_commas(wh: Warehouse) -> DataFrame:
     valid = wh.spark.read.parquet(path)
     fresh = insert_if_absent(staged_columns(kept_messages(valid)), wh.read("transactions_raw"), ["tx_id"], range_key="tx_id")
     added = new_run_root(wh.spark, "replayed-payments")
-    schemas.conform(fresh, schemas.TRANSACTIONS_RAW).write.parquet(added)
-    rows = wh.read_path(added, schemas.TRANSACTIONS_RAW)
+    wh.conform("transactions_raw", fresh).write.parquet(added)
+    rows = wh.read_path(added, wh.schema_of("transactions_raw"))
     wh.append("transactions_raw", rows, folder=STREAM_LOAD)
     wh.append("messages_replayed", valid.select(*MESSAGE_KEY))
     return rows

@@ -118,6 +118,9 @@ LAYERS: dict[str, dict[str, tuple[T.StructType, tuple[str, ...], tuple[str, ...]
     },
 }
 
+# Columns that a warehouse can have besides, once they are added to it.
+LATER_COLUMNS = ddl_schema("device string")
+
 # Tables of which single partitions can be replaced, with their partition column.
 REPLACEABLE = {"fact_transactions": "tx_date", "transactions_wide": "tx_month"}
 
@@ -143,6 +146,11 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def later_columns(df: DataFrame) -> list[str]:
+    """The rows' columns that only some warehouses have."""
+    return [name for name in LATER_COLUMNS.fieldNames() if name in df.columns]
+
+
 def ts_literal(value) -> Column:
     """A zone-less timestamp literal (a bare datetime literal would be zoned)."""
     return F.lit(value.isoformat(sep=" ")).cast(TS)

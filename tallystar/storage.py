@@ -9,6 +9,7 @@ write or a failed check leaves the previous version readable.
 The fact and serving tables can also have some of their partitions replaced.  They are kept in
 generations: rows are appended to the newest, and a replacement starts a new one
 with a list of the partitions that readers no longer take from the earlier ones.
+A generation can also add columns to its table; rows stored before have NULL there.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +119,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = FileSystem(spark)
+        self._markers: dict[str, str] = {}  # written once, so read once
 
     # -- layout -----------------------------------------------------------
     def path(self, table: str) -> str:
@@ -125,12 +128,22 @@ class Warehouse:
                 return f"{self.root}/{layer}/{table}"
         return f"{self.root}/extra/{table}"
 
-    @staticmethod
-    def schema_of(table: str) -> T.StructType | None:
-        for tables in schemas.LAYERS.values():
-            if table in tables:
-                return tables[table][0]
-        return schemas.SIDE_TABLES.get(table)
+    def schema_of(self, table: str) -> T.StructType | None:
+        """The table's declared columns, and those added to it in this warehouse."""
+        declared = {name: found[0] for tables in schemas.LAYERS.values() for name, found in tables.items()} \
+            | schemas.SIDE_TABLES
+        if table not in declared:
+            return None
+        added = self.added_columns(table)
+        return T.StructType([*declared[table].fields, *(schemas.LATER_COLUMNS[name] for name in added)])
+
+    def added_columns(self, table: str) -> list[str]:
+        return [line[1:] for lines in self._generation_lines(table) for line in lines if line.startswith("+")]
+
+    def conform(self, table: str, df: DataFrame) -> DataFrame:
+        """The rows in the columns and types of a table; added columns that they lack are NULL."""
+        lacking = {name: F.lit(None) for name in self.added_columns(table) if name not in df.columns}
+        return schemas.conform(df.withColumns(lacking) if lacking else df, self.schema_of(table))
 
     def empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
@@ -151,7 +164,7 @@ class Warehouse:
     def has_data(self, table: str) -> bool:
         """True once any write to the table has committed."""
         path = self.path(table)
-        if self.fs.exists(f"{path}/_SUCCESS") or self.loads(table):
+        if self.fs.exists(f"{path}/_SUCCESS") or self.loads(table) or self.streamed_before(table):
             return True
         return any(self.fs.exists(f"{path}/{n}/_SUCCESS")
                    for n in self.fs.list_names(path) if "=" in n)
@@ -166,12 +179,28 @@ class Warehouse:
         if table in schemas.REPLACEABLE:
             names = self.fs.list_names(path)
             return [f"{path}/gen={name}" for name, _ in self._generations(table) if f"gen={name}" in names]
-        return [f"{path}/{name}" for name in self.fs.list_names(path) if name.startswith("load=")
-                and self.fs.exists(f"{path}/{name}/" + ("_SUCCESS" if name == STREAM_LOAD else "_files"))]
+        stream = self.stream_folder(table)
+        return [f"{path}/{name}" for name in self.fs.list_names(path)
+                if (name == stream and self.fs.exists(f"{path}/{name}/_SUCCESS"))
+                or (name.startswith("load=") and not name.startswith(STREAM_LOAD) and self.fs.exists(f"{path}/{name}/_files"))]
+
+    def stream_folder(self, table: str) -> str:
+        """Where streams append to a table; each generation has a folder of its own."""
+        name = self._generations(table)[-1][0]
+        return STREAM_LOAD if name == "first" else f"{STREAM_LOAD}-{name}"
+
+    def streamed_before(self, table: str) -> str | None:
+        """The folder of rows that streams appended before the newest generation, if any.
+
+        Streams that read the table take the original files and don't see this folder.
+        """
+        folder = f"{self.path(table)}/_streamed/{self._generations(table)[-1][0]}"
+        return folder if table not in schemas.REPLACEABLE and self.fs.exists(f"{folder}/_SUCCESS") else None
 
     def stored_files(self, table: str) -> list[str]:
         """The data files of all committed loads of a table that keeps each load in its own folder."""
-        return [name for load in self.loads(table) for name in self.fs.data_files(load)]
+        before = self.streamed_before(table)
+        return [name for load in self.loads(table) + ([before] if before else []) for name in self.fs.data_files(load)]
 
     def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         """An append table, or an empty frame of its schema if never written."""
@@ -183,8 +212,12 @@ class Warehouse:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        loads = self.loads(table)
+        loads, before = self.loads(table), self.streamed_before(table)
+        if before and not loads:
+            return self.read_path(before, schema)
         df = reader.option("basePath", self.path(table)).parquet(*(loads or [self.path(table)]))
+        if before:
+            df = df.select(*schema.fieldNames()).unionByName(self.read_path(before, schema))
         if table in schemas.REPLACEABLE:
             hidden = set()
             for name, replaced in reversed(self._generations(table)):
@@ -193,14 +226,43 @@ class Warehouse:
                 hidden |= replaced
         return df.select(*(schema.fieldNames() if schema is not None else df.columns))
 
+    def streamed_rows(self, table: str) -> DataFrame | None:
+        """The rows that streams have appended to a table that keeps each load in its own folder."""
+        stream, before = f"{self.path(table)}/{self.stream_folder(table)}", self.streamed_before(table)
+        folders = [folder for folder in (before, stream) if folder and self.fs.exists(f"{folder}/_SUCCESS")]
+        return reduce(DataFrame.unionByName, (self.read_path(f, self.schema_of(table)) for f in folders)) if folders else None
+
     def _generations(self, table: str) -> list[tuple[str, set[str]]]:
         """Generations of a table, oldest first, each with the partitions that it replaced."""
-        found = [("first", set())]
-        for marker in self.fs.list_names(f"{self.path(table)}/_generations"):
-            if marker.isdigit():
-                name, *replaced = self.fs.read_text(f"{self.path(table)}/_generations/{marker}").split("\n")
-                found.append((name, set(replaced)))
-        return found
+        return [("first", set())] + [(name, {line for line in lines if not line.startswith("+")})
+                                     for name, *lines in self._generation_lines(table)]
+
+    def _generation_lines(self, table: str) -> list[list[str]]:
+        """For each generation but the first: its name, the partitions replaced, and the columns added, after a +."""
+        folder = f"{self.path(table)}/_generations"
+        markers = [f"{folder}/{name}" for name in self.fs.list_names(folder) if name.isdigit()]
+        for marker in markers:
+            if marker not in self._markers:
+                self._markers[marker] = self.fs.read_text(marker)
+        return [self._markers[marker].split("\n") for marker in markers]
+
+    def _next_generation(self, table: str) -> tuple[str, str]:
+        """A new generation's name, and the marker that commits it."""
+        number = len(self._generations(table))
+        return f"g{number}-{uuid.uuid4().hex[:8]}", f"{self.path(table)}/_generations/{number:06d}"
+
+    def add_columns(self, table: str, columns: Sequence[str], streamed: DataFrame | None = None) -> None:
+        """Add columns to a table; its rows have NULL there.
+
+        Where streams append to the table, ``streamed`` takes the place of the rows that
+        they have appended, at the same moment.
+        """
+        name, marker = self._next_generation(table)
+        if streamed is not None:
+            self._write(table, self.without_erased(table, streamed), f"_streamed/{name}", ())
+        elif self.streamed_rows(table) is not None:
+            raise ValueError(f"{table} has streamed rows")
+        self.fs.write_text(marker, "\n".join([name, *(f"+{column}" for column in columns)]))
 
     def replaced_partitions(self, table: str) -> list[tuple[str, str]]:
         """Generation and partition value of rows that a later generation has replaced."""
@@ -220,17 +282,16 @@ class Warehouse:
         return self.read(table).where(self._in_partitions(table, values))
 
     def replace_partitions(self, table: str, df: DataFrame, values,
-                           prepare: Callable[[DataFrame], DataFrame]) -> int:
+                           prepare: Callable[[DataFrame], DataFrame], add_columns: Sequence[str] = ()) -> int:
         """Put ``df`` in the place of the named partitions' rows; returns the rows written.
 
-        Rows of ``df`` in other partitions are added to those.  Readers see all of
-        it or nothing, and the files of other partitions stay as they are.  One
+        Rows of ``df`` in other partitions are added to those, and ``add_columns`` to the
+        table.  Readers see all of it or nothing, and the files of other partitions stay as they are.  One
         writer at a time: of two replacements that overlap, the later one fails.
         """
-        number = len(self._generations(table))
-        name = f"g{number}-{uuid.uuid4().hex[:8]}"
+        name, marker = self._next_generation(table)
         rows = self._write(table, prepare(self.without_erased(table, df)), f"gen={name}", (schemas.REPLACEABLE[table],))
-        self.fs.write_text(f"{self.path(table)}/_generations/{number:06d}", "\n".join([name, *sorted(values)]))
+        self.fs.write_text(marker, "\n".join([name, *sorted(values), *(f"+{column}" for column in add_columns)]))
         return rows
 
     def partition_files(self, table: str) -> dict[str, list[tuple[str, int]]]:
@@ -296,6 +357,8 @@ class Warehouse:
             df = prepare(df)
         if table in schemas.REPLACEABLE:
             folder = f"gen={self._generations(table)[-1][0]}"
+        elif folder == STREAM_LOAD:
+            folder = self.stream_folder(table)
         return self._write(table, df, folder, partition_by)
 
     def _write(self, table: str, df: DataFrame, folder: str | None, partition_by: Sequence[str]) -> int:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 from tallystar import schemas
-from tallystar.plans import corrections, erasure, facts, history, hourly, marts, repairs, serving, settings, staging
+from tallystar.plans import corrections, devices, erasure, facts, history, hourly, marts, repairs, serving, settings, staging
 from tallystar.session import new_run_root
 from tallystar.storage import Warehouse
 from tallystar.streaming.messages import stage_message_batch
@@ -184,3 +184,41 @@ def test_erased_clients_are_in_no_file_and_stay_out(spark):
     again = erasure.erase(new, [], new_run_root(spark, "test-erased"), settings.RERUN_TS)
     for table in TABLES:
         assert _rows(again.read(table)) == _rows(new.read(table)), table
+
+
+def test_devices_are_added_once_and_carried_from_then_on(spark):
+    def message(offset, tx_id, client, device):
+        payload = {"tx_id": tx_id, "client_id": client, "merchant_id": 1, "amount": 5, "currency": "RUB",
+                   "status": "success", "tx_ts": "2026-10-10T09:30:00.000000", **device}
+        return "payments", 0, offset, None, json.dumps(payload), datetime(2026, 10, 10, 10, offset)
+
+    def batch(*rows):
+        return spark.createDataFrame(rows, schemas.PAYMENT_MESSAGES)
+
+    # made up for the test: a retry with another device, devices that are no text, and a client not yet known
+    old = batch(message(0, 50, 1, {"device": " Phone "}), message(1, 50, 1, {"device": "retry"}), message(2, 51, 2, {"device": 7}),
+                message(3, 52, 2, {}), message(4, 53, 9, {"device": "till"}), message(5, 54, 1, {"device": ""}))
+    folder = write_inputs(spark)
+    wh = Warehouse(spark, new_run_root(spark, "test-devices"))
+    stage_message_batch(wh, old)
+    hourly.run_hourly(wh, folder)
+    before = _rows(wh.read("transactions_wide"))
+    assert "device" not in wh.read("transactions_wide").columns
+
+    def served():
+        return {r.tx_id: r.device for r in wh.read("transactions_wide").where("tx_id >= 50").collect()}
+
+    devices.add_devices(wh, old)
+    assert served() == {50: " Phone ", 51: None, 52: None, 54: ""}
+    assert _rows(wh.read("transactions_wide").drop("device")) == before
+    months = wh.partition_files("transactions_wide")
+    assert "gen=first" in months["202609"][0][0], "months without messages keep their files"
+    devices.add_devices(wh, old)
+    assert wh.partition_files("transactions_wide") == months
+    stage_message_batch(wh, batch(message(6, 55, 2, {"device": "watch"}), message(7, 50, 1, {"device": "late retry"})))
+    _add(spark, folder, "client_export", [(9, "Клиент 9", CITY_A, "mass", date(2026, 10, 11), AT)], schemas.CLIENT_EXPORT)
+    hourly.run_hourly(wh, folder, date(2026, 10, 11), datetime(2026, 10, 11, 12))
+    assert served() == {50: " Phone ", 51: None, 52: None, 53: "till", 54: "", 55: "watch"}
+    assert wh.read("transactions_raw").count() == wh.read("transactions_raw").select("tx_id").distinct().count() == 16
+    kept = erasure.erase(wh, [2], new_run_root(spark, "test-devices"), settings.RERUN_TS).read("transactions_wide")
+    assert {r.tx_id: r.device for r in kept.where("tx_id >= 50").collect()} == {50: " Phone ", 53: "till", 54: ""}
