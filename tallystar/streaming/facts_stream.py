@@ -13,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar import schemas
 from tallystar.plans.facts import _warehouse_with_dimensions, load_facts
 from tallystar.storage import Warehouse
-from tallystar.streaming.sources import file_stream, run_available
+from tallystar.streaming.sources import landed_stream, run_available
 
 
 def load_batch(wh: Warehouse, batch: DataFrame) -> None:
@@ -32,6 +31,5 @@ def stream_staging_to_facts(wh: Warehouse, staged_stream: DataFrame) -> None:
 def stream_increment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the landed staging files into an empty fact table and read it back."""
     wh = _warehouse_with_dimensions(spark, source_dir, "stream-facts")
-    stream_staging_to_facts(wh, file_stream(spark, source_dir, schemas.TRANSACTIONS_RAW,
-                                            file_glob="transactions_raw.parquet"))
+    stream_staging_to_facts(wh, landed_stream(spark, source_dir, "transactions_raw"))
     return wh.read("fact_transactions")
