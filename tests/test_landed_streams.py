@@ -11,7 +11,7 @@ import pytest
 from tallystar import schemas
 from tallystar.streaming import aggregates, facts_stream
 
-from tests.fixtures import write_inputs
+from tests.fixtures import CAFE, CITY_A, CITY_B, PHARMACY, write_inputs
 
 NINE, LATER = datetime(2026, 10, 1, 9, 5), datetime(2026, 10, 1, 9, 20)
 
@@ -40,3 +40,8 @@ def test_client_totals(spark, landing):
 
 def test_staging_files_reach_the_facts(spark, landing):
     assert facts_stream.stream_increment(spark, landing).count() == 10
+
+
+def test_daily_mart(spark, landing):
+    assert _rows(aggregates.stream_daily_city_category(spark, landing), "report_date", "city", "category", "tx_total", "sum_rub") == [
+        (NINE.date(), CITY_A, CAFE, 2, D("10.00")), (NINE.date(), CITY_B, PHARMACY, 1, D("30.00"))]
