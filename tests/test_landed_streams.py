@@ -45,3 +45,8 @@ def test_staging_files_reach_the_facts(spark, landing):
 def test_daily_mart(spark, landing):
     assert _rows(aggregates.stream_daily_city_category(spark, landing), "report_date", "city", "category", "tx_total", "sum_rub") == [
         (NINE.date(), CITY_A, CAFE, 2, D("10.00")), (NINE.date(), CITY_B, PHARMACY, 1, D("30.00"))]
+
+
+def test_enriched_payments(spark, landing):
+    assert _rows(aggregates.stream_enriched_payments(spark, landing), "tx_id", "city", "category", "amount_rub") == [
+        (101, CITY_A, CAFE, D("10.00")), (102, CITY_A, CAFE, D("20.00")), (103, CITY_B, PHARMACY, D("30.00"))]
