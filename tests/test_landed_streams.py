@@ -50,3 +50,8 @@ def test_daily_mart(spark, landing):
 def test_enriched_payments(spark, landing):
     assert _rows(aggregates.stream_enriched_payments(spark, landing), "tx_id", "city", "category", "amount_rub") == [
         (101, CITY_A, CAFE, D("10.00")), (102, CITY_A, CAFE, D("20.00")), (103, CITY_B, PHARMACY, D("30.00"))]
+
+
+def test_hourly_spend(spark, landing):
+    assert _rows(aggregates.stream_hourly_category_spend(spark, landing), "window_start", "category", "tx_success", "sum_rub") == [
+        (NINE.replace(minute=0), PHARMACY, 1, D("30.00")), (NINE.replace(minute=0), CAFE, 1, D("10.00"))]
