@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 
 from tallystar import schemas
-from tallystar.streaming import aggregates, facts_stream
+from tallystar.streaming import aggregates, facts_stream, sessions
 
 from tests.fixtures import CAFE, CITY_A, CITY_B, PHARMACY, write_inputs
 
@@ -55,3 +55,8 @@ def test_enriched_payments(spark, landing):
 def test_hourly_spend(spark, landing):
     assert _rows(aggregates.stream_hourly_category_spend(spark, landing), "window_start", "category", "tx_success", "sum_rub") == [
         (NINE.replace(minute=0), PHARMACY, 1, D("30.00")), (NINE.replace(minute=0), CAFE, 1, D("10.00"))]
+
+
+def test_sessions(spark, landing):
+    assert _rows(sessions.stream_payment_sessions(spark, landing), "client_id", "session_start", "session_end", "payments") == [
+        (1, NINE, LATER, 2), (2, LATER, LATER, 1)]
