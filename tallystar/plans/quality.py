@@ -7,6 +7,8 @@ stop it (:mod:`tallystar.plans.hourly`).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,26 +92,21 @@ def validate_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read("staging_quarantine")
 
 
+def _column_profile(staged: DataFrame, name: str) -> DataFrame:
+    values = staged.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    total, nulls = F.sum("n"), F.sum(F.when(F.col("value").isNull(), F.col("n")))
+    return values.agg(*(F.coalesce(v, F.lit(0)).cast("bigint").alias(label) for v, label in (
+        (total, "row_count"), (nulls, "nulls"), (F.count("value"), "distinct_values")))) \
+        .select(F.lit(name).alias("column_name"), "*")
+
+
 def staging_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count, NULL count and distinct non-NULL values of every staging column.
 
-    One aggregate pass: ``count_distinct`` per column is planned as a single
-    expand-and-aggregate, with map-side combining.
+    Each column is counted by itself, so that a task holds the values of one column only.
     """
     staged = landed.staged_payments(spark, source_dir)
-    cols = staged.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-    wide = staged.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"),
-                 F.col(f"d_{c}").alias("distinct_values")) for c in cols]))
-    return wide.select(F.col("_rows").alias("row_count"), stacked.alias("s")).select(
-        F.col("s.column_name").alias("column_name"), F.col("row_count").cast("bigint").alias("row_count"),
-        F.col("s.nulls").cast("bigint").alias("nulls"),
-        F.col("s.distinct_values").cast("bigint").alias("distinct_values"))
+    return reduce(DataFrame.unionByName, (_column_profile(staged, name) for name in staged.columns))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:

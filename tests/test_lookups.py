@@ -6,10 +6,13 @@ from datetime import datetime
 
 import pytest
 
+from tallystar import schemas
 from tallystar.operators.keyed import insert_if_absent
 from tallystar.plans.facts import earliest_staged, flag_unknown, latest_staged, unknown_keys
 from tallystar.session import stored
 
+from tests.test_landed_streams import _rows
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -40,3 +43,13 @@ def test_large_dimensions_do_not_move_payments(spark):
     flagged = flag_unknown(payments, unknown_keys(payments, clients, merchants))
     assert "hashpartitioning" not in _plan(flagged)
     assert {r.tx_id: r.missing for r in flagged.collect()} == {1: None, 2: "client", 3: "merchant", 4: "both", 5: "merchant"}
+
+
+def test_staging_profile_counts_each_column_by_itself(spark):
+    from tallystar.plans.quality import staging_profile
+
+    from tests.fixtures import PAYMENTS, write_inputs
+
+    profile = staging_profile(spark, write_inputs(spark))
+    assert "Expand" not in _plan(profile)
+    assert ("currency", len(PAYMENTS), 1, 4) in _rows(profile, "column_name", "row_count", "nulls", "distinct_values")
