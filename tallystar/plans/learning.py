@@ -24,7 +24,7 @@ from tallystar.functions.calendar import iso_weekday
 from tallystar.plans import settings
 from tallystar.plans.facts import derive_facts
 from tallystar.plans.marts import client_rows, daily_full_rows
-from tallystar.session import new_run_root
+from tallystar.session import new_run_root, stored
 
 TRAIN_UNTIL = date(2026, 9, 30)
 SCORE_FROM = date(2026, 10, 1)
@@ -96,7 +96,7 @@ def score_declines(model: PipelineModel, stats: DataFrame, rows: DataFrame) -> D
 
 def decline_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train on September and earlier, save the model, score October payments."""
-    labelled = _labelled(spark, source_dir)
+    labelled = stored(_labelled(spark, source_dir), "labelled-payments")  # training reads them many times
     model, stats = train_decline_model(labelled)
     root = new_run_root(spark, "decline-model")
     model.write().save(f"{root}/model")
