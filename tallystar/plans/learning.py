@@ -124,7 +124,7 @@ def client_features(spark: SparkSession, source_dir: str, as_of: date = settings
 
 def client_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 5, seed: int = 7) -> DataFrame:
     """Behavioural segments of paying clients by k-means on scaled features."""
-    features = client_features(spark, source_dir)
+    features = stored(client_features(spark, source_dir), "client-features")  # training reads them many times
     assemble = VectorAssembler(inputCols=["x_frequency", "x_total", "x_check", "x_declines",
                                           "x_recency"], outputCol="raw")
     scale = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
