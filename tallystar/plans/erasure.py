@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallystar import schemas
 from tallystar.operators.checks import key_check
 from tallystar.plans import settings
-from tallystar.plans.facts import _warehouse_with_dimensions, by_date_ranges, load_facts
+from tallystar.plans.facts import _warehouse_with_dimensions, load_facts
 from tallystar.plans.history import apply_export
 from tallystar.plans.marts import refresh_client_stats, refresh_daily_window
 from tallystar.plans.serving import clustered, export_increment
@@ -26,10 +26,11 @@ from tallystar.session import new_run_root
 from tallystar.sources import landed
 from tallystar.storage import Warehouse
 
-# Tables copied row by row, with their partition column and layout; staging keeps a list of its files.
+# Tables copied row by row, with their partition column and order; staging keeps a list of its files.
+# Facts are read from files of single dates, and so come to few files without being dealt anew.
 COPIED = {
     "dim_client": ((), None), "dim_merchant": ((), None),
-    "fact_transactions": (("tx_date",), by_date_ranges), "transactions_wide": (("tx_month",), clustered),
+    "fact_transactions": (("tx_date",), None), "transactions_wide": (("tx_month",), clustered),
     "fact_quarantine": ((), None), "staging_clean": ((), None),
     "message_quarantine": ((), None), "messages_replayed": ((), None),
 }
