@@ -6,11 +6,16 @@ from datetime import datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tallystar import schemas
-from tallystar.operators.keyed import insert_if_absent
+from tallystar.operators.keyed import fingerprint, insert_if_absent
+from tallystar.plans import facts, serving, settings
 from tallystar.plans.facts import earliest_staged, flag_unknown, latest_staged, unknown_keys
 from tallystar.session import stored
+from tallystar.sources import landed
 
+from tests.fixtures import write_inputs
 from tests.test_landed_streams import _rows
 
 
@@ -28,6 +33,34 @@ def test_insert_if_absent_keeps_new_and_keyless_rows_without_a_shuffle(spark, kn
     assert sorted((r.k for r in found.collect()), key=lambda k: (k is None, k)) == [*left, None]
 
 
+def _dealt(monkeypatch, module, name) -> list[int]:
+    """The numbers of rows that a function which shuffles them gets from now on."""
+    counts, deal = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda rows: counts.append(rows.count()) or deal(rows))
+    return counts
+
+
+def test_updates_move_changed_payments_only(spark, monkeypatch):
+    folder = write_inputs(spark)
+    wh = facts._warehouse_with_dimensions(spark, folder, "test-updates")
+    staged, dims = landed.staged_payments(spark, folder), (wh.read("dim_client"), wh.read("dim_merchant"))
+    facts.load_facts(wh, staged, *dims, settings.RUN_TS)
+    serving.export_increment(wh, wh.read("fact_transactions"), *dims, settings.RUN_TS)
+    served = wh.read("transactions_wide").count()
+    later = staged.where("tx_id = 8").withColumns({"status": F.lit("success"), "loaded_at": schemas.ts_literal(settings.RERUN_TS)})
+    moved, clustered = _dealt(monkeypatch, facts, "by_date_ranges"), _dealt(monkeypatch, serving, "clustered")
+    dates = facts.merge_into_facts(wh, staged.where("tx_id <> 8").unionByName(later), *dims, settings.RERUN_TS)
+    serving.refresh_months(wh, wh.read("fact_transactions"), *dims, dates, settings.RERUN_TS)
+    assert 1 <= moved[0] < served and len(moved) == 1 and clustered == moved
+    wide = wh.read("transactions_wide")
+    assert wide.count() == served and wide.where("tx_id = 8").first().status == "success"
+
+
+def test_null_counts_in_fingerprints(spark):
+    rows = spark.createDataFrame([(None, 5), (5, None), (5, 5), (None, None)], "a long, b long")
+    assert rows.select(fingerprint("a", "b")).distinct().count() == 4
+
+
 def test_only_repeated_payments_are_compared(spark):
     day = [datetime(2026, 10, n) for n in range(1, 5)]
     rows = [(1, 5, day[1]), (1, 6, day[0]), (2, 7, day[2]), (None, 8, day[3]), (None, 9, day[2])]
@@ -48,7 +81,7 @@ def test_large_dimensions_do_not_move_payments(spark):
 def test_staging_profile_counts_each_column_by_itself(spark):
     from tallystar.plans.quality import staging_profile
 
-    from tests.fixtures import PAYMENTS, write_inputs
+    from tests.fixtures import PAYMENTS
 
     profile = staging_profile(spark, write_inputs(spark))
     assert "Expand" not in _plan(profile)
