@@ -186,7 +186,7 @@ def test_erased_clients_are_in_no_file_and_stay_out(spark):
         assert _rows(again.read(table)) == _rows(new.read(table)), table
 
 
-def test_devices_are_added_once_and_carried_from_then_on(spark):
+def test_devices_are_added_once_and_carried_from_then_on(spark, monkeypatch):
     def message(offset, tx_id, client, device):
         payload = {"tx_id": tx_id, "client_id": client, "merchant_id": 1, "amount": 5, "currency": "RUB",
                    "status": "success", "tx_ts": "2026-10-10T09:30:00.000000", **device}
@@ -208,7 +208,10 @@ def test_devices_are_added_once_and_carried_from_then_on(spark):
     def served():
         return {r.tx_id: r.device for r in wh.read("transactions_wide").where("tx_id >= 50").collect()}
 
-    devices.add_devices(wh, old)
+    with monkeypatch.context() as patch:  # stored rows stay where they are
+        for name in ("by_date_ranges", "clustered"):
+            patch.setattr(devices, name, None)
+        devices.add_devices(wh, old)
     assert served() == {50: " Phone ", 51: None, 52: None, 54: ""}
     assert _rows(wh.read("transactions_wide").drop("device")) == before
     months = wh.partition_files("transactions_wide")
