@@ -12,8 +12,9 @@ from tallystar import schemas
 from tallystar.operators.keyed import fingerprint, insert_if_absent
 from tallystar.plans import facts, serving, settings
 from tallystar.plans.facts import earliest_staged, flag_unknown, latest_staged, unknown_keys
-from tallystar.session import stored
+from tallystar.session import checkpoint_root, stored
 from tallystar.sources import landed
+from tallystar.storage import FileSystem
 
 from tests.fixtures import write_inputs
 from tests.test_landed_streams import _rows
@@ -33,6 +34,14 @@ def test_insert_if_absent_keeps_new_and_keyless_rows_without_a_shuffle(spark, kn
     assert sorted((r.k for r in found.collect()), key=lambda k: (k is None, k)) == [*left, None]
 
 
+def test_keys_are_looked_up_once(spark):
+    files, root = FileSystem(spark), checkpoint_root(spark)
+    batch, target = (stored(spark.range(n).toDF("k"), "test-keys") for n in (5, 4))
+    before = set(files.list_names(root))
+    assert _rows(insert_if_absent(batch, target, ["k"]), "k") == [(4,)]
+    assert len(set(files.list_names(root)) - before) == 1
+
+
 def _dealt(monkeypatch, module, name) -> list[int]:
     """The numbers of rows that a function which shuffles them gets from now on."""
     counts, deal = [], getattr(module, name)
