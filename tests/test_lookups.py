@@ -16,7 +16,7 @@ from tallystar.session import checkpoint_root, stored
 from tallystar.sources import landed
 from tallystar.storage import FileSystem
 
-from tests.fixtures import write_inputs
+from tests.fixtures import PAYMENTS, write_inputs
 from tests.test_landed_streams import _rows
 
 
@@ -65,6 +65,26 @@ def test_updates_move_changed_payments_only(spark, monkeypatch):
     assert wide.count() == served and wide.where("tx_id = 8").first().status == "success"
 
 
+def test_large_exports_deal_rows_once(spark, monkeypatch):
+    undated = (11, 1, 1, None, "RUB", "success", None, datetime(2026, 10, 11))
+    folder = write_inputs(spark, [*PAYMENTS, undated])
+    wh = facts._warehouse_with_dimensions(spark, folder, "test-stretches")
+    dims = wh.read("dim_client"), wh.read("dim_merchant")
+    facts.load_facts(wh, landed.staged_payments(spark, folder), *dims, settings.RUN_TS)
+    stored_facts = wh.read("fact_transactions")
+    expected = set(map(tuple, serving.wide_rows(stored_facts, *dims, settings.RUN_TS).collect()))
+    monkeypatch.setattr(serving, "STRETCH_ROWS", 3, raising=False)
+    dealt = _dealt(monkeypatch, serving, "clustered")
+    assert serving.export_loaded(wh, stored_facts, *dims, settings.RUN_TS) == len(expected) == 11
+    assert dealt == [] and set(map(tuple, wh.read("transactions_wide").collect())) == expected
+    files = {}
+    for r in wh.read("transactions_wide").where("tx_date is not null").withColumn("file", F.input_file_name()).collect():
+        files.setdefault(r.file, []).append((r.tx_date, r.city, r.category, r.tx_id))
+    assert all(rows == sorted(rows) for rows in files.values())
+    assert not any({3, 10} <= {row[0].day for row in rows} for rows in files.values()), "files hold one stretch of dates"
+    assert serving.export_loaded(wh, stored_facts, *dims, settings.RERUN_TS) == 0
+
+
 def test_null_counts_in_fingerprints(spark):
     rows = spark.createDataFrame([(None, 5), (5, None), (5, 5), (None, None)], "a long, b long")
     assert rows.select(fingerprint("a", "b")).distinct().count() == 4
